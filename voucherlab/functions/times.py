@@ -96,6 +96,40 @@ def elapsed_days(as_of: Column, start: Column) -> Column:
     Uses exact integer arithmetic on microseconds, so one hour in the future
     gives -1 and 23 hours ago gives 0.
     """
-    micros = F.timestamp_diff("MICROSECOND", start, as_of)
+    micros = micros_between(start, as_of)
     day = F.lit(MICROS_PER_DAY)
     return ((micros - F.pmod(micros, day)) / day).cast("int")
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Exact microseconds from ``start`` to ``end`` (both ``timestamp_ntz``).
+
+    Subtracting wall clocks gives a day-time interval without consulting any
+    time zone; its fields are summed as integers.  (``timestamp_diff`` would
+    cast both sides to the session zone first.)
+    """
+    iv = end - start
+    seconds = F.extract(F.lit("SECOND"), iv)
+    return (
+        F.extract(F.lit("DAY"), iv).cast("bigint") * F.lit(MICROS_PER_DAY)
+        + F.extract(F.lit("HOUR"), iv).cast("bigint") * F.lit(3_600_000_000)
+        + F.extract(F.lit("MINUTE"), iv).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
+def ntz_to_instant(col: Column) -> Column:
+    """A UTC ``timestamp_ntz`` as a zoned ``timestamp`` instant (for watermarks).
+
+    Goes through epoch microseconds, so the session time zone plays no part.
+    """
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    return F.timestamp_micros(micros_between(epoch, col))
+
+
+def instant_to_ntz(col: Column) -> Column:
+    """A zoned ``timestamp`` instant as its UTC wall clock (``timestamp_ntz``)."""
+    return as_utc_ntz(col, "timestamp")

@@ -27,6 +27,7 @@ from voucherlab.plans import jobs
 from voucherlab.sources import bodies as body_codec
 from voucherlab.sources.sinks import source_key, workspace
 from voucherlab.sources.tables import read_table, scan_history as scan, stack_lookups, table_path
+from voucherlab.streaming import jobs as streams
 
 
 # ---------------------------------------------------------------- inputs
@@ -438,3 +439,95 @@ def sampled_winner_estimate(spark: SparkSession, data_dir: str, fraction: float
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("annotations", "os")]
+
+
+# ----------------------------------------------------------- streaming
+
+# Bumped whenever a stream's state layout changes, so old checkpoints are
+# never resumed by an incompatible query.
+STREAM_LAYOUT = "v1"
+
+
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    base = workspace(spark, "streams", STREAM_LAYOUT, source_key(data_dir), name)
+    return os.path.join(base, "output"), os.path.join(base, "checkpoint")
+
+
+def _bodies_path(data_dir: str) -> str:
+    return table_path(data_dir, "request_bodies")
+
+
+def dedupe_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request bodies streamed once per request id, read back from the sink."""
+    out, ck = _stream_dirs(spark, data_dir, "dedupe_request_stream")
+    streams.run_available(streams.dedupe_request_stream(spark, _bodies_path(data_dir), out, ck))
+    return spark.read.parquet(out).select("request_id", "received_at", "body")
+
+
+def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw bodies decoded and scored as a stream, one row per request id."""
+    out, ck = _stream_dirs(spark, data_dir, "score_request_stream")
+    q_ = streams.score_request_stream(spark, _bodies_path(data_dir), _resolved(spark, data_dir), out, ck)
+    streams.run_available(q_)
+    return spark.read.parquet(out).select(*scoring.SCORE_COLUMNS)
+
+
+def stream_history_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts per kind, country, segment and amount over the streamed history."""
+    out, ck = _stream_dirs(spark, data_dir, "stream_history_band_counts")
+    streams.run_available(streams.stream_history_band_counts(spark, table_path(data_dir, "voucher_history"), out, ck))
+    return spark.read.parquet(out).select("segment_kind", "country_code", "segment", "voucher_amount", "count")
+
+
+def stream_voucher_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winner tables maintained from the streamed history, read back stacked."""
+    out, ck = _stream_dirs(spark, data_dir, "stream_voucher_winners")
+    streams.run_available(streams.stream_voucher_winners(spark, table_path(data_dir, "voucher_history"), out, ck))
+    return jobs.read_published(spark, out)
+
+
+def stream_request_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of streamed, scored requests per segment kind and status."""
+    out, ck = _stream_dirs(spark, data_dir, "stream_request_status_counts")
+    q_ = streams.stream_request_status_counts(spark, _bodies_path(data_dir), _resolved(spark, data_dir), out, ck)
+    streams.run_available(q_)
+    return spark.read.parquet(out).select("segment_kind", "status", "requests")
+
+
+def stream_hourly_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct requests per arrival hour: windows the stream has closed, plus the
+    still-open latest hours counted from the received rows."""
+    out, ck = _stream_dirs(spark, data_dir, "stream_hourly_request_counts")
+    streams.run_available(streams.stream_hourly_request_counts(spark, _bodies_path(data_dir), out, ck))
+    closed = spark.read.parquet(out).select("window_start", "requests")
+    return closed.unionByName(streams.open_window_counts(_bodies(spark, data_dir), closed))
+
+
+def stream_late_request_drop(spark: SparkSession, data_dir: str, lateness: str = "1 hour") -> DataFrame:
+    """Closed hourly windows of a stream that drops rows later than ``lateness``."""
+    out, ck = _stream_dirs(spark, data_dir, "stream_late_request_drop")
+    q_ = streams.stream_hourly_request_counts(spark, _bodies_path(data_dir), out, ck, lateness=lateness)
+    streams.run_available(q_)
+    return spark.read.parquet(out).select("window_start", "requests")
+
+
+def stream_quarantine_bad_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid bodies routed by the stream to the quarantine table, with reasons."""
+    base, ck = _stream_dirs(spark, data_dir, "stream_quarantine_bad_bodies")
+    quarantine, scored = os.path.join(base, "quarantine"), os.path.join(base, "scored")
+    q_ = streams.stream_quarantine_bad_bodies(
+        spark, _bodies_path(data_dir), _resolved(spark, data_dir), quarantine, scored, ck
+    )
+    streams.run_available(q_)
+    return streams.read_batches(spark, quarantine).select("request_id", "received_at", "body", "reason")
+
+
+def stream_rescore_on_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed requests scored against the lookup tables published at each batch."""
+    base, ck = _stream_dirs(spark, data_dir, "stream_rescore_on_republish")
+    lookup_dir, out = os.path.join(base, "lookups"), os.path.join(base, "scored")
+    freq_path, rec_path = jobs.published_paths(lookup_dir)
+    jobs.publish_lookup(read_table(spark, data_dir, "frequency_lookup"), freq_path, FREQUENT)
+    jobs.publish_lookup(read_table(spark, data_dir, "recency_lookup"), rec_path, RECENCY)
+    streams.run_available(streams.stream_rescore_on_republish(spark, _bodies_path(data_dir), lookup_dir, out, ck))
+    return streams.read_batches(spark, out)
