@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from voucherlab.functions.bands import FREQUENT, RECENCY
 from voucherlab.functions.routing import route_segment
@@ -199,7 +200,7 @@ def request_redeliveries(bodies: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _normalize_country(values: pd.Series) -> pd.Series:
     def norm(v):
         if v is None:

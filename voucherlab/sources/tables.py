@@ -12,25 +12,47 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from voucherlab.functions.bands import FREQUENT, RECENCY
 
-HISTORY_SCHEMA = StructType.fromDDL(
+_TYPES = {
+    "STRING": StringType(),
+    "DOUBLE": DoubleType(),
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+}
+
+
+def _schema(columns: str) -> StructType:
+    """Schema from ``name TYPE, ...`` text (no session needed); every column nullable."""
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
+
+HISTORY_SCHEMA = _schema(
     "timestamp STRING, country_code STRING, last_order_ts STRING, first_order_ts STRING, "
     "total_orders STRING, voucher_amount DOUBLE"
 )
-REQUEST_SCHEMA = StructType.fromDDL(
+REQUEST_SCHEMA = _schema(
     "request_id BIGINT, customer_id BIGINT, country_code STRING, last_order_ts STRING, "
     "first_order_ts STRING, total_orders BIGINT, segment_name STRING, requested_at TIMESTAMP_NTZ"
 )
-BODY_SCHEMA = StructType.fromDDL("request_id BIGINT, received_at TIMESTAMP_NTZ, body STRING")
-FREQUENCY_LOOKUP_SCHEMA = StructType.fromDDL(
-    "country_code STRING, frequent_segment INT, voucher_amount DOUBLE"
-)
-RECENCY_LOOKUP_SCHEMA = StructType.fromDDL(
-    "country_code STRING, recency_segment INT, voucher_amount DOUBLE"
-)
+BODY_SCHEMA = _schema("request_id BIGINT, received_at TIMESTAMP_NTZ, body STRING")
+FREQUENCY_LOOKUP_SCHEMA = _schema("country_code STRING, frequent_segment INT, voucher_amount DOUBLE")
+RECENCY_LOOKUP_SCHEMA = _schema("country_code STRING, recency_segment INT, voucher_amount DOUBLE")
 
 TABLE_SCHEMAS = {
     "voucher_history": HISTORY_SCHEMA,
