@@ -7,7 +7,7 @@ without a zone (``timestamp_ntz``) are read as UTC as well.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Free-form history time text, after trimming spaces: a date with one- or
@@ -28,48 +28,94 @@ REQUEST_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _part(text: Column, pattern: str, idx: int, default: int | None = 0) -> Column:
-    """Integer value of one regex group; ``default`` when the group is empty.
+def _canonical(text: Column, pattern: str, groups: int) -> Column:
+    """A valid text rewritten as its capture groups joined by commas; null if invalid.
 
-    When the whole pattern does not match every group is empty, and the
-    year (default None) makes the timestamp null.
+    One ``rlike`` validates and one ``regexp_replace`` rewrites; groups that
+    did not take part become empty.
     """
-    value = F.regexp_extract(text, pattern, idx).try_cast("int")
-    return value if default is None else F.coalesce(value, F.lit(default))
+    layout = ",".join(f"${i}" for i in range(1, groups + 1))
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, layout))
+
+
+def _split(canonical: Column, groups: int) -> list[Column]:
+    return [F.split_part(canonical, F.lit(","), F.lit(i)) for i in range(1, groups + 1)]
+
+
+def _digits(text: Column) -> Column:
+    """Integer value of a digit group (optionally signed); null when empty.
+
+    Empty text is turned into null before the cast: a failing cast is far
+    slower than a null check, and most optional groups are empty.
+    """
+    return F.nullif(text, F.lit("")).try_cast("int")
+
+
+def _or_zero(text: Column) -> Column:
+    return F.coalesce(_digits(text), F.lit(0))
+
+
+def history_time_canonical(col: Column) -> Column:
+    """Stage one of ``parse_history_time``: the validated, rewritten text."""
+    return _canonical(F.trim(col.cast("string")), HISTORY_TIME, 10)
+
+
+def history_time_from_canonical(canonical: Column) -> Column:
+    """Stage two of ``parse_history_time``: fields to a UTC ``timestamp_ntz``."""
+    year, month, day, hour, minute, second, fraction, sign, off_h, off_m = _split(canonical, 10)
+    micros = _or_zero(second) * F.lit(1_000_000) + _or_zero(F.rpad(fraction, 6, "0"))
+    seconds = (micros.cast("decimal(14,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    local = F.try_make_timestamp_ntz(
+        _digits(year), _or_zero(month), _or_zero(day), _or_zero(hour), _or_zero(minute), seconds
+    )
+    offset = F.make_dt_interval(
+        F.lit(0), _or_zero(F.concat(sign, off_h)), _or_zero(F.concat(sign, off_m)), F.lit(0)
+    )
+    return local - offset
 
 
 def parse_history_time(col: Column) -> Column:
     """Parse free-form history time text into a UTC ``timestamp_ntz``.
 
     Without an offset the text is UTC.  Anything that does not match the
-    accepted layout, or names an impossible date or time, is null.  Each
-    regex group is extracted once and no sub-expression is repeated, so the
-    generated code stays small.
+    accepted layout, or names an impossible date or time, is null.  For
+    whole tables prefer ``with_history_times``, which evaluates the regex
+    stage once per value.
     """
-    text = F.trim(col.cast("string"))
-    p = HISTORY_TIME
-    seconds = F.concat(
-        F.coalesce(F.regexp_extract(text, p, 6).try_cast("int"), F.lit(0)).cast("string"),
-        F.lit("."),
-        F.rpad(F.regexp_extract(text, p, 7), 6, "0"),
-    ).try_cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(
-        _part(text, p, 1, None), _part(text, p, 2), _part(text, p, 3), _part(text, p, 4), _part(text, p, 5), seconds
-    )
-    sign = F.regexp_extract(text, p, 8)
-    off_hours = F.coalesce(F.concat(sign, F.regexp_extract(text, p, 9)).try_cast("int"), F.lit(0))
-    off_minutes = F.coalesce(F.concat(sign, F.regexp_extract(text, p, 10)).try_cast("int"), F.lit(0))
-    return local - F.make_dt_interval(F.lit(0), off_hours, off_minutes, F.lit(0))
+    return history_time_from_canonical(history_time_canonical(col))
+
+
+def with_history_times(df: DataFrame, outputs: dict[str, str]) -> DataFrame:
+    """Add parsed history times: ``outputs`` maps new column -> source text column.
+
+    The rewritten text is projected as its own column first, so Catalyst
+    keeps it as one evaluated attribute instead of repeating the regex work
+    in every field extracted from it.
+    """
+    staged = {f"__canonical_{out}": history_time_canonical(F.col(src)) for out, src in outputs.items()}
+    parsed = {out: history_time_from_canonical(F.col(f"__canonical_{out}")) for out in outputs}
+    return df.withColumns(staged).withColumns(parsed).drop(*staged)
 
 
 def parse_request_time(col: Column) -> Column:
     """Strict ``Y-M-D H:M:S`` parse of a request's last order time (UTC)."""
-    text = col.cast("string")
-    p = REQUEST_TIME
+    year, month, day, hour, minute, second = _split(_canonical(col.cast("string"), REQUEST_TIME, 6), 6)
     return F.try_make_timestamp_ntz(
-        _part(text, p, 1, None), _part(text, p, 2), _part(text, p, 3), _part(text, p, 4), _part(text, p, 5),
-        _part(text, p, 6).cast("decimal(8,6)"),
+        _digits(year), _or_zero(month), _or_zero(day), _or_zero(hour), _or_zero(minute),
+        _or_zero(second).cast("decimal(8,6)"),
+    )
+
+
+def with_request_time(df: DataFrame, output: str, source: str = "last_order_ts") -> DataFrame:
+    """Add the strictly parsed request time as ``output`` (regex stage projected once)."""
+    canonical = f"__canonical_{output}"
+    staged = df.withColumn(canonical, _canonical(F.col(source).cast("string"), REQUEST_TIME, 6))
+    year, month, day, hour, minute, second = _split(F.col(canonical), 6)
+    parsed = F.try_make_timestamp_ntz(
+        _digits(year), _or_zero(month), _or_zero(day), _or_zero(hour), _or_zero(minute),
+        _or_zero(second).cast("decimal(8,6)"),
     )
+    return staged.withColumn(output, parsed).drop(canonical)
 
 
 def as_utc_ntz(col: Column, data_type: str) -> Column:

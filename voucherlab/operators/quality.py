@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voucherlab.functions.bands import is_valid_label
 from voucherlab.functions.cleaning import is_whole_count, parse_decimal_text
-from voucherlab.functions.times import parse_history_time
+from voucherlab.functions.times import with_history_times
 from voucherlab.sources.tables import HISTORY_SCHEMA
 
 HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
@@ -23,11 +23,18 @@ QUARANTINE_REASONS = (
 )
 
 
+def with_quarantine_reasons(history: DataFrame) -> DataFrame:
+    """History rows (six columns) plus ``reasons``: the reasons a row is unusable,
+    in a fixed order; empty when the row is clean."""
+    timed = with_history_times(history, {"_event_time": "timestamp", "_last_order_time": "last_order_ts"})
+    return timed.select(*HISTORY_COLUMNS, quarantine_reasons().alias("reasons"))
+
+
 def quarantine_reasons() -> Column:
-    """Array of the reasons a history row is unusable, in a fixed order; empty if clean."""
+    """Reasons array over ``_event_time`` and ``_last_order_time`` (see ``with_quarantine_reasons``)."""
     checks = {
-        "bad_timestamp": parse_history_time(F.col("timestamp")).isNull(),
-        "bad_last_order_ts": parse_history_time(F.col("last_order_ts")).isNull(),
+        "bad_timestamp": F.col("_event_time").isNull(),
+        "bad_last_order_ts": F.col("_last_order_time").isNull(),
         "bad_total_orders": ~is_whole_count(F.col("total_orders")),
         "null_country": F.coalesce(F.col("country_code") == "", F.lit(True)),
         "null_amount": F.col("voucher_amount").isNull(),
@@ -38,15 +45,12 @@ def quarantine_reasons() -> Column:
 
 def quarantined_rows(history: DataFrame) -> DataFrame:
     """History rows with at least one problem, six columns unchanged plus ``reasons``."""
-    return (
-        history.select(*HISTORY_COLUMNS, quarantine_reasons().alias("reasons"))
-        .where(F.size("reasons") > 0)
-    )
+    return with_quarantine_reasons(history).where(F.size("reasons") > 0)
 
 
 def clean_rows(history: DataFrame) -> DataFrame:
     """History rows without any problem."""
-    return history.where(F.size(quarantine_reasons()) == 0).select(*HISTORY_COLUMNS)
+    return with_quarantine_reasons(history).where(F.size("reasons") == 0).select(*HISTORY_COLUMNS)
 
 
 def history_quality_report(history: DataFrame) -> DataFrame:
@@ -74,12 +78,13 @@ def history_quality_report(history: DataFrame) -> DataFrame:
         .groupBy("column_name", "text", "amount")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    values = with_history_times(values, {"_time": "text"})
     name = F.col("column_name")
     text = F.col("text")
     is_null = F.when(name == "voucher_amount", F.col("amount").isNull()).otherwise(text.isNull())
     is_blank = (name != "voucher_amount") & text.isNotNull() & (F.trim(text) == "")
     parse_failed = (
-        F.when(name.isin(*TIME_COLUMNS), parse_history_time(text).isNull())
+        F.when(name.isin(*TIME_COLUMNS), F.col("_time").isNull())
         .when(name == "total_orders", parse_decimal_text(text).isNull())
         .otherwise(F.lit(False))
     )

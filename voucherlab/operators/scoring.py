@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from voucherlab.functions.bands import FREQUENCY_BANDS, FREQUENT, RECENCY, RECENCY_BANDS, threshold_band
 from voucherlab.functions.routing import route_segment
-from voucherlab.functions.times import elapsed_days, parse_request_time
+from voucherlab.functions.times import elapsed_days, with_request_time
 from voucherlab.operators.lookup import attach_lookup
 from voucherlab.sources.bodies import REQUEST_FIELDS
 
@@ -45,11 +45,8 @@ def request_segment(kind: Column, total_orders: Column, days: Column, rule: str)
 
 def with_request_measures(requests: DataFrame, as_of: str) -> DataFrame:
     """Add ``_last_order_time``, ``_kind`` and ``_days`` in their own projection."""
-    staged = requests.withColumns(
-        {
-            "_last_order_time": parse_request_time(F.col("last_order_ts")),
-            "_kind": route_segment(F.col("segment_name")),
-        }
+    staged = with_request_time(requests, "_last_order_time").withColumn(
+        "_kind", route_segment(F.col("segment_name"))
     )
     return staged.withColumn("_days", elapsed_days(F.col(as_of), F.col("_last_order_time")))
 

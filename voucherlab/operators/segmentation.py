@@ -24,7 +24,7 @@ from voucherlab.functions.bands import (
     history_recency_band,
 )
 from voucherlab.functions.cleaning import clean_order_count
-from voucherlab.functions.times import calendar_days, parse_history_time
+from voucherlab.functions.times import calendar_days, with_history_times
 
 KIND = "segment_kind"
 SEGMENT = "segment"
@@ -37,13 +37,10 @@ def order_count(history: DataFrame) -> DataFrame:
 
 def history_times(history: DataFrame) -> DataFrame:
     """The three raw time texts with their parsed UTC values."""
-    return history.select(
-        "timestamp",
-        "last_order_ts",
-        "first_order_ts",
-        parse_history_time(F.col("timestamp")).alias("event_time"),
-        parse_history_time(F.col("last_order_ts")).alias("last_order_time"),
-        parse_history_time(F.col("first_order_ts")).alias("first_order_time"),
+    raw = history.select("timestamp", "last_order_ts", "first_order_ts")
+    return with_history_times(
+        raw,
+        {"event_time": "timestamp", "last_order_time": "last_order_ts", "first_order_time": "first_order_ts"},
     )
 
 
@@ -53,11 +50,12 @@ def with_measures(history: DataFrame, *keep: str) -> DataFrame:
     The measures are projected on their own, so each text parse runs once per
     row and the banding expressions that read them stay small.
     """
-    days = calendar_days(
-        parse_history_time(F.col("timestamp")), parse_history_time(F.col("last_order_ts"))
-    )
-    return history.select(
-        *keep, clean_order_count(F.col("total_orders")).alias("_orders"), days.alias("_days")
+    raw = history.select(*dict.fromkeys([*keep, "timestamp", "last_order_ts", "total_orders"]))
+    timed = with_history_times(raw, {"_event_time": "timestamp", "_last_order_time": "last_order_ts"})
+    return timed.select(
+        *keep,
+        clean_order_count(F.col("total_orders")).alias("_orders"),
+        calendar_days(F.col("_event_time"), F.col("_last_order_time")).alias("_days"),
     )
 
 

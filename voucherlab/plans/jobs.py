@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from voucherlab.functions.bands import FREQUENT, RECENCY
 from voucherlab.operators.lookup import resolve_ties
-from voucherlab.operators.quality import quarantine_reasons
+from voucherlab.operators.quality import with_quarantine_reasons
 from voucherlab.operators.scoring import BY_ORDERS, SCORE_COLUMNS, score
 from voucherlab.operators.segmentation import segment_history, split_winners, voucher_winners
 from voucherlab.sources.sinks import DEFAULT_ATTEMPTS, overwrite_partitions, publish_table
@@ -113,7 +113,7 @@ def quarantine_history(history: DataFrame, target_dir: str, attempts: int = DEFA
     ``row_status=clean`` and ``row_status=quarantined`` are the two tables,
     the second carrying ``reasons``.  Returns their paths.
     """
-    annotated = history.withColumn("reasons", quarantine_reasons()).withColumn(
+    annotated = with_quarantine_reasons(history).withColumn(
         "row_status", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
     )
     publish_table(

@@ -19,7 +19,7 @@ from voucherlab.functions.bands import FREQUENT, RECENCY
 from voucherlab.functions.cleaning import blank_to_null
 from voucherlab.functions.response import response_body
 from voucherlab.functions.routing import route_segment
-from voucherlab.functions.times import elapsed_days, parse_request_time
+from voucherlab.functions.times import elapsed_days, with_request_time
 from voucherlab.operators import approx, quality, reports, scoring, segmentation
 from voucherlab.operators.lookup import filter_segment_key as filter_key
 from voucherlab.operators.lookup import resolve_ties as resolve
@@ -28,6 +28,7 @@ from voucherlab.sources import bodies as body_codec
 from voucherlab.sources.sinks import source_key, workspace
 from voucherlab.sources.tables import read_table, scan_history as scan, stack_lookups, table_path
 from voucherlab.streaming import jobs as streams
+from voucherlab.learning import models
 
 
 # ---------------------------------------------------------------- inputs
@@ -162,16 +163,15 @@ def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_request_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly parsed last order time of each typed request."""
-    return _requests(spark, data_dir).select(
-        "request_id", parse_request_time(F.col("last_order_ts")).alias("last_order_time")
-    )
+    parsed = with_request_time(_requests(spark, data_dir), "last_order_time")
+    return parsed.select("request_id", "last_order_time")
 
 
 def elapsed_days_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole elapsed days from each request's last order to its request time."""
-    return _requests(spark, data_dir).select(
-        "request_id",
-        elapsed_days(F.col("requested_at"), parse_request_time(F.col("last_order_ts"))).alias("elapsed_days"),
+    parsed = with_request_time(_requests(spark, data_dir), "_last_order_time")
+    return parsed.select(
+        "request_id", elapsed_days(F.col("requested_at"), F.col("_last_order_time")).alias("elapsed_days")
     )
 
 
@@ -531,3 +531,20 @@ def stream_rescore_on_republish(spark: SparkSession, data_dir: str) -> DataFrame
     jobs.publish_lookup(read_table(spark, data_dir, "recency_lookup"), rec_path, RECENCY)
     streams.run_available(streams.stream_rescore_on_republish(spark, _bodies_path(data_dir), lookup_dir, out, ck))
     return streams.read_batches(spark, out)
+
+
+# ------------------------------------------------------------ learning
+
+
+def rfm_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """History rows clustered by log order count and log days into ``k`` learned segments."""
+    features = models.history_features(_history(spark, data_dir))
+    model = models.fit_segments(features, k=k)
+    return models.assign_segments(model, features)
+
+
+def voucher_amount_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted voucher amount per typed request from a tree trained on the history."""
+    model = models.train_amount_classifier(_history(spark, data_dir))
+    predicted = models.predict_amounts(model, models.request_features(_requests(spark, data_dir)))
+    return predicted.select("request_id", "predicted_amount")
