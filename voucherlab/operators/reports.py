@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 
 from voucherlab.functions.bands import FREQUENT, RECENCY
 from voucherlab.functions.routing import route_segment
-from voucherlab.operators.segmentation import KIND, SEGMENT, count_long, winners_from_counts
+from voucherlab.operators.segmentation import KIND, SEGMENT, count_long
 
 KEY3 = [KIND, "country_code", SEGMENT]
 
@@ -72,54 +72,56 @@ def global_top_amounts(history: DataFrame, k: int = 10) -> DataFrame:
 def winner_margin(long: DataFrame) -> DataFrame:
     """How clearly the winner leads per kind, country and segment.
 
-    Per-amount counts are reduced to the two largest with a row-number
-    limit, which Spark applies on both sides of the shuffle.
+    One window pass over the per-amount counts (already reduced to one row
+    per amount by partial aggregation): the first row in descending count
+    order is the winner, ``lead`` gives the runner-up (tied amounts listed
+    separately), and unordered window sums give the group's rows.
     """
     counts = count_long(long)
-    stats = counts.groupBy(*KEY3).agg(
-        F.sum("count").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_amounts"),
-        F.max("count").alias("top_count"),
-    )
-    w = Window.partitionBy(*KEY3).orderBy(F.desc("count"))
-    second = (
-        counts.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") <= 2)
-        .groupBy(*KEY3)
-        .agg(F.max(F.when(F.col("_rn") == 2, F.col("count"))).alias("runner_up_count"))
-    )
-    cond = [stats[k].eqNullSafe(second[k]) for k in KEY3]
-    joined = stats.join(second, cond, "inner")
-    return joined.select(
-        *[stats[k] for k in KEY3],
-        stats["rows"].cast("bigint").alias("rows"),
-        stats["distinct_amounts"].cast("bigint").alias("distinct_amounts"),
-        stats["top_count"].cast("bigint").alias("top_count"),
-        F.coalesce(second["runner_up_count"], F.lit(0)).cast("bigint").alias("runner_up_count"),
-        (stats["top_count"] / stats["rows"]).alias("top_share"),
+    ordered = Window.partitionBy(*KEY3).orderBy(F.desc("count"), F.asc_nulls_first("voucher_amount"))
+    whole = Window.partitionBy(*KEY3)
+    ranked = counts.select(
+        *KEY3,
+        F.col("count"),
+        F.row_number().over(ordered).alias("_rn"),
+        F.lead("count").over(ordered).alias("_next"),
+        F.sum("count").over(whole).alias("_rows"),
+        F.count(F.lit(1)).over(whole).alias("_distinct"),
+    )
+    return ranked.where(F.col("_rn") == 1).select(
+        *KEY3,
+        F.col("_rows").cast("bigint").alias("rows"),
+        F.col("_distinct").cast("bigint").alias("distinct_amounts"),
+        F.col("count").cast("bigint").alias("top_count"),
+        F.coalesce(F.col("_next"), F.lit(0)).cast("bigint").alias("runner_up_count"),
+        (F.col("count") / F.col("_rows")).alias("top_share"),
     )
 
 
 def winner_hit_rate(long: DataFrame) -> DataFrame:
     """Share of each country's rows whose amount is a winner of its band.
 
-    Winners are exactly the per-amount counts equal to their group's
-    maximum, so hits are the sum of the winning counts (ties included).
+    Winners are the per-amount counts equal to their group's maximum, so a
+    group's hits are the sum of its winning counts (ties included); one
+    window pass finds them, then a small aggregation sums per country.
     """
     counts = count_long(long)
-    winners = winners_from_counts(counts, keep_count=True)
-    per_band = winners.groupBy(*KEY3).agg(F.sum("count").alias("hits"))
-    hits = per_band.groupBy(KIND, "country_code").agg(F.sum("hits").alias("hits"))
-    rows = counts.groupBy(KIND, "country_code").agg(F.sum("count").alias("rows"))
-    cond = [rows[k].eqNullSafe(hits[k]) for k in (KIND, "country_code")]
-    joined = rows.join(hits, cond, "left")
-    h = F.coalesce(hits["hits"], F.lit(0))
-    return joined.select(
-        rows[KIND],
-        rows["country_code"],
-        rows["rows"].cast("bigint").alias("rows"),
-        h.cast("bigint").alias("hits"),
-        (h / rows["rows"]).alias("hit_rate"),
+    whole = Window.partitionBy(*KEY3)
+    flagged = counts.select(
+        KIND,
+        "country_code",
+        F.col("count"),
+        F.when(F.col("count") == F.max("count").over(whole), F.col("count")).otherwise(F.lit(0)).alias("_hits"),
+    )
+    per_country = flagged.groupBy(KIND, "country_code").agg(
+        F.sum("count").alias("rows"), F.sum("_hits").alias("hits")
+    )
+    return per_country.select(
+        KIND,
+        "country_code",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("hits").cast("bigint").alias("hits"),
+        (F.col("hits") / F.col("rows")).alias("hit_rate"),
     )
 
 

@@ -25,6 +25,7 @@ from voucherlab.sources.tables import (
     check_schema,
     scan_history,
     scan_published,
+    spread_small_input,
     stack_lookups,
 )
 
@@ -53,7 +54,7 @@ def build_voucher_tables(
     tables in place.  Each table is overwritten with up to ``attempts``
     tries.  Returns the two table paths.
     """
-    history = scan_history(spark, history_path)
+    history = spread_small_input(scan_history(spark, history_path))
     winners = stage(voucher_winners(segment_history(history)), os.path.join(target_dir, "_staged_winners"))
     frequency, recency = split_winners(winners)
     freq_path, rec_path = published_paths(target_dir)

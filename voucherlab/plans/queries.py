@@ -26,7 +26,7 @@ from voucherlab.operators.lookup import resolve_ties as resolve
 from voucherlab.plans import jobs
 from voucherlab.sources import bodies as body_codec
 from voucherlab.sources.sinks import source_key, workspace
-from voucherlab.sources.tables import read_table, scan_history as scan, stack_lookups, table_path
+from voucherlab.sources.tables import read_table, scan_history as scan, spread_small_input, stack_lookups, table_path
 from voucherlab.streaming import jobs as streams
 from voucherlab.learning import models
 
@@ -35,7 +35,7 @@ from voucherlab.learning import models
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan(spark, table_path(data_dir, "voucher_history"))
+    return spread_small_input(scan(spark, table_path(data_dir, "voucher_history")))
 
 
 def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +47,11 @@ def _long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "voucher_requests")
+    return read_table(spark, data_dir, "voucher_requests", spread=True)
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "request_bodies")
+    return read_table(spark, data_dir, "request_bodies", spread=True)
 
 
 def _stacked_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,20 @@ def check_schema(df: DataFrame, expected: StructType, what: str) -> None:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than task slots over all slots.
+
+    Parsing the history and the request bodies is CPU work per row; a small
+    file with a couple of row groups would otherwise run on a couple of
+    cores.  Inputs with at least as many splits as slots (every large input)
+    are returned unchanged, so no shuffle is ever added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def read_checked(spark: SparkSession, path: str, expected: StructType, what: str) -> DataFrame:
     """Read Parquet at ``path``, validate its footer schema, select the expected columns."""
     df = spark.read.parquet(path)
@@ -98,9 +112,13 @@ def read_checked(spark: SparkSession, path: str, expected: StructType, what: str
     return df.select(*[F.col(f.name) for f in expected.fields])
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables from ``data_dir`` with its schema checked."""
-    return read_checked(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], name)
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one of the known tables from ``data_dir`` with its schema checked.
+
+    ``spread`` applies ``spread_small_input`` (for CPU-heavy row parsing).
+    """
+    df = read_checked(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], name)
+    return spread_small_input(df) if spread else df
 
 
 def scan_history(spark: SparkSession, path: str) -> DataFrame:
