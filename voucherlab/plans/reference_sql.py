@@ -426,6 +426,126 @@ REQUEST_REDELIVERIES_SQL = """SELECT request_id, count(*) AS deliveries, min(rec
 FROM request_bodies GROUP BY request_id HAVING count(*) >= 2"""
 
 
+# ---------------------------------------------------------- raw bodies
+
+_TEXT_FIELDS = ("country_code", "last_order_ts", "first_order_ts", "segment_name")
+_INT_FIELDS = ("customer_id", "total_orders")
+_FIELD_ORDER = ("customer_id", "country_code", "last_order_ts", "first_order_ts", "total_orders", "segment_name")
+_DEFAULTS = {
+    "customer_id": "123",
+    "country_code": "'Peru'",
+    "last_order_ts": "'2018-05-03 00:00:00'",
+    "first_order_ts": "'2017-05-03 00:00:00'",
+    "total_orders": "15",
+    "segment_name": "'frequent_segment'",
+}
+
+
+def _field_state_value(f: str) -> tuple[str, str]:
+    t = f"json_type(j, '$.{f}')"
+    s = f"json_extract_string(j, '$.{f}')"
+    if f in _INT_FIELDS:
+        from_text = (
+            f"CASE WHEN regexp_matches({s}, '^ *[+-]?[0-9]+ *$') THEN try_cast(trim({s}) AS BIGINT) END"
+        )
+        value = (
+            f"(CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN try_cast({s} AS BIGINT) "
+            f"WHEN {t} = 'VARCHAR' THEN {from_text} END)"
+        )
+    else:
+        value = f"(CASE WHEN {t} = 'VARCHAR' THEN {s} END)"
+    state = (
+        f"(CASE WHEN {t} IS NULL THEN 'absent' WHEN {t} = 'NULL' THEN 'null' "
+        f"WHEN {value} IS NULL THEN 'bad_type' ELSE 'ok' END)"
+    )
+    return state, value
+
+
+# Malformed bodies are replaced by an empty object before any JSON function
+# reads them (DuckDB evaluates every CASE branch).
+SAFE_BODIES_CTE = """valid_json AS (
+  SELECT request_id, received_at, body, CASE WHEN coalesce(json_valid(body), false) THEN body END AS parsed
+  FROM request_bodies
+),
+safe AS (
+  SELECT request_id, received_at, body, coalesce(json_type(parsed) = 'OBJECT', false) AS readable,
+         CASE WHEN coalesce(json_type(parsed) = 'OBJECT', false) THEN parsed ELSE '{}' END AS j
+  FROM valid_json
+)"""
+
+INSPECTED_BODIES_CTE = SAFE_BODIES_CTE + ",\ninspected AS (\n  SELECT request_id, received_at, body, readable" + "".join(
+    f",\n         CASE WHEN readable THEN {_field_state_value(f)[0]} END AS {f}__state"
+    f",\n         CASE WHEN readable THEN {_field_state_value(f)[1]} END AS {f}__value"
+    for f in _FIELD_ORDER
+) + "\n  FROM safe\n)"
+
+_VALID = "readable AND " + " AND ".join(f"{f}__state IN ('absent', 'ok')" for f in _FIELD_ORDER)
+
+DECODED_BODIES_CTE = f"""{INSPECTED_BODIES_CTE},
+decoded AS (
+  SELECT request_id, received_at, body, coalesce({_VALID}, false) AS valid,
+         {", ".join(
+             f"CAST(CASE WHEN coalesce({_VALID}, false) THEN (CASE WHEN {f}__state = 'absent' THEN {_DEFAULTS[f]} ELSE {f}__value END) END AS {'BIGINT' if f in _INT_FIELDS else 'VARCHAR'}) AS {f}"
+             for f in _FIELD_ORDER)},
+         CASE WHEN NOT readable THEN 'unreadable'
+              WHEN {" OR ".join(f"{f}__state = 'null'" for f in _FIELD_ORDER)} THEN 'null_field'
+              WHEN {" OR ".join(f"{f}__state = 'bad_type'" for f in _FIELD_ORDER)} THEN 'bad_type' END AS reason
+  FROM inspected
+),
+first_delivery AS (
+  SELECT * FROM decoded QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1
+),
+valid_requests AS (
+  SELECT request_id, received_at, customer_id, country_code, last_order_ts, first_order_ts, total_orders, segment_name, valid,
+         CASE WHEN valid THEN customer_id END AS customer_id_v
+  FROM first_delivery
+)"""
+
+
+def _body_scored(rule: str) -> str:
+    cte = _scored_cte(rule, source="body_requests", as_of="received_at")
+    return f"""{STACKED_CTE},
+{DECODED_BODIES_CTE},
+body_requests AS (
+  SELECT request_id, received_at, last_order_ts, first_order_ts, total_orders, segment_name, country_code,
+         CASE WHEN valid THEN customer_id END AS customer_id
+  FROM first_delivery
+),
+{cte}"""
+
+
+DECODE_REQUEST_BODIES_SQL = f"""WITH {DECODED_BODIES_CTE}
+SELECT request_id, received_at, valid, customer_id, country_code, last_order_ts, first_order_ts, total_orders, segment_name
+FROM decoded"""
+
+VALIDATE_REQUEST_BODIES_SQL = f"""WITH {INSPECTED_BODIES_CTE},
+problems AS (
+  SELECT DISTINCT request_id, 'unreadable' AS problem FROM inspected WHERE NOT readable
+  {"".join(f"UNION SELECT DISTINCT request_id, '{f}_' || {f}__state FROM inspected WHERE readable AND {f}__state <> 'ok' " for f in _FIELD_ORDER)}
+)
+SELECT problem, count(*) AS requests FROM problems GROUP BY problem"""
+
+SERVE_VOUCHER_RESPONSES_SQL = f"""WITH {_body_scored('days')}
+SELECT request_id, status, '{{"vocher_amount":"' || coalesce(CAST(voucher_amount AS VARCHAR), '') || '"}}' AS response FROM scored"""
+
+SCORE_REQUEST_STREAM_SQL = f"""WITH {_body_scored('orders')}
+SELECT request_id, segment_kind, segment, voucher_amount, status FROM scored"""
+
+STREAM_REQUEST_STATUS_COUNTS_SQL = f"""WITH {_body_scored('orders')}
+SELECT segment_kind, status, count(*) AS requests FROM scored GROUP BY ALL"""
+
+STREAM_QUARANTINE_BAD_BODIES_SQL = f"""WITH {DECODED_BODIES_CTE}
+SELECT request_id, received_at, body, reason FROM first_delivery WHERE NOT valid"""
+
+DEDUPE_REQUEST_STREAM_SQL = """SELECT DISTINCT request_id, received_at, body FROM request_bodies"""
+
+STREAM_HOURLY_REQUEST_COUNTS_SQL = """SELECT date_trunc('hour', received_at) AS window_start, count(DISTINCT request_id) AS requests
+FROM request_bodies GROUP BY ALL"""
+
+STREAM_HISTORY_BAND_COUNTS_SQL = f"""WITH {LONG_CTE}
+SELECT segment_kind, country_code, segment, voucher_amount, count FROM long_counts"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for every query that has one."""
     names = {
@@ -479,5 +599,15 @@ def all_reference_sql() -> dict[str, str]:
         "requests_per_customer": REQUESTS_PER_CUSTOMER_SQL,
         "hourly_requests_by_segment": HOURLY_REQUESTS_BY_SEGMENT_SQL,
         "request_redeliveries": REQUEST_REDELIVERIES_SQL,
+        "decode_request_bodies": DECODE_REQUEST_BODIES_SQL,
+        "validate_request_bodies": VALIDATE_REQUEST_BODIES_SQL,
+        "serve_voucher_responses": SERVE_VOUCHER_RESPONSES_SQL,
+        "score_request_stream": SCORE_REQUEST_STREAM_SQL,
+        "stream_request_status_counts": STREAM_REQUEST_STATUS_COUNTS_SQL,
+        "stream_quarantine_bad_bodies": STREAM_QUARANTINE_BAD_BODIES_SQL,
+        "dedupe_request_stream": DEDUPE_REQUEST_STREAM_SQL,
+        "stream_hourly_request_counts": STREAM_HOURLY_REQUEST_COUNTS_SQL,
+        "stream_history_band_counts": STREAM_HISTORY_BAND_COUNTS_SQL,
+        "stream_voucher_winners": BUILD_VOUCHER_TABLES_SQL,
     }
     return dict(names)
