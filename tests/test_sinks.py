@@ -66,3 +66,32 @@ def test_partition_overwrite_keeps_other_dates(spark, scratch):
     assert sorted(r.request_id for r in back.collect()) == [1, 3]
     back = publish_scored_requests(second, target)
     assert sorted(r.request_id for r in back.collect()) == [1, 3]
+
+
+def test_reset_and_catalog_round_trip(spark, scratch, sf_small):
+    from voucherlab.operators.segmentation import segment_history, voucher_winners
+    from voucherlab.plans.jobs import (
+        publish_catalog_lookups,
+        read_catalog_lookups,
+        read_published,
+        reset_catalog_tables,
+        reset_tables,
+    )
+    from voucherlab.sources.tables import scan_history as scan
+
+    target = os.path.join(scratch, "published")
+    reset_tables(spark, target)
+    reset_tables(spark, target)
+    assert read_published(spark, target).count() == 0
+
+    reset_catalog_tables(spark, "voucher_test_db")
+    reset_catalog_tables(spark, "voucher_test_db")
+    assert read_catalog_lookups(spark, "voucher_test_db").count() == 0
+    winners = voucher_winners(segment_history(scan(spark, os.path.join(sf_small, "voucher_history.parquet"))))
+    publish_catalog_lookups(winners, "voucher_test_db")
+    publish_catalog_lookups(winners, "voucher_test_db")
+    back = read_catalog_lookups(spark, "voucher_test_db")
+    def key(r):
+        return repr(tuple(r))
+
+    assert sorted(back.collect(), key=key) == sorted(winners.collect(), key=key)

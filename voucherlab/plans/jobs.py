@@ -18,7 +18,7 @@ from voucherlab.operators.lookup import resolve_ties
 from voucherlab.operators.quality import with_quarantine_reasons
 from voucherlab.operators.scoring import BY_ORDERS, SCORE_COLUMNS, score
 from voucherlab.operators.segmentation import segment_history, split_winners, voucher_winners
-from voucherlab.sources.sinks import DEFAULT_ATTEMPTS, overwrite_partitions, publish_table
+from voucherlab.sources.sinks import DEFAULT_ATTEMPTS, catalog_writer, overwrite_partitions, publish_table
 from voucherlab.sources.tables import (
     FREQUENCY_LOOKUP_SCHEMA,
     RECENCY_LOOKUP_SCHEMA,
@@ -129,18 +129,54 @@ def quarantine_history(history: DataFrame, target_dir: str, attempts: int = DEFA
     )
 
 
-__all__ = [
-    "FREQUENCY_TABLE",
-    "RECENCY",
-    "RECENCY_TABLE",
-    "build_voucher_tables",
-    "publish_lookup",
-    "publish_scored_requests",
-    "published_paths",
-    "quarantine_history",
-    "read_published",
-    "rebuild_and_rescore",
-    "scored_with_dates",
-    "stack_lookups",
-    "stage",
-]
+
+
+def reset_tables(spark: SparkSession, target_dir: str, attempts: int = DEFAULT_ATTEMPTS) -> tuple[str, str]:
+    """Replace both published tables with empty ones (for a full refresh).
+
+    Repeatable: running it again leaves the same two empty tables.  Only
+    the two lookup tables under ``target_dir`` are touched.
+    """
+    freq_path, rec_path = published_paths(target_dir)
+    publish_table(spark.createDataFrame([], FREQUENCY_LOOKUP_SCHEMA), freq_path, attempts)
+    publish_table(spark.createDataFrame([], RECENCY_LOOKUP_SCHEMA), rec_path, attempts)
+    return freq_path, rec_path
+
+
+def reset_catalog_tables(spark: SparkSession, database: str) -> tuple[str, str]:
+    """Create (or empty) the two lookup tables in a catalog database.
+
+    Uses plain Spark SQL DDL: ``CREATE DATABASE IF NOT EXISTS`` then, per
+    table, ``DROP TABLE IF EXISTS`` and ``CREATE TABLE ... USING parquet``.
+    Only these two tables are dropped; the database and its other tables
+    are left alone.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for table, schema in ((FREQUENCY_TABLE, FREQUENCY_LOOKUP_SCHEMA), (RECENCY_TABLE, RECENCY_LOOKUP_SCHEMA)):
+        name = f"`{database}`.`{table}`"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet")
+        names.append(f"{database}.{table}")
+    return names[0], names[1]
+
+
+def publish_catalog_lookups(
+    winners: DataFrame, database: str, attempts: int = DEFAULT_ATTEMPTS
+) -> tuple[str, str]:
+    """Overwrite the two catalog lookup tables from stacked winners (with retries)."""
+    frequency, recency = split_winners(winners)
+    names = (f"{database}.{FREQUENCY_TABLE}", f"{database}.{RECENCY_TABLE}")
+    publish_table(frequency, names[0], attempts, writer=catalog_writer(names[0]))
+    publish_table(recency, names[1], attempts, writer=catalog_writer(names[1]))
+    return names
+
+
+def read_catalog_lookups(spark: SparkSession, database: str) -> DataFrame:
+    """Both catalog lookup tables stacked as ``segment_kind, country_code, segment, voucher_amount``."""
+    frequency = spark.table(f"{database}.{FREQUENCY_TABLE}")
+    recency = spark.table(f"{database}.{RECENCY_TABLE}")
+    check_schema(frequency, FREQUENCY_LOOKUP_SCHEMA, "frequency table")
+    check_schema(recency, RECENCY_LOOKUP_SCHEMA, "recency table")
+    return stack_lookups(frequency, recency)
