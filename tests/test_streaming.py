@@ -135,3 +135,13 @@ def test_rescore_sees_republished_lookups(spark, scratch):
     streams.run_available(streams.stream_rescore_on_republish(spark, os.path.join(src, "*"), lookups, out, ck))
     got = {r.request_id: r.voucher_amount for r in streams.read_batches(spark, out).collect()}
     assert got == {1: 1000.0, 2: 5000.0}
+
+
+def test_bounded_dedupe_matches_exact_within_horizon(spark, scratch):
+    src = os.path.join(scratch, "bodies")
+    write_part(spark, src, "part-a", [(1, T0, "{}"), (2, T0 + dt.timedelta(hours=1), "{}"), (1, T0, "{}")])
+    write_part(spark, src, "part-b", [(2, T0 + dt.timedelta(hours=1), "{}"), (3, T0 + dt.timedelta(hours=2), "{}")])
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    q = streams.dedupe_request_stream(spark, os.path.join(src, "*"), out, ck, redelivery_horizon="1 day")
+    streams.run_available(q)
+    assert sorted(r.request_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]

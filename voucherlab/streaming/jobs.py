@@ -15,7 +15,8 @@ Redeliveries of a request share its id and are identical rows, so
 deduplication on ``request_id`` keeps each request once across batches and
 restarts.  Deduplication and aggregation state lives in the state store;
 for large key counts set ``spark.sql.streaming.stateStore.providerClass``
-to the RocksDB provider.
+to the RocksDB provider, and pass a ``redelivery_horizon`` where copies are
+known to arrive within a bounded delay.
 
 ``run_available`` processes everything available and returns; the same
 query definitions can run continuously with a processing-time trigger.
@@ -78,9 +79,24 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return os.path.join(path, f"batch={batch_id}")
 
 
-def decoded_stream(bodies: DataFrame) -> DataFrame:
+def first_deliveries(bodies: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+    """Keep the first delivery of each request id in a stream of bodies.
+
+    Without a horizon every request id stays in the state store, which is
+    exact whenever copies arrive.  With ``redelivery_horizon`` (for example
+    ``"2 days"``) ids are forgotten once the arrival-time watermark passes
+    them, bounding the state; copies later than that would pass again.
+    """
+    if redelivery_horizon is None:
+        return bodies.dropDuplicates(["request_id"])
+    timed = bodies.withColumn("_arrival", ntz_to_instant(F.col("received_at")))
+    deduped = timed.withWatermark("_arrival", redelivery_horizon).dropDuplicatesWithinWatermark(["request_id"])
+    return deduped.drop("_arrival")
+
+
+def decoded_stream(bodies: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Decode a stream of bodies and keep the first delivery of each request id."""
-    inspected = inspect_bodies(bodies.dropDuplicates(["request_id"]))
+    inspected = inspect_bodies(first_deliveries(bodies, redelivery_horizon))
     return inspected.select(
         "request_id",
         "received_at",
@@ -95,10 +111,15 @@ def decoded_stream(bodies: DataFrame) -> DataFrame:
 
 
 def dedupe_request_stream(
-    spark: SparkSession, bodies_path: str, output: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    bodies_path: str,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
-    """Pass each request id on once; redeliveries are dropped."""
-    bodies = read_stream(spark, bodies_path, BODY_SCHEMA).dropDuplicates(["request_id"])
+    """Pass each request id on once; redeliveries are dropped (see ``first_deliveries``)."""
+    bodies = first_deliveries(read_stream(spark, bodies_path, BODY_SCHEMA), redelivery_horizon)
     writer = bodies.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, trigger)
 
