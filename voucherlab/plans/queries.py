@@ -445,7 +445,7 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in ("
 
 # Bumped whenever a stream's state layout changes, so old checkpoints are
 # never resumed by an incompatible query.
-STREAM_LAYOUT = "v1"
+STREAM_LAYOUT = "v2"
 
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
