@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from voucherlab.sources.bodies import body_problems, decode_request_bodies, inspect_bodies, rejection_reason
 
 T0 = dt.datetime(2021, 10, 1, 12, 0)

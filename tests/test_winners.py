@@ -81,3 +81,16 @@ def test_build_scans_history_once(spark, sf_small):
 
     plan = winners(q.segment_history(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_counts_aggregate_partially_before_the_shuffle(spark, sf_small):
+    from voucherlab.operators.segmentation import count_long
+    from voucherlab.plans import queries as q
+
+    plan = count_long(q._long(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    lines = [line.strip() for line in plan.splitlines()]
+    aggregate_lines = [i for i, line in enumerate(lines) if "HashAggregate" in line]
+    exchange_lines = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(aggregate_lines) == 2 and len(exchange_lines) == 1
+    assert aggregate_lines[0] < exchange_lines[0] < aggregate_lines[1]
+    assert "partial_count" in lines[aggregate_lines[1]]

@@ -438,8 +438,6 @@ def sampled_winner_estimate(spark: SparkSession, data_dir: str, fraction: float
     return approx.sampled_winners(_segmented(spark, data_dir), fraction, seed)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("annotations", "os")]
-
 
 # ----------------------------------------------------------- streaming
 

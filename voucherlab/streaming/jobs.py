@@ -25,7 +25,6 @@ query definitions can run continuously with a processing-time trigger.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +43,7 @@ from voucherlab.operators.segmentation import (
 )
 from voucherlab.sources.bodies import body_is_valid, decoded_fields, inspect_bodies, rejection_reason
 from voucherlab.sources.sinks import publish_table
-from voucherlab.sources.tables import BODY_SCHEMA, HISTORY_SCHEMA, scan_published, stack_lookups
+from voucherlab.sources.tables import BODY_SCHEMA, HISTORY_SCHEMA, scan_published
 
 DEFAULT_LATENESS = "6 hours"
 
@@ -312,24 +311,3 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | None = Non
         reader = reader.schema(schema)
     df = reader.parquet(path)
     return df.drop("batch") if "batch" in df.columns else df
-
-
-__all__: list[str] = [
-    "DEFAULT_LATENESS",
-    "Callable",
-    "decoded_stream",
-    "dedupe_request_stream",
-    "hourly_counts_stream",
-    "open_window_counts",
-    "read_batches",
-    "read_stream",
-    "run_available",
-    "score_request_stream",
-    "stack_lookups",
-    "stream_history_band_counts",
-    "stream_hourly_request_counts",
-    "stream_quarantine_bad_bodies",
-    "stream_request_status_counts",
-    "stream_rescore_on_republish",
-    "stream_voucher_winners",
-]
