@@ -31,15 +31,18 @@ MICROS_PER_DAY = 86_400_000_000
 def _canonical(text: Column, pattern: str, groups: int) -> Column:
     """A valid text rewritten as its capture groups joined by commas; null if invalid.
 
-    One ``rlike`` validates and one ``regexp_replace`` rewrites; groups that
-    did not take part become empty.
+    One regex pass: the anchored pattern rewrites a matching text into the
+    comma layout (groups that did not take part become empty) and leaves any
+    other text unchanged.  A matching text always differs from its layout
+    (its date parts are joined by '-'), so "unchanged" means "invalid".
     """
     layout = ",".join(f"${i}" for i in range(1, groups + 1))
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, layout))
+    return F.nullif(F.regexp_replace(text, pattern, layout), text)
 
 
 def _split(canonical: Column, groups: int) -> list[Column]:
-    return [F.split_part(canonical, F.lit(","), F.lit(i)) for i in range(1, groups + 1)]
+    parts = F.split(canonical, ",", groups)
+    return [F.element_at(parts, i) for i in range(1, groups + 1)]
 
 
 def _digits(text: Column) -> Column:
