@@ -78,7 +78,8 @@ def history_quality_report(history: DataFrame) -> DataFrame:
         .groupBy("column_name", "text", "amount")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    values = with_history_times(values, {"_time": "text"})
+    time_text = F.when(F.col("column_name").isin(*TIME_COLUMNS), F.col("text"))
+    values = with_history_times(values.withColumn("_time_text", time_text), {"_time": "_time_text"})
     name = F.col("column_name")
     text = F.col("text")
     is_null = F.when(name == "voucher_amount", F.col("amount").isNull()).otherwise(text.isNull())
