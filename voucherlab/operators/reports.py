@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 
 from voucherlab.functions.bands import FREQUENT, RECENCY
 from voucherlab.functions.routing import route_segment
+from voucherlab.functions.times import with_history_times
 from voucherlab.operators.segmentation import KIND, SEGMENT, count_long
 
 KEY3 = [KIND, "country_code", SEGMENT]
@@ -233,3 +234,21 @@ def country_name_variants(*country_columns: DataFrame) -> DataFrame:
         .where(F.col("_variants") >= 2)
         .select("normalized", F.col("country_code").alias("variant"), "rows")
     )
+
+
+def monthly_voucher_share(history: DataFrame) -> DataFrame:
+    """Per UTC month of use and country: rows per amount and its share of the month.
+
+    Rows whose use time does not parse are left out.  Counting comes first,
+    so the window that totals a month and country runs over one row per
+    amount, never over raw rows.
+    """
+    timed = with_history_times(
+        history.select("timestamp", "country_code", "voucher_amount"), {"_event_time": "timestamp"}
+    )
+    months = timed.where(F.col("_event_time").isNotNull()).select(
+        F.trunc(F.col("_event_time").cast("date"), "month").alias("month"), "country_code", "voucher_amount"
+    )
+    counts = months.groupBy("month", "country_code", "voucher_amount").agg(F.count(F.lit(1)).alias("rows"))
+    totals = Window.partitionBy("month", "country_code")
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(totals))

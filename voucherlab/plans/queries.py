@@ -405,6 +405,11 @@ def hourly_requests_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_requests_by_segment(_requests(spark, data_dir))
 
 
+def monthly_voucher_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each amount per UTC month of use and country."""
+    return reports.monthly_voucher_share(_history(spark, data_dir))
+
+
 def request_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request bodies delivered more than once."""
     return reports.request_redeliveries(_bodies(spark, data_dir))

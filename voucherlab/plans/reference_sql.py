@@ -422,6 +422,12 @@ HOURLY_REQUESTS_BY_SEGMENT_SQL = """SELECT date_trunc('hour', requested_at) AS w
        count(*) AS requests
 FROM voucher_requests GROUP BY ALL"""
 
+MONTHLY_VOUCHER_SHARE_SQL = f"""WITH m AS (
+  SELECT CAST(date_trunc('month', {_history_time('"timestamp"')}) AS DATE) AS month, country_code, voucher_amount
+  FROM voucher_history WHERE {_history_time('"timestamp"')} IS NOT NULL
+), c AS (SELECT month, country_code, voucher_amount, count(*) AS rows FROM m GROUP BY ALL)
+SELECT month, country_code, voucher_amount, rows, rows / sum(rows) OVER (PARTITION BY month, country_code) AS share FROM c"""
+
 REQUEST_REDELIVERIES_SQL = """SELECT request_id, count(*) AS deliveries, min(received_at) AS received_at
 FROM request_bodies GROUP BY request_id HAVING count(*) >= 2"""
 
@@ -599,6 +605,7 @@ def all_reference_sql() -> dict[str, str]:
         "requests_per_customer": REQUESTS_PER_CUSTOMER_SQL,
         "hourly_requests_by_segment": HOURLY_REQUESTS_BY_SEGMENT_SQL,
         "request_redeliveries": REQUEST_REDELIVERIES_SQL,
+        "monthly_voucher_share": MONTHLY_VOUCHER_SHARE_SQL,
         "decode_request_bodies": DECODE_REQUEST_BODIES_SQL,
         "validate_request_bodies": VALIDATE_REQUEST_BODIES_SQL,
         "serve_voucher_responses": SERVE_VOUCHER_RESPONSES_SQL,
