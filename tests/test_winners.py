@@ -94,3 +94,11 @@ def test_counts_aggregate_partially_before_the_shuffle(spark, sf_small):
     assert len(aggregate_lines) == 2 and len(exchange_lines) == 1
     assert aggregate_lines[0] < exchange_lines[0] < aggregate_lines[1]
     assert "partial_count" in lines[aggregate_lines[1]]
+
+
+def test_scoring_broadcasts_the_lookup(spark, sf_small):
+    from voucherlab.plans import queries as q
+
+    plan = q.score_requests(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan

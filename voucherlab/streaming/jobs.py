@@ -94,16 +94,22 @@ def first_deliveries(bodies: DataFrame, redelivery_horizon: str | None = None) -
 
 
 def decoded_stream(bodies: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
-    """Decode a stream of bodies and keep the first delivery of each request id."""
-    inspected = inspect_bodies(first_deliveries(bodies, redelivery_horizon))
-    return inspected.select(
+    """Decode a stream of bodies and keep the first delivery of each request id.
+
+    Decoding runs map-side before the deduplication shuffle, and the raw
+    text is kept only for invalid bodies (for quarantine), so the shuffle
+    carries typed fields rather than request bodies.
+    """
+    inspected = inspect_bodies(bodies)
+    decoded = inspected.select(
         "request_id",
         "received_at",
-        "body",
+        F.when(~body_is_valid(), F.col("body")).alias("body"),
         body_is_valid().alias("valid"),
         rejection_reason().alias("reason"),
         *decoded_fields(),
     )
+    return first_deliveries(decoded, redelivery_horizon)
 
 
 # ----------------------------------------------------------------- jobs
