@@ -1,4 +1,4 @@
-"""Column expressions on small hand-built rows, including odd values."""
+"""Column expressions on small hand-built rows, including odd values (all made up for the test)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Scoring: the service's twelve cases, statuses, ties and lookups."""
+"""Scoring: the service's twelve cases, statuses, ties and lookups.
+
+All requests and lookup rows are made up for the test, including the
+injection-shaped country name.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Scans with schema checks, retrying overwrites and partition overwrites."""
+"""Scans with schema checks, retrying overwrites and partition overwrites.
+
+Rows and failing writers are made up for the test.
+"""
 
 from __future__ import annotations
 

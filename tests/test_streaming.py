@@ -145,3 +145,15 @@ def test_bounded_dedupe_matches_exact_within_horizon(spark, scratch):
     q = streams.dedupe_request_stream(spark, os.path.join(src, "*"), out, ck, redelivery_horizon="1 day")
     streams.run_available(q)
     assert sorted(r.request_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+
+
+def test_late_drop_query_never_exceeds_batch_counts(spark, sf_small):
+    got = {r.window_start: r.requests for r in queries.stream_late_request_drop(spark, sf_small).collect()}
+    bodies = spark.read.parquet(os.path.join(sf_small, "request_bodies.parquet"))
+    batch = {
+        r.w: r.n
+        for r in bodies.groupBy(F.window("received_at", "1 hour").start.alias("w"))
+        .agg(F.count_distinct("request_id").alias("n"))
+        .collect()
+    }
+    assert got and all(window in batch and count <= batch[window] for window, count in got.items())

@@ -1,4 +1,7 @@
-"""Counting, ranking and winner selection, with ties, nulls and the plan shape."""
+"""Counting, ranking and winner selection, with ties, nulls and the plan shape.
+
+History rows built here are made up for the test.
+"""
 
 from __future__ import annotations
 
