@@ -90,7 +90,7 @@ def publish_scored_requests(scored: DataFrame, path: str, attempts: int = DEFAUL
 
     Returns the stored table.
     """
-    overwrite_partitions(scored, path, "request_date", attempts)
+    overwrite_partitions(scored, path, "request_date", attempts, spread_cols=["request_id"])
     return scored.sparkSession.read.parquet(path)
 
 
