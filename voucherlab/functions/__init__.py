@@ -23,8 +23,13 @@ from voucherlab.functions.times import (
     as_utc_ntz,
     calendar_days,
     elapsed_days,
+    instant_to_ntz,
+    micros_between,
+    ntz_to_instant,
     parse_history_time,
     parse_request_time,
+    with_history_times,
+    with_request_time,
 )
 
 __all__ = [
@@ -41,6 +46,9 @@ __all__ = [
     "elapsed_days",
     "history_frequency_band",
     "history_recency_band",
+    "instant_to_ntz",
+    "micros_between",
+    "ntz_to_instant",
     "is_valid_label",
     "is_whole_count",
     "parse_decimal_text",
@@ -50,4 +58,6 @@ __all__ = [
     "response_body",
     "route_segment",
     "threshold_band",
+    "with_history_times",
+    "with_request_time",
 ]
