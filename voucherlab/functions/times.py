@@ -66,15 +66,15 @@ def history_time_canonical(col: Column) -> Column:
 def history_time_from_canonical(canonical: Column) -> Column:
     """Stage two of ``parse_history_time``: fields to a UTC ``timestamp_ntz``."""
     year, month, day, hour, minute, second, fraction, sign, off_h, off_m = _split(canonical, 10)
-    micros = _or_zero(second) * F.lit(1_000_000) + _or_zero(F.rpad(fraction, 6, "0"))
-    seconds = (micros.cast("decimal(14,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(
-        _digits(year), _or_zero(month), _or_zero(day), _or_zero(hour), _or_zero(minute), seconds
-    )
-    offset = F.make_dt_interval(
-        F.lit(0), _or_zero(F.concat(sign, off_h)), _or_zero(F.concat(sign, off_m)), F.lit(0)
+    whole_seconds = F.try_make_timestamp_ntz(
+        _digits(year), _or_zero(month), _or_zero(day), _or_zero(hour), _or_zero(minute),
+        _or_zero(second).cast("decimal(8,6)"),
     )
-    return local - offset
+    # Fraction and offset in one integer shift; adding to a timestamp_ntz
+    # never consults a time zone.
+    offset_minutes = _or_zero(F.concat(sign, off_h)) * F.lit(60) + _or_zero(F.concat(sign, off_m))
+    shift = _or_zero(F.rpad(fraction, 6, "0")).cast("bigint") - offset_minutes.cast("bigint") * F.lit(60_000_000)
+    return F.timestamp_add("MICROSECOND", shift, whole_seconds)
 
 
 def parse_history_time(col: Column) -> Column:
