@@ -38,44 +38,58 @@ _INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
 ABSENT, NULL, BAD_TYPE, OK = "absent", "null", "bad_type", "ok"
 
 
-def _field_parts(v: Column, field: str) -> tuple[Column, Column]:
-    """(state, value) of one VARIANT field; state is absent, null, bad_type or ok."""
-    jtype = F.schema_of_variant(v)
+def _field_value(field: str) -> Column:
+    """Typed value of one field from its staged ``__type`` and ``__text`` columns."""
+    jtype = F.col(f"{field}__type")
+    text = F.col(f"{field}__text")
     if field in INTEGER_FIELDS:
-        text = F.try_variant_get(v, "$", "string")
-        from_text = F.when(
-            (jtype == "STRING") & text.rlike(_INTEGER_TEXT), F.trim(text).try_cast("bigint")
-        )
-        value = F.when(jtype.isin(*_INTEGER_TYPES), F.try_variant_get(v, "$", "bigint")).otherwise(
-            from_text
-        )
-    else:
-        value = F.when(jtype == "STRING", F.try_variant_get(v, "$", "string"))
-    state = (
-        F.when(v.isNull(), F.lit(ABSENT))
-        .when(F.is_variant_null(v), F.lit(NULL))
-        .when(value.isNull(), F.lit(BAD_TYPE))
+        from_text = F.when((jtype == "STRING") & text.rlike(_INTEGER_TEXT), F.trim(text).try_cast("bigint"))
+        return F.when(jtype.isin(*_INTEGER_TYPES), F.col(f"{field}__bigint")).otherwise(from_text)
+    return F.when(jtype == "STRING", text)
+
+
+def _field_state(field: str) -> Column:
+    """absent, null, bad_type or ok, from the staged columns of one field."""
+    return (
+        F.when(F.col(f"{field}__absent"), F.lit(ABSENT))
+        .when(F.col(f"{field}__is_null"), F.lit(NULL))
+        .when(F.col(f"{field}__value").isNull(), F.lit(BAD_TYPE))
         .otherwise(F.lit(OK))
     )
-    return state, value
 
 
 def inspect_bodies(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``readable`` and, per request field, ``<field>__state`` and ``<field>__value``.
 
-    ``readable`` is true when the body is a well-formed JSON object.
+    ``readable`` is true when the body is a well-formed JSON object.  The
+    body is parsed once; each field's JSON type, text and integer reading
+    are projected as columns before the value and state are derived from
+    them, so no expression is repeated inside another (small plans, and
+    each piece evaluated once per row).
     """
     body = F.col(body_col)
-    keys = F.json_object_keys(body)
-    parsed = F.from_json(body, _VARIANT_SCHEMA)
-    cols = {"readable": F.coalesce(keys.isNotNull(), F.lit(False))}
-    staged = df.withColumn("__parsed", parsed).withColumns(cols)
-    per_field = {}
+    parsed = df.withColumns(
+        {
+            "__parsed": F.from_json(body, _VARIANT_SCHEMA),
+            "readable": F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False)),
+        }
+    )
+    staged = {}
     for field in REQUEST_FIELDS:
-        state, value = _field_parts(F.col("__parsed").getField(field), field)
-        per_field[f"{field}__state"] = F.when(F.col("readable"), state)
-        per_field[f"{field}__value"] = F.when(F.col("readable"), value)
-    return staged.withColumns(per_field).drop("__parsed")
+        v = F.col("__parsed").getField(field)
+        staged[f"{field}__type"] = F.schema_of_variant(v)
+        staged[f"{field}__text"] = F.try_variant_get(v, "$", "string")
+        staged[f"{field}__absent"] = v.isNull()
+        staged[f"{field}__is_null"] = F.coalesce(F.is_variant_null(v), F.lit(False))
+        if field in INTEGER_FIELDS:
+            staged[f"{field}__bigint"] = F.try_variant_get(v, "$", "bigint")
+    typed = parsed.withColumns(staged)
+    values = typed.withColumns({f"{field}__value": _field_value(field) for field in REQUEST_FIELDS})
+    states = values.withColumns(
+        {f"{field}__state": F.when(F.col("readable"), _field_state(field)) for field in REQUEST_FIELDS}
+    ).withColumns({f"{field}__value": F.when(F.col("readable"), F.col(f"{field}__value")) for field in REQUEST_FIELDS})
+    helpers = ["__parsed"] + [c for c in staged]
+    return states.drop(*helpers)
 
 
 def body_is_valid() -> Column:
