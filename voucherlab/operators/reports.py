@@ -252,3 +252,29 @@ def monthly_voucher_share(history: DataFrame) -> DataFrame:
     counts = months.groupBy("month", "country_code", "voucher_amount").agg(F.count(F.lit(1)).alias("rows"))
     totals = Window.partitionBy("month", "country_code")
     return counts.withColumn("share", F.col("rows") / F.sum("rows").over(totals))
+
+
+def lookup_drift(published: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Published against rebuilt tie-resolved lookups, key by key.
+
+    Keys are (kind, country, segment) with nulls as ordinary values (a
+    null-safe full outer join of two tables of one row per key); ``change``
+    is added, removed, changed or unchanged.
+    """
+    key = ["segment_kind", "country_code", "segment"]
+    p = published.select(*key, F.col("voucher_amount").alias("published_amount"), F.lit(True).alias("_p"))
+    r = rebuilt.select(*key, F.col("voucher_amount").alias("rebuilt_amount"), F.lit(True).alias("_r"))
+    cond = [p[k].eqNullSafe(r[k]) for k in key]
+    j = p.join(r, cond, "full_outer")
+    change = (
+        F.when(p["_p"].isNull(), F.lit("added"))
+        .when(r["_r"].isNull(), F.lit("removed"))
+        .when(p["published_amount"].eqNullSafe(r["rebuilt_amount"]), F.lit("unchanged"))
+        .otherwise(F.lit("changed"))
+    )
+    return j.select(
+        *[F.coalesce(p[k], r[k]).alias(k) for k in key],
+        p["published_amount"],
+        r["rebuilt_amount"],
+        change.alias("change"),
+    )

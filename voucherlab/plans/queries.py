@@ -352,27 +352,7 @@ def lookup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published lookups against winners rebuilt from the history, key by key."""
     published = _resolved(spark, data_dir)
     rebuilt = resolve(segmentation.voucher_winners(_segmented(spark, data_dir)))
-    return reports_drift(published, rebuilt)
-
-
-def reports_drift(published: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    key = ["segment_kind", "country_code", "segment"]
-    p = published.select(*key, F.col("voucher_amount").alias("published_amount"), F.lit(True).alias("_p"))
-    r = rebuilt.select(*key, F.col("voucher_amount").alias("rebuilt_amount"), F.lit(True).alias("_r"))
-    cond = [p[k].eqNullSafe(r[k]) for k in key]
-    j = p.join(r, cond, "full_outer")
-    change = (
-        F.when(p["_p"].isNull(), F.lit("added"))
-        .when(r["_r"].isNull(), F.lit("removed"))
-        .when(p["published_amount"].eqNullSafe(r["rebuilt_amount"]), F.lit("unchanged"))
-        .otherwise(F.lit("changed"))
-    )
-    return j.select(
-        *[F.coalesce(p[k], r[k]).alias(k) for k in key],
-        p["published_amount"],
-        r["rebuilt_amount"],
-        change.alias("change"),
-    )
+    return reports.lookup_drift(published, rebuilt)
 
 
 def lookup_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
