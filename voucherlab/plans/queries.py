@@ -343,9 +343,7 @@ def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests per body validation problem."""
-    inspected = body_codec.inspect_bodies(_bodies(spark, data_dir))
-    problems = inspected.select("request_id", F.explode(body_codec.body_problems()).alias("problem"))
-    return problems.distinct().groupBy("problem").agg(F.count(F.lit(1)).alias("requests"))
+    return body_codec.problem_counts(_bodies(spark, data_dir))
 
 
 def lookup_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,3 +147,15 @@ def rejection_reason() -> Column:
         .when(any_null, F.lit("null_field"))
         .when(any_bad, F.lit("bad_type"))
     )
+
+
+def problem_counts(bodies: DataFrame, body_col: str = "body") -> DataFrame:
+    """Distinct request ids per validation problem (``problem, requests``).
+
+    Problems are exploded per body and reduced to distinct (problem, id)
+    pairs with a partial aggregation, so repeated deliveries of one request
+    collapse map-side before the shuffle.
+    """
+    inspected = inspect_bodies(bodies, body_col)
+    problems = inspected.select("request_id", F.explode(body_problems()).alias("problem"))
+    return problems.distinct().groupBy("problem").agg(F.count(F.lit(1)).alias("requests"))
