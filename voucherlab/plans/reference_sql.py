@@ -39,9 +39,10 @@ def _history_time(col: str) -> str:
         f"coalesce(try_cast(substr({g(8)}, 1, 3) AS INTEGER), 0) * 60 "
         f"+ coalesce(try_cast(substr({g(8)}, 1, 1) || substr({g(8)}, 5, 2) AS INTEGER), 0)"
     )
+    value = f"try_strptime({canonical}, '%Y-%m-%d %H:%M:%S.%f') - to_minutes({offset})"
     return (
-        f"(CASE WHEN regexp_matches({t}, '{HISTORY_TIME}') THEN "
-        f"try_strptime({canonical}, '%Y-%m-%d %H:%M:%S.%f') - to_minutes({offset}) END)"
+        f"(CASE WHEN regexp_matches({t}, '{HISTORY_TIME}') AND {g(1)} <> '0000' "
+        f"AND {value} >= TIMESTAMP '0001-01-01 00:00:00' THEN {value} END)"
     )
 
 
@@ -50,7 +51,10 @@ def _request_time(col: str) -> str:
         return f"regexp_extract({col}, '{REQUEST_TIME}', {i})"
 
     canonical = f"printf('%s-%s-%s %s:%s:%s', {g(1)}, {g(2)}, {g(3)}, {g(4)}, {g(5)}, {g(6)})"
-    return f"(CASE WHEN regexp_matches({col}, '{REQUEST_TIME}') THEN try_strptime({canonical}, '%Y-%m-%d %H:%M:%S') END)"
+    return (
+        f"(CASE WHEN regexp_matches({col}, '{REQUEST_TIME}') AND {g(1)} <> '0000' "
+        f"THEN try_strptime({canonical}, '%Y-%m-%d %H:%M:%S') END)"
+    )
 
 
 def _decimal(col: str) -> str:
