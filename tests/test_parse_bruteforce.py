@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import re
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -113,3 +114,20 @@ def test_order_count_matches_python(spark):
     for i, t in enumerate(texts):
         expected = py_orders(t)
         assert (got[i] != got[i] and expected != expected) or got[i] == expected, (t, got[i], expected)
+
+
+def test_plain_decimal_matches_python_repr(spark):
+    from voucherlab.functions import plain_decimal
+
+    rng = random.Random(17)
+    values = [round(rng.uniform(0, 10 ** rng.randint(0, 9)), rng.randint(0, 2)) for _ in range(1500)]
+    values += [10.0 ** e for e in range(-6, 16)] + [1.5e-5, 12345678.9, 2640.0, 1499.99, 0.0, -250.5]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    got = {r.i: r.s for r in df.select("i", plain_decimal(F.col("v")).alias("s")).collect()}
+
+    def expected(v):
+        text = format(Decimal(repr(v)), "f")
+        return text if "." in text else text + ".0"
+
+    mismatches = [(v, got[i], expected(v)) for i, v in enumerate(values) if got[i] != expected(v) or float(got[i]) != v]
+    assert not mismatches, mismatches[:5]
