@@ -40,7 +40,7 @@ def generated_texts(seed: int, n: int = 3000) -> list[str]:
         if rng.random() < 0.1:
             text = rng.choice([" ", "  ", "\t"]) + text + rng.choice(["", " ", "\t"])
         out.append(text)
-    return out + ["", " ", "junk", "2021-02-29 10:15:00", "2020-02-29 10:15:00", "2021-05-03 00:00:00"]
+    return out + ["0001-01-01 23:00+01:00", "0001-01-01 00:30-01:00", "0001-1-1T01:00Z", "", " ", "junk", "2021-02-29 10:15:00", "2020-02-29 10:15:00", "2021-05-03 00:00:00"]
 
 
 def py_history(text: str):
@@ -57,6 +57,8 @@ def py_history(text: str):
         value = dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(s or 0), int((frac or "").ljust(6, "0")))
     except ValueError:
         return None
+    if off and off.startswith("+") and (int(y), int(mo), int(d)) == (1, 1, 1):
+        return None
     if off and off != "Z":
         sign = -1 if off[0] == "-" else 1
         oh, om = int(off[1:3]), int(off[4:6])

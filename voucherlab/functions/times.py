@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 # Free-form history time text, after trimming spaces: a date with one- or
 # two-digit month and day, optionally a space or T and a time with optional
 # seconds (below 60) and a 1-6 digit fraction, and an optional Z or +-HH:MM
-# offset.  Groups: 1-3 date, 4-5 hour and minute, 6 second, 7 fraction,
-# 8 offset sign, 9-10 offset hours and minutes.
+# offset.  Year 0000 (valid in Spark's proleptic calendar but no calendar
+# year anywhere else) is rejected by the pattern itself, as is a time on
+# 0001-01-01 with a positive offset (it could fall before the calendar start).  Groups: 1-3 date,
+# 4-5 hour and minute, 6 second, 7 fraction, 8 offset sign, 9-10 offset
+# hours and minutes.
 HISTORY_TIME = (
-    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
+    r"^(?!0000)(?!0001-0?1-0?1[ T][^+]*[+])([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
     r"(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-5]?[0-9])(?:\.([0-9]{1,6}))?)?"
     r"(?:Z|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))?)?$"
 )
 
 # The scoring service's strict format: Y-M-D H:M:S with a four-digit year and
-# one- or two-digit other fields (second below 60), nothing else.
-REQUEST_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])$"
+# one- or two-digit other fields (second below 60), nothing else; no year 0000.
+REQUEST_TIME = r"^(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])$"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -58,16 +61,6 @@ def _or_zero(text: Column) -> Column:
     return F.coalesce(_digits(text), F.lit(0))
 
 
-def _year(text: Column) -> Column:
-    """Year 1 to 9999; year 0 (valid in Spark's proleptic calendar, but not a
-    calendar year anywhere else) is treated as an impossible date."""
-    year = _digits(text)
-    return F.when(year >= 1, year)
-
-
-_FIRST_INSTANT = "0001-01-01 00:00:00"
-
-
 def history_time_canonical(col: Column) -> Column:
     """Stage one of ``parse_history_time``: the validated, rewritten text."""
     return _canonical(F.trim(col.cast("string")), HISTORY_TIME, 10)
@@ -77,16 +70,14 @@ def history_time_from_canonical(canonical: Column) -> Column:
     """Stage two of ``parse_history_time``: fields to a UTC ``timestamp_ntz``."""
     year, month, day, hour, minute, second, fraction, sign, off_h, off_m = _split(canonical, 10)
     whole_seconds = F.try_make_timestamp_ntz(
-        _year(year), _or_zero(month), _or_zero(day), _or_zero(hour), _or_zero(minute),
+        _digits(year), _or_zero(month), _or_zero(day), _or_zero(hour), _or_zero(minute),
         _or_zero(second).cast("decimal(8,6)"),
     )
     # Fraction and offset in one integer shift; adding to a timestamp_ntz
     # never consults a time zone.
     offset_minutes = _or_zero(F.concat(sign, off_h)) * F.lit(60) + _or_zero(F.concat(sign, off_m))
     shift = _or_zero(F.rpad(fraction, 6, "0")).cast("bigint") - offset_minutes.cast("bigint") * F.lit(60_000_000)
-    utc = F.timestamp_add("MICROSECOND", shift, whole_seconds)
-    # An offset can move the first hours of year 1 before the calendar start.
-    return F.when(utc >= F.lit(_FIRST_INSTANT).cast("timestamp_ntz"), utc)
+    return F.timestamp_add("MICROSECOND", shift, whole_seconds)
 
 
 def parse_history_time(col: Column) -> Column:
@@ -116,7 +107,7 @@ def parse_request_time(col: Column) -> Column:
     """Strict ``Y-M-D H:M:S`` parse of a request's last order time (UTC)."""
     year, month, day, hour, minute, second = _split(_canonical(col.cast("string"), REQUEST_TIME, 6), 6)
     return F.try_make_timestamp_ntz(
-        _year(year), _or_zero(month), _or_zero(day), _or_zero(hour), _or_zero(minute),
+        _digits(year), _or_zero(month), _or_zero(day), _or_zero(hour), _or_zero(minute),
         _or_zero(second).cast("decimal(8,6)"),
     )
 
@@ -127,7 +118,7 @@ def with_request_time(df: DataFrame, output: str, source: str = "last_order_ts")
     staged = df.withColumn(canonical, _canonical(F.col(source).cast("string"), REQUEST_TIME, 6))
     year, month, day, hour, minute, second = _split(F.col(canonical), 6)
     parsed = F.try_make_timestamp_ntz(
-        _year(year), _or_zero(month), _or_zero(day), _or_zero(hour), _or_zero(minute),
+        _digits(year), _or_zero(month), _or_zero(day), _or_zero(hour), _or_zero(minute),
         _or_zero(second).cast("decimal(8,6)"),
     )
     return staged.withColumn(output, parsed).drop(canonical)

@@ -426,7 +426,7 @@ def sampled_winner_estimate(spark: SparkSession, data_dir: str, fraction: float
 
 # Bumped whenever a stream's state layout changes, so old checkpoints are
 # never resumed by an incompatible query.
-STREAM_LAYOUT = "v5"
+STREAM_LAYOUT = "v6"
 
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:

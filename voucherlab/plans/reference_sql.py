@@ -42,7 +42,8 @@ def _history_time(col: str) -> str:
     value = f"try_strptime({canonical}, '%Y-%m-%d %H:%M:%S.%f') - to_minutes({offset})"
     return (
         f"(CASE WHEN regexp_matches({t}, '{HISTORY_TIME}') AND {g(1)} <> '0000' "
-        f"AND {value} >= TIMESTAMP '0001-01-01 00:00:00' THEN {value} END)"
+        f"AND NOT ({g(1)} = '0001' AND {g(2)} IN ('1', '01') AND {g(3)} IN ('1', '01') AND {g(8)} LIKE '+%') "
+        f"THEN {value} END)"
     )
 
 
