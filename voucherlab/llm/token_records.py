@@ -110,7 +110,7 @@ def write_token_records(
                     yield pa.RecordBatch.from_pydict({"id": batch["id"].slice(a, b - a)} | columns)
         store.move(part, f"{root}/{_shard_name(shard)}")
 
-    ordered = texts.repartitionByRange(shards, "id", "text").sortWithinPartitions("id", "text")
+    ordered = texts.repartitionByRange(shards, "id").sortWithinPartitions("id", "text")
     key_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {key_type}, shard long, offset long, width long, first_token long, n_tokens long"
     index = os.path.join(folder, "index")

@@ -59,14 +59,14 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges whose texts have about ``max_bytes`` bytes together, one row at least."""
+def text_slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 16) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most ``max_rows`` whose texts have ``max_bytes`` bytes together at most, or of one row."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) if len(texts) else []
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+        end = max(start + 1, min(start + max_rows, int(np.searchsorted(ends, before + max_bytes, "right"))))
         yield start, end
         start = end
 
