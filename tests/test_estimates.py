@@ -122,4 +122,7 @@ def test_classifier_beats_majority_on_held_out_rows(spark, sf_small):
     baseline = sum(r.amount_label == majority for r in predicted) / len(predicted)
     assert accuracy >= baseline - 0.02
     out = queries.voucher_amount_classifier(spark, sf_small)
-    assert out.count() > 0 and out.where(F.col("predicted_amount").isNull()).count() == 0
+    inputs = models.request_features(queries._requests(spark, sf_small))
+    unknown = ~F.coalesce((F.col("orders") >= 0) & (F.col("days") >= 0), F.lit(False))
+    assert out.count() == inputs.count()
+    assert {r.request_id for r in out.where("predicted_amount is null").collect()} == {r.request_id for r in inputs.where(unknown).collect()}

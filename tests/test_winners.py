@@ -67,12 +67,12 @@ def test_segment_history_keeps_rows_and_prunes_columns(spark):
     assert [(r.frequent_segment, r.recency_segment) for r in out] == [(5, 30), (-1, -1), (38, 0), (38, 0)]
 
 
-def test_plans_use_no_python_and_limit_before_shuffle(spark, sf_small):
+def test_winner_plans_use_no_python_and_no_window(spark, sf_small):
     from voucherlab.plans import queries as q
 
     top = q.top_voucher_by_frequency(spark, sf_small)
     plan = top._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    assert "Window" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     scan = q.segment_history(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "first_order_ts" not in scan.split("ReadSchema")[1].split("\n")[0]
@@ -82,7 +82,9 @@ def test_build_scans_history_once(spark, sf_small):
     from voucherlab.operators.segmentation import voucher_winners as winners
     from voucherlab.plans import queries as q
 
-    plan = winners(q.segment_history(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    found = winners(q.segment_history(spark, sf_small))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan parquet") == 1
 
 
@@ -105,3 +107,10 @@ def test_scoring_broadcasts_the_lookup(spark, sf_small):
     plan = q.score_requests(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_many_rare_amounts_change_no_winner(spark):
+    rows = [("A", 0, float(k)) for k in range(2000)] + [("A", 0, 5.0), ("A", 0, None), ("A", 0, None), (None, 5, 1.0)]
+    frame = spark.createDataFrame(rows, "country_code string, frequent_segment int, voucher_amount double")
+    winners = {tuple(r) for r in top_voucher_by_band(frame, "frequent_segment").collect()}
+    assert winners == {("A", 0, 5.0), ("A", 0, None), (None, 5, 1.0)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal number after trimming: optional sign, digits with an optional
 # point (or a leading point), optional exponent; or the literal NaN.
-DECIMAL_TEXT = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
+DECIMAL_TEXT = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
 
 
 def blank_to_null(col: Column) -> Column:

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 HISTORY_TIME = (
     r"^(?!0000)(?!0001-0?1-0?1[ T][^+]*[+])([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
     r"(?:[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-5]?[0-9])(?:\.([0-9]{1,6}))?)?"
-    r"(?:Z|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))?)?$"
+    r"(?:Z|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))?)?\z"
 )
 
 # The scoring service's strict format: Y-M-D H:M:S with a four-digit year and
 # one- or two-digit other fields (second below 60), nothing else; no year 0000.
-REQUEST_TIME = r"^(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])$"
+REQUEST_TIME = r"^(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

@@ -1,9 +1,8 @@
 """Lookup tables: tie resolution, key filters and the request-to-lookup join.
 
-The lookup side of every join is first reduced to one row per key.  Its size
-is then checked: below ``MAX_BROADCAST_ROWS`` it is broadcast (no shuffle of
-the request side); above it the join falls back to a shuffle join, where
-adaptive execution splits skewed keys.
+The lookup side of every join is first reduced to one row per key.  Spark
+chooses the join from its measured size: small lookups are broadcast, larger
+ones are shuffled, where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -15,21 +14,6 @@ from voucherlab.functions.bands import FREQUENT
 
 KEY = ["segment_kind", "country_code", "segment"]
 
-# Largest lookup (rows after tie resolution) that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The count runs one small job over the (already reduced) side; bigger
-    sides are returned unhinted so the planner uses a shuffle join.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def resolve_ties(stacked: DataFrame) -> DataFrame:
     """One amount per (kind, country, segment): the smallest non-null one, else null.
 
@@ -61,7 +45,6 @@ def lookup_side(resolved: DataFrame) -> DataFrame:
 def attach_lookup(
     banded: DataFrame,
     resolved: DataFrame,
-    max_rows: int = MAX_BROADCAST_ROWS,
     segment_col: str = "segment",
     suffix: str = "",
 ) -> DataFrame:
@@ -71,7 +54,7 @@ def attach_lookup(
 
     One row out per row in; null keys never match.
     """
-    side = broadcast_if_small(lookup_side(resolved), max_rows)
+    side = lookup_side(resolved)
     cond: Column = (
         (banded["segment_kind"] == side["segment_kind"])
         & (banded["country_code"] == side["country_code"])

@@ -98,6 +98,8 @@ def history_quality_report(history: DataFrame) -> DataFrame:
         F.sum(F.when(unparseable, n).otherwise(0)).alias("unparseable"),
         F.count(F.when(~is_null, F.lit(1))).alias("distinct_values"),
     )
+    names = history.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in HISTORY_COLUMNS])).alias("column_name"))
+    report = names.join(report, "column_name", "left").na.fill(0)  # all columns, also for an empty history
     return report.select(
         "column_name",
         *[F.col(c).cast("bigint").alias(c) for c in ("rows", "nulls", "blanks", "unparseable", "distinct_values")],

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 from voucherlab.functions.bands import FREQUENT, RECENCY
 from voucherlab.functions.routing import route_segment
 from voucherlab.functions.times import with_history_times
-from voucherlab.operators.segmentation import KIND, SEGMENT, count_long
+from voucherlab.operators.segmentation import KIND, SEGMENT, count_long, with_group_values
 
 KEY3 = [KIND, "country_code", SEGMENT]
 
@@ -39,8 +39,8 @@ def voucher_stats_by_band(long: DataFrame) -> DataFrame:
 def voucher_share_by_country(history: DataFrame) -> DataFrame:
     """Rows per (country, amount) and their share of the country's rows."""
     counts = history.groupBy("country_code", "voucher_amount").agg(F.count(F.lit(1)).alias("rows"))
-    totals = Window.partitionBy("country_code")
-    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(totals))
+    totalled = with_group_values(counts, ["country_code"], _total=F.sum("rows"))
+    return totalled.withColumn("share", F.col("rows") / F.col("_total")).drop("_total")
 
 
 def top_countries_by_history(history: DataFrame, k: int = 10) -> DataFrame:
@@ -58,8 +58,8 @@ def top_countries_by_history(history: DataFrame, k: int = 10) -> DataFrame:
 def global_top_amounts(history: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most used non-null amounts (ties by amount) with their share."""
     used = history.where(F.col("voucher_amount").isNotNull())
-    total = used.agg(F.count(F.lit(1))).scalar()
     counts = used.groupBy("voucher_amount").agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows")).scalar()
     top = counts.orderBy(F.desc("rows"), F.asc("voucher_amount")).limit(k)
     w = Window.orderBy(F.desc("rows"), F.asc("voucher_amount"))
     return top.select(
@@ -73,57 +73,30 @@ def global_top_amounts(history: DataFrame, k: int = 10) -> DataFrame:
 def winner_margin(long: DataFrame) -> DataFrame:
     """How clearly the winner leads per kind, country and segment.
 
-    One window pass over the per-amount counts (already reduced to one row
-    per amount by partial aggregation): the first row in descending count
-    order is the winner, ``lead`` gives the runner-up (tied amounts listed
-    separately), and unordered window sums give the group's rows.
+    The largest count of each group is joined back to the per-amount counts; the
+    runner-up is the next amount, which ties with the winner if two lead.
     """
-    counts = count_long(long)
-    ordered = Window.partitionBy(*KEY3).orderBy(F.desc("count"), F.asc_nulls_first("voucher_amount"))
-    whole = Window.partitionBy(*KEY3)
-    ranked = counts.select(
-        *KEY3,
-        F.col("count"),
-        F.row_number().over(ordered).alias("_rn"),
-        F.lead("count").over(ordered).alias("_next"),
-        F.sum("count").over(whole).alias("_rows"),
-        F.count(F.lit(1)).over(whole).alias("_distinct"),
+    best = with_group_values(count_long(long), KEY3, _most=F.max("count"))
+    leads = F.col("count") == F.col("_most")
+    groups = best.groupBy(*KEY3).agg(
+        F.sum("count").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_amounts"),
+        F.max("_most").alias("top_count"),
+        F.count(F.when(leads, 1)).alias("_leaders"),
+        F.max(F.when(~leads, F.col("count"))).alias("_next"),
     )
-    return ranked.where(F.col("_rn") == 1).select(
-        *KEY3,
-        F.col("_rows").cast("bigint").alias("rows"),
-        F.col("_distinct").cast("bigint").alias("distinct_amounts"),
-        F.col("count").cast("bigint").alias("top_count"),
-        F.coalesce(F.col("_next"), F.lit(0)).cast("bigint").alias("runner_up_count"),
-        (F.col("count") / F.col("_rows")).alias("top_share"),
+    runner_up = F.when(F.col("_leaders") > 1, F.col("top_count")).otherwise(F.coalesce("_next", F.lit(0)))
+    return groups.select(
+        *KEY3, "rows", "distinct_amounts", "top_count", runner_up.alias("runner_up_count"), (F.col("top_count") / F.col("rows")).alias("top_share")
     )
 
 
 def winner_hit_rate(long: DataFrame) -> DataFrame:
-    """Share of each country's rows whose amount is a winner of its band.
-
-    Winners are the per-amount counts equal to their group's maximum, so a
-    group's hits are the sum of its winning counts (ties included); one
-    window pass finds them, then a small aggregation sums per country.
-    """
-    counts = count_long(long)
-    whole = Window.partitionBy(*KEY3)
-    flagged = counts.select(
-        KIND,
-        "country_code",
-        F.col("count"),
-        F.when(F.col("count") == F.max("count").over(whole), F.col("count")).otherwise(F.lit(0)).alias("_hits"),
-    )
-    per_country = flagged.groupBy(KIND, "country_code").agg(
-        F.sum("count").alias("rows"), F.sum("_hits").alias("hits")
-    )
-    return per_country.select(
-        KIND,
-        "country_code",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("hits").cast("bigint").alias("hits"),
-        (F.col("hits") / F.col("rows")).alias("hit_rate"),
-    )
+    """Share of each country's rows whose amount is a winner of its band, ties included."""
+    best = with_group_values(count_long(long), KEY3, _most=F.max("count"))
+    hits = F.when(F.col("count") == F.col("_most"), F.col("count")).otherwise(0)
+    countries = best.groupBy(KIND, "country_code").agg(F.sum("count").alias("rows"), F.sum(hits).alias("hits"))
+    return countries.withColumn("hit_rate", F.col("hits") / F.col("rows"))
 
 
 def segment_matrix(segmented: DataFrame) -> DataFrame:
@@ -142,19 +115,16 @@ def segment_rollup(segmented: DataFrame) -> DataFrame:
     counts, so only already-aggregated rows are expanded fourfold.
     """
     fine = segmented.groupBy("country_code", FREQUENT, RECENCY).agg(F.count(F.lit(1)).alias("n"))
+    total = fine.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))  # one row, also for an empty history
     rolled = fine.rollup("country_code", FREQUENT, RECENCY).agg(
         F.sum("n").alias("rows"), F.grouping_id().alias("_gid")
     )
     level = (
         F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1).otherwise(0)
     )
-    return rolled.select(
-        level.cast("int").alias("level"),
-        "country_code",
-        FREQUENT,
-        RECENCY,
-        F.col("rows").cast("bigint").alias("rows"),
-    )
+    parts = rolled.select(level.cast("int").alias("level"), "country_code", FREQUENT, RECENCY, "rows").where("level > 0")
+    whole = total.select(F.lit(0).alias("level"), *[F.lit(None).cast(parts.schema[c].dataType).alias(c) for c in ("country_code", FREQUENT, RECENCY)], "rows")
+    return parts.unionByName(whole).withColumn("rows", F.col("rows").cast("bigint"))
 
 
 def requests_per_customer(requests: DataFrame) -> DataFrame:
@@ -239,9 +209,7 @@ def country_name_variants(*country_columns: DataFrame) -> DataFrame:
 def monthly_voucher_share(history: DataFrame) -> DataFrame:
     """Per UTC month of use and country: rows per amount and its share of the month.
 
-    Rows whose use time does not parse are left out.  Counting comes first,
-    so the window that totals a month and country runs over one row per
-    amount, never over raw rows.
+    Rows whose use time does not parse are left out.
     """
     timed = with_history_times(
         history.select("timestamp", "country_code", "voucher_amount"), {"_event_time": "timestamp"}
@@ -250,8 +218,8 @@ def monthly_voucher_share(history: DataFrame) -> DataFrame:
         F.trunc(F.col("_event_time").cast("date"), "month").alias("month"), "country_code", "voucher_amount"
     )
     counts = months.groupBy("month", "country_code", "voucher_amount").agg(F.count(F.lit(1)).alias("rows"))
-    totals = Window.partitionBy("month", "country_code")
-    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(totals))
+    totalled = with_group_values(counts, ["month", "country_code"], _total=F.sum("rows"))
+    return totalled.withColumn("share", F.col("rows") / F.col("_total")).drop("_total")
 
 
 def lookup_drift(published: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -278,3 +246,24 @@ def lookup_drift(published: DataFrame, rebuilt: DataFrame) -> DataFrame:
         r["rebuilt_amount"],
         change.alias("change"),
     )
+
+
+def customer_band_transitions(requests: DataFrame) -> DataFrame:
+    """How often successive requests of a customer move from one band to another, per kind and country.
+
+    ``requests`` carries ``frequency_band`` and ``recency_band`` of each request.
+    The country is that of the later request; ``share`` is taken over all moves
+    from the same band in the same country. Requests without a customer are left out.
+    """
+    known = requests.where(F.col("customer_id").isNotNull())
+    known = known.withColumnsRenamed({"frequency_band": FREQUENT, "recency_band": RECENCY})
+    order = Window.partitionBy("customer_id").orderBy("requested_at", "request_id")
+    pairs = known.select(
+        "country_code",
+        F.lag("request_id").over(order).alias("_earlier"),
+        *[F.struct(F.lag(c).over(order).alias("from_segment"), F.col(c).alias("to_segment")).alias(c) for c in (FREQUENT, RECENCY)],
+    ).where(F.col("_earlier").isNotNull())
+    moves = pairs.unpivot(["country_code"], [FREQUENT, RECENCY], KIND, "_move").select(KIND, "country_code", "_move.*")
+    counts = moves.groupBy(KIND, "country_code", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("transitions"))
+    totalled = with_group_values(counts, [KIND, "country_code", "from_segment"], _total=F.sum("transitions"))
+    return totalled.withColumn("share", F.col("transitions") / F.col("_total")).drop("_total")

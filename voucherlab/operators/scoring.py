@@ -133,10 +133,11 @@ def lookup_voucher(requests: DataFrame, resolved: DataFrame, as_of: str = "reque
     )
 
 
-def threshold_bands(requests: DataFrame, as_of: str = "requested_at") -> DataFrame:
-    """Both bands of each request from the service's threshold lists."""
+def threshold_bands(requests: DataFrame, as_of: str = "requested_at", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Both bands of each request from the service's threshold lists, beside the columns in ``keep``."""
     return with_request_measures(requests, as_of).select(
         "request_id",
+        *keep,
         threshold_band(F.col("total_orders"), FREQUENCY_BANDS).alias("frequency_band"),
         threshold_band(F.col("_days"), RECENCY_BANDS).alias("recency_band"),
     )

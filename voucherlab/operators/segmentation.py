@@ -3,18 +3,18 @@
 Plan shape for winners, at any scale:
 
     scan -> project bands -> partial count -> shuffle(key, amount) -> final count
-         -> partial rank-1 limit -> shuffle(key) -> rank -> filter
+         -> partial maximum -> shuffle(key) -> maximum per key -> join back
 
-Counting happens before ranking, so a country holding a large share of the
-rows collapses to one row per amount on the map side before any shuffle, and
-Spark's window group limit keeps only local leaders before the second
-shuffle.  Nulls are ordinary group values throughout (a null country or a
+Counting happens first, so a country holding a large share of the rows
+collapses to one row per amount on the map side before any shuffle.  The
+largest count of each key is an ordinary aggregate that is joined back, so the
+amounts of a country are never gathered in one task.  Nulls are ordinary group values throughout (a null country or a
 null amount forms its own group and can win).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voucherlab.functions.bands import (
@@ -96,9 +96,9 @@ def segment_history(history: DataFrame) -> DataFrame:
 
 def long_segments(segmented: DataFrame) -> DataFrame:
     """One row per history row and band kind: ``segment_kind, country_code, segment, voucher_amount``."""
-    return segmented.unpivot(
-        ["country_code", "voucher_amount"], [FREQUENT, RECENCY], KIND, SEGMENT
-    ).select(KIND, "country_code", SEGMENT, "voucher_amount")
+    kinds = F.array(*[F.struct(F.lit(kind).alias(KIND), F.col(kind).alias(SEGMENT)) for kind in (FREQUENT, RECENCY)])
+    rows = segmented.select("country_code", "voucher_amount", F.explode(kinds).alias("_band"))
+    return rows.select(f"_band.{KIND}", "country_code", f"_band.{SEGMENT}", "voucher_amount")
 
 
 def count_by_band(segmented: DataFrame, band_col: str) -> DataFrame:
@@ -108,16 +108,37 @@ def count_by_band(segmented: DataFrame, band_col: str) -> DataFrame:
     )
 
 
+def with_group_values(rows: DataFrame, keys: list[str], **values: Column) -> DataFrame:
+    """Add aggregates over the rows that share ``keys``, nulls included, to every row."""
+    groups = rows.groupBy(*[F.col(k).alias(f"_group_{k}") for k in keys]).agg(*[v.alias(name) for name, v in values.items()])
+    same = [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys]
+    return rows.join(groups, same).select(*rows.columns, *values)
+
+
+def leaders(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose ``count`` is the largest among those that share ``keys``."""
+    return with_group_values(counts, keys, _most=F.max("count")).where(F.col("count") == F.col("_most")).drop("_most")
+
+
 def rank_by_band(counts: DataFrame, band_col: str) -> DataFrame:
-    """Rank amounts by descending count within country and band; ties share a rank."""
-    w = Window.partitionBy("country_code", band_col).orderBy(F.desc("count"))
-    return counts.withColumn("rank", F.rank().over(w).cast("int"))
+    """Rank amounts by descending count within country and band; ties share a rank.
+
+    Only the different counts of a key are ranked together, each with the number
+    of amounts that have it; there are far fewer of them than amounts.
+    """
+    keys = ["country_code", band_col]
+    levels = counts.groupBy(*keys, "count").agg(F.count(F.lit(1)).alias("_amounts"))
+    above = Window.partitionBy(*keys).orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = (F.coalesce(F.sum("_amounts").over(above), F.lit(0)) + 1).cast("int")
+    levels = levels.select(*[F.col(k).alias(f"_level_{k}") for k in [*keys, "count"]], rank.alias("rank"))
+    same = [F.col(k).eqNullSafe(F.col(f"_level_{k}")) for k in [*keys, "count"]]
+    return counts.join(levels, same).select(*counts.columns, "rank")
 
 
 def top_voucher_by_band(segmented: DataFrame, band_col: str) -> DataFrame:
     """Most used amount(s) per country and band, ties kept."""
-    ranked = rank_by_band(count_by_band(segmented, band_col), band_col)
-    return ranked.where(F.col("rank") == 1).select("country_code", band_col, "voucher_amount")
+    best = leaders(count_by_band(segmented, band_col), ["country_code", band_col])
+    return best.select("country_code", band_col, "voucher_amount")
 
 
 def count_long(long: DataFrame) -> DataFrame:
@@ -129,9 +150,8 @@ def count_long(long: DataFrame) -> DataFrame:
 
 def winners_from_counts(counts: DataFrame, keep_count: bool = False) -> DataFrame:
     """Amounts whose count is the largest of their kind, country and segment."""
-    w = Window.partitionBy(KIND, "country_code", SEGMENT).orderBy(F.desc("count"))
     cols = [KIND, "country_code", SEGMENT, "voucher_amount"] + (["count"] if keep_count else [])
-    return counts.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).select(*cols)
+    return leaders(counts, [KIND, "country_code", SEGMENT]).select(*cols)
 
 
 def voucher_winners(segmented: DataFrame) -> DataFrame:
@@ -157,9 +177,4 @@ def joint_segment_top_voucher(segmented: DataFrame) -> DataFrame:
     """Winners per country and combined (frequency, recency) band, with the winning count."""
     keys = ["country_code", FREQUENT, RECENCY]
     counts = segmented.groupBy(*keys, "voucher_amount").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy(*keys).orderBy(F.desc("count"))
-    return (
-        counts.withColumn("_rank", F.rank().over(w))
-        .where(F.col("_rank") == 1)
-        .select(*keys, "voucher_amount", "count")
-    )
+    return leaders(counts, keys).select(*keys, "voucher_amount", "count")

@@ -25,7 +25,6 @@ from voucherlab.sources.tables import (
     check_schema,
     scan_history,
     scan_published,
-    spread_small_input,
     stack_lookups,
 )
 
@@ -54,7 +53,7 @@ def build_voucher_tables(
     tables in place.  Each table is overwritten with up to ``attempts``
     tries.  Returns the two table paths.
     """
-    history = spread_small_input(scan_history(spark, history_path))
+    history = scan_history(spark, history_path)
     winners = stage(voucher_winners(segment_history(history)), os.path.join(target_dir, "_staged_winners"))
     frequency, recency = split_winners(winners)
     freq_path, rec_path = published_paths(target_dir)
@@ -90,7 +89,7 @@ def publish_scored_requests(scored: DataFrame, path: str, attempts: int = DEFAUL
 
     Returns the stored table.
     """
-    overwrite_partitions(scored, path, "request_date", attempts, spread_cols=["request_id"])
+    overwrite_partitions(scored, path, "request_date", attempts)
     return scored.sparkSession.read.parquet(path)
 
 
@@ -107,12 +106,12 @@ def rebuild_and_rescore(
     return score(requests, resolved, "requested_at", BY_ORDERS)
 
 
-def quarantine_history(history: DataFrame, target_dir: str, attempts: int = DEFAULT_ATTEMPTS) -> tuple[str, str]:
+def quarantine_history(history: DataFrame, target_dir: str, attempts: int = DEFAULT_ATTEMPTS) -> tuple[DataFrame, DataFrame]:
     """Split the history into clean and quarantined rows in one scan and one write.
 
-    Rows are written partitioned by ``row_status``; the folders
-    ``row_status=clean`` and ``row_status=quarantined`` are the two tables,
-    the second carrying ``reasons``.  Returns their paths.
+    Rows are written partitioned by ``row_status``, ``clean`` or ``quarantined``.
+    Returns both tables as stored, the second with its ``reasons``; either may be
+    empty.
     """
     annotated = with_quarantine_reasons(history).withColumn(
         "row_status", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
@@ -123,12 +122,9 @@ def quarantine_history(history: DataFrame, target_dir: str, attempts: int = DEFA
         attempts,
         writer=lambda frame, target: frame.write.mode("overwrite").partitionBy("row_status").parquet(target),
     )
-    return (
-        os.path.join(target_dir, "row_status=clean"),
-        os.path.join(target_dir, "row_status=quarantined"),
-    )
-
-
+    stored = history.sparkSession.read.schema(annotated.schema).parquet(target_dir)
+    clean, quarantined = (stored.where(F.col("row_status") == status).drop("row_status") for status in ("clean", "quarantined"))
+    return clean.drop("reasons"), quarantined
 
 
 def reset_tables(spark: SparkSession, target_dir: str, attempts: int = DEFAULT_ATTEMPTS) -> tuple[str, str]:
@@ -180,3 +176,14 @@ def read_catalog_lookups(spark: SparkSession, database: str) -> DataFrame:
     check_schema(frequency, FREQUENCY_LOOKUP_SCHEMA, "frequency table")
     check_schema(recency, RECENCY_LOOKUP_SCHEMA, "recency table")
     return stack_lookups(frequency, recency)
+
+
+def publish_and_reset(spark: SparkSession, frequency: DataFrame, recency: DataFrame, target_dir: str) -> DataFrame:
+    """Publish both lookups to ``target_dir``, reset them, and report the rows found before and after."""
+    paths = dict(zip((FREQUENT, RECENCY), published_paths(target_dir)))
+    for kind, lookup in ((FREQUENT, frequency), (RECENCY, recency)):
+        publish_lookup(lookup, paths[kind], kind)
+    before = {kind: spark.read.parquet(path).count() for kind, path in paths.items()}
+    reset_tables(spark, target_dir)
+    rows = [(kind, before[kind], spark.read.parquet(path).count()) for kind, path in paths.items()]
+    return spark.createDataFrame(rows, "segment_kind string, rows_before bigint, rows_after bigint")

@@ -26,7 +26,7 @@ from voucherlab.operators.lookup import resolve_ties as resolve
 from voucherlab.plans import jobs
 from voucherlab.sources import bodies as body_codec
 from voucherlab.sources.sinks import source_key, workspace
-from voucherlab.sources.tables import read_table, scan_history as scan, spread_small_input, stack_lookups, table_path
+from voucherlab.sources.tables import read_table, scan_history as scan, stack_lookups, table_path
 from voucherlab.streaming import jobs as streams
 from voucherlab.learning import models
 
@@ -35,7 +35,7 @@ from voucherlab.learning import models
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(scan(spark, table_path(data_dir, "voucher_history")))
+    return scan(spark, table_path(data_dir, "voucher_history"))
 
 
 def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +47,11 @@ def _long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "voucher_requests", spread=True)
+    return read_table(spark, data_dir, "voucher_requests")
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "request_bodies", spread=True)
+    return read_table(spark, data_dir, "request_bodies")
 
 
 def _stacked_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def rebuild_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean and quarantined history rows to two tables; return the quarantined."""
     _, quarantined = jobs.quarantine_history(_history(spark, data_dir), _target(spark, data_dir, "history_split"))
-    return spark.read.parquet(quarantined).select(*quality.HISTORY_COLUMNS, "reasons")
+    return quarantined.select(*quality.HISTORY_COLUMNS, "reasons")
 
 
 # ------------------------------------------------------ per-row functions
@@ -187,6 +187,18 @@ def threshold_band_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.threshold_bands(_requests(spark, data_dir))
 
 
+def customer_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often customers move between bands from one request to the next, per country."""
+    bands = scoring.threshold_bands(_requests(spark, data_dir), keep=("customer_id", "country_code", "requested_at"))
+    return reports.customer_band_transitions(bands)
+
+
+def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both stored lookups to a target of this query's own, empty them, and count the rows before and after."""
+    lookups = [read_table(spark, data_dir, name) for name in ("frequency_lookup", "recency_lookup")]
+    return jobs.publish_and_reset(spark, *lookups, _target(spark, data_dir, "reset_tables"))
+
+
 def decode_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw JSON bodies decoded into the six typed request fields, with validity."""
     return body_codec.decode_request_bodies(_bodies(spark, data_dir))

@@ -32,12 +32,26 @@ DEFAULTS = {
 INTEGER_FIELDS = ("customer_id", "total_orders")
 
 _VARIANT_SCHEMA = "struct<" + ", ".join(f"{f}: variant" for f in REQUEST_FIELDS) + ">"
+_TEXT_SCHEMA = "struct<" + "".join(f"{f}: string, " for f in REQUEST_FIELDS) + "_damaged: string>"
+_STRICT = {"columnNameOfCorruptRecord": "_damaged", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 ABSENT, NULL, BAD_TYPE, OK = "absent", "null", "bad_type", "ok"
 
 
+def _is_json_object(body: Column) -> Column:
+    """Whether the whole text is one JSON object by the strict grammar.
+
+    Spark's readers stop at the end of the first value. Text behind it shows when
+    the body is wrapped as an array's only item and as a field of an object.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    inside = F.json_object_keys(F.concat(F.lit('{"k":'), body, F.lit("}"))).isNotNull()
+    strict = F.from_json(body, _TEXT_SCHEMA, _STRICT)["_damaged"].isNull()
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone & inside & strict, F.lit(False))
+
+
 def _field_value(field: str) -> Column:
     """Typed value of one field from its staged ``__type`` and ``__text`` columns."""
     jtype = F.col(f"{field}__type")
@@ -71,7 +85,8 @@ def inspect_bodies(df: DataFrame, body_col: str = "body") -> DataFrame:
     parsed = df.withColumns(
         {
             "__parsed": F.from_json(body, _VARIANT_SCHEMA),
-            "readable": F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False)),
+            "readable": _is_json_object(body),
+            "__keys": F.json_object_keys(body),
         }
     )
     staged = {}
@@ -79,7 +94,7 @@ def inspect_bodies(df: DataFrame, body_col: str = "body") -> DataFrame:
         v = F.col("__parsed").getField(field)
         staged[f"{field}__type"] = F.schema_of_variant(v)
         staged[f"{field}__text"] = F.try_variant_get(v, "$", "string")
-        staged[f"{field}__absent"] = v.isNull()
+        staged[f"{field}__absent"] = ~F.array_contains("__keys", field)
         staged[f"{field}__is_null"] = F.coalesce(F.is_variant_null(v), F.lit(False))
         if field in INTEGER_FIELDS:
             staged[f"{field}__bigint"] = F.try_variant_get(v, "$", "bigint")
@@ -88,7 +103,7 @@ def inspect_bodies(df: DataFrame, body_col: str = "body") -> DataFrame:
     states = values.withColumns(
         {f"{field}__state": F.when(F.col("readable"), _field_state(field)) for field in REQUEST_FIELDS}
     ).withColumns({f"{field}__value": F.when(F.col("readable"), F.col(f"{field}__value")) for field in REQUEST_FIELDS})
-    helpers = ["__parsed"] + [c for c in staged]
+    helpers = ["__parsed", "__keys"] + [c for c in staged]
     return states.drop(*helpers)
 
 

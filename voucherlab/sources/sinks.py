@@ -89,28 +89,17 @@ def publish_table(
     raise last_error
 
 
-def overwrite_partitions(
-    df: DataFrame,
-    path: str,
-    partition_col: str,
-    attempts: int = DEFAULT_ATTEMPTS,
-    spread_cols: list[str] | None = None,
-    files_per_partition: int = 16,
-) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str, attempts: int = DEFAULT_ATTEMPTS) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 
-    Partitions absent from ``df`` are left as they were.  Rows are clustered
-    by the partition value plus a deterministic salt (a hash of
-    ``spread_cols``, default all columns, modulo ``files_per_partition``), so
-    one partition value holding a large share of rows is written by several
-    tasks, and each value gets at most ``files_per_partition`` files.
+    Partitions absent from ``df`` are left as they were. Rows are brought
+    together by the partition value; adaptive execution splits large values
+    over as many tasks as their size needs and merges small ones.
     """
-    salt_cols = spread_cols or df.columns
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(files_per_partition))
 
     def write(frame: DataFrame, target: str) -> None:
         (
-            frame.repartition(F.col(partition_col), salt)
+            frame.hint("rebalance", partition_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)

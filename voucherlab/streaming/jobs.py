@@ -172,8 +172,7 @@ def stream_voucher_winners(
     """Maintain the published winner tables as history rows stream in.
 
     Running counts live in the state store; after every batch the winners
-    of the complete counts are staged, then both tables are overwritten, so
-    readers always find complete tables.
+    of the complete counts are staged, then both tables are overwritten.
     """
     counts = count_long(long_segments(segment_history(read_stream(spark, history_path, HISTORY_SCHEMA))))
     freq_path = os.path.join(target_dir, "frequency_table")
@@ -181,7 +180,11 @@ def stream_voucher_winners(
     staged_path = os.path.join(target_dir, "_staged_winners")
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        publish_table(winners_from_counts(batch), staged_path)
+        batch.persist()  # the counts are read twice, and must not be counted again
+        try:
+            publish_table(winners_from_counts(batch), staged_path)
+        finally:
+            batch.unpersist()
         staged = batch.sparkSession.read.parquet(staged_path)
         frequency, recency = split_winners(staged)
         publish_table(frequency, freq_path)
