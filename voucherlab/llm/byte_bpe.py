@@ -7,6 +7,7 @@ turns ids back into bytes, also where a token holds part of a character only.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,7 +29,7 @@ from voucherlab.sources.tables import table_path
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECES = regex.compile(PATTERN)
 
-KNOWN_PIECES = 700_000
+KNOWN_PIECES = 300_000
 
 
 def byte_characters() -> list[str]:
@@ -55,6 +56,27 @@ def _from_ranks(content: bytes) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def _load(content: bytes) -> Tokenizer:
+    """The tokenizer of a file, kept by the worker for its next tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(content.decode()) if content.lstrip()[:1] == b"{" else _from_ranks(content)
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    return tokenizer
+
+
+def byte_table(content: bytes) -> list[bytes]:
+    """The bytes that each id of a tokenizer file stands for."""
+    if content.lstrip()[:1] == b"{":
+        file = json.loads(content)
+        bytes_of = {c: b for b, c in enumerate(byte_characters())}
+        tokens = {k: bytes(bytes_of[c] for c in token) for token, k in file["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"].encode() for token in file["added_tokens"]}
+    else:
+        tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, content.splitlines())}
+    return [tokens.get(k, b"") for k in range(max(tokens) + 1)]
+
+
 class ByteBpe:
     """An encoder with its byte table; pieces that were met before are looked up.
 
@@ -62,13 +84,8 @@ class ByteBpe:
     """
 
     def __init__(self, content: bytes):
-        self.tokenizer = Tokenizer.from_str(content.decode()) if content.lstrip()[:1] == b"{" else _from_ranks(content)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        bytes_of = {c: b for b, c in enumerate(byte_characters())}
-        vocabulary = self.tokenizer.get_vocab()
-        self.table = [b""] * (max(vocabulary.values()) + 1)
-        for token, k in vocabulary.items():
-            self.table[k] = bytes(bytes_of[c] for c in token)
+        self.tokenizer = _load(content)
+        self.table = byte_table(content)
         self.sizes = np.array([len(x) for x in self.table])
         self._known: dict[str, bytes] = {}
 
@@ -83,9 +100,6 @@ class ByteBpe:
         self._known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, encoded))
         return [np.frombuffer(b"".join(map(self._known.__getitem__, x)), "<u4") for x in pieces]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.table.__getitem__, ids.tolist()))
-
     def starts(self, text: str | None, ids: np.ndarray) -> tuple[np.ndarray, int]:
         """The character where each token starts, and how many tokens start inside a character."""
         begins = (np.frombuffer((text or "").encode(), np.uint8) & 0xC0) != 0x80
@@ -93,12 +107,6 @@ class ByteBpe:
         return (np.cumsum(begins) - 1)[first], int(np.count_nonzero(~begins[first]))
 
 
-@lru_cache(maxsize=2)
-def _load(content: bytes) -> ByteBpe:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return ByteBpe(content)
-
-
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer file of a few MB to the executors, which need no such file of their own."""
     with open(path, "rb") as file:
@@ -106,8 +114,8 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 def tokenizer_of(shared: Broadcast) -> ByteBpe:
-    """The shared tokenizer, loaded once in each worker."""
-    return _load(shared.value)
+    """An encoder for one task; what it has looked up goes with the task."""
+    return ByteBpe(shared.value)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -162,9 +170,9 @@ def decode_ids(encoded: DataFrame, path: str, ids_col: str = "ids") -> DataFrame
     rest = [c for c in encoded.columns if c not in (ids_col, "decoded")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = tokenizer_of(shared)
+        table = byte_table(shared.value)
         for batch in batches:
-            texts = [None if x is None else bpe.decode(np.asarray(x.values)) for x in batch[ids_col]]
+            texts = [None if x is None else b"".join(map(table.__getitem__, x.as_py())) for x in batch[ids_col]]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), pa.array(texts, pa.binary())], [*rest, "decoded"])
 
     schema = encoded.select(*rest, F.lit(b"").alias("decoded")).schema
