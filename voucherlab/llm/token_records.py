@@ -145,6 +145,7 @@ def token_record_files(spark, data_dir: str) -> DataFrame:
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = index.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
     shards = shards.select("shard", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
-    records = read_token_records(index, folder).withColumn("ids_crc32", F.crc32("ids"))
+    read_back = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    records = read_token_records(index, folder).select("doc_id", "shard", "first_token", read_back, F.crc32("ids").alias("ids_crc32"))
     start = (F.col("before") + F.col("first_token")).alias("start")
-    return records.join(shards, "shard").select("doc_id", start, (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids_crc32")
+    return records.join(shards, "shard").select("doc_id", start, "n_tokens", "ids_crc32")
