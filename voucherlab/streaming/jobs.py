@@ -275,11 +275,15 @@ def stream_quarantine_bad_bodies(
     decoded = decoded_stream(read_stream(spark, bodies_path, BODY_SCHEMA))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        bad = batch.where(~F.col("valid")).select("request_id", "received_at", "body", "reason")
-        good = batch.where(F.col("valid"))
-        publish_table(bad, _batch_folder(quarantine, batch_id))
-        scored = score(good, resolved, "received_at", BY_ORDERS, valid_col="valid").select(*SCORE_COLUMNS)
-        publish_table(scored, _batch_folder(scored_output, batch_id))
+        batch.persist()  # both tables read it, and it must not be decoded again
+        try:
+            bad = batch.where(~F.col("valid")).select("request_id", "received_at", "body", "reason")
+            good = batch.where(F.col("valid"))
+            publish_table(bad, _batch_folder(quarantine, batch_id))
+            scored = score(good, resolved, "received_at", BY_ORDERS, valid_col="valid").select(*SCORE_COLUMNS)
+            publish_table(scored, _batch_folder(scored_output, batch_id))
+        finally:
+            batch.unpersist()
 
     writer = decoded.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, trigger)
