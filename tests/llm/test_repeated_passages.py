@@ -47,9 +47,10 @@ def _without_repeated_lines(texts, run, long_line):
         at = [k for k, line in enumerate(lines) if WORD.search(line)]
         gone = set()
         for s in range(len(at)):
-            sizes = [1] * (len(WORD.findall(lines[at[s]])) >= long_line) + [run] * (s + run <= len(at))
-            for n in sizes:
+            for n in range(1, min(run, len(at) - s) + 1):
                 content = tuple(lines[k] for k in at[s : s + n])
+                if n < run and sum(len(WORD.findall(line)) for line in content) < long_line:
+                    continue
                 if content in seen:
                     gone |= set(at[s : s + n])
                 seen.add(content)
@@ -62,3 +63,15 @@ def test_lines_match_brute_force(corpus, odd_texts):
     rows = remove_repeated_lines(corpus(texts)).collect()
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in rows} == dict(enumerate(_without_repeated_lines(texts, 3, 40)))
     assert rows[0].source == "host"
+
+
+def test_passages_on_few_lines_are_measured_by_their_words(corpus):
+    first, second, short = (" ".join(f"{x}{k}" for k in range(n)) for x, n in (("a", 23), ("b", 36), ("c", 9)))
+    texts = [f"one\n{first}\n{second}\ntwo", f"three\n{first}\n\n{second}\nfour", f"{short}\n{first}\nfive", f"six\n{short}\nseven\n{second}"]
+    rows = remove_repeated_lines(corpus(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "three\n\nfour", *texts[2:]]
+    assert [r.n_removed for r in rows] == [0, 2, 0, 0]
+    texts = [f"{first}\n{short}\n{short}\n{short}", f"{first}\n{short}\nx\n{first}\n{short}\n{short}\ny"]
+    for run, long_line in ((4, 40), (3, 30), (2, 20), (1, 10)):
+        rows = remove_repeated_lines(corpus(texts), run=run, long_line=long_line).collect()
+        assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in rows} == dict(enumerate(_without_repeated_lines(texts, run, long_line)))

@@ -1,9 +1,10 @@
 """Delete runs of lines that occurred earlier in the corpus.
 
-Lines are hashed, and winnowing selects the smallest hash of every window of
-``run`` lines as a fingerprint: two documents that share a run of that length
-share a fingerprint in it. Where a fingerprint occurs again, the match is extended
-both ways by comparing the windows around it. Only DataFrame functions are used.
+Lines are hashed, and winnowing selects the smallest hash of every window as a
+fingerprint: two documents that share a window share a fingerprint in it. A window
+is ``run`` lines, or fewer that hold many words together. Where a fingerprint occurs
+again, the match is extended both ways by comparing the windows around it. Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -26,29 +27,40 @@ def _line_numbers(lines: Column) -> Column:
 def _fingerprints(documents: DataFrame, run: int, long_line: int) -> DataFrame:
     """A row for each selected line: its hash, and the windows around it as start, length and hash."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORDS))
-    hashed = documents.select("id", "copy", F.transform(lines, lambda line, k: F.struct(F.xxhash64(line).alias("hash"), k.alias("at"), (F.regexp_count(line, F.lit(WORDS)) >= long_line).alias("long"))).alias("lines"))
+    hashed = documents.select("id", "copy", F.transform(lines, lambda line, k: F.struct(F.xxhash64(line).alias("hash"), k.alias("at"), F.regexp_count(line, F.lit(WORDS)).alias("words"))).alias("lines"))
     lines, n = F.col("lines"), F.size("lines")
-    starts = F.when(n >= run, F.sequence(F.lit(0), n - run)).otherwise(F.array().cast("array<int>"))
-    minima = F.transform(starts, lambda s: F.array_min(F.slice(lines, s + 1, F.lit(run))))
-    selected = F.array_distinct(F.concat(minima, F.filter(lines, lambda line: line["long"])))
+
+    def is_run(start: Column, length: int) -> Column:
+        inside = (start >= 0) & (start + length <= n)
+        if length == run:
+            return inside
+        return inside & (sum(F.get(lines, start + k)["words"] for k in range(length)) >= long_line)
+
+    def minima(length: int) -> Column:
+        starts = F.filter(F.transform(lines, lambda line: line["at"]), lambda s: is_run(s, length))
+        return F.transform(starts, lambda s: F.array_min(F.slice(lines, s + 1, F.lit(length))))
+
+    selected = F.array_distinct(F.concat(*[minima(length) for length in range(1, run + 1)]))
     rows = hashed.select("id", "copy", "lines", F.explode(selected).alias("line"))
 
     def window(start: Column, length: int) -> Column:
         content = F.xxhash64(F.lit(length), *[F.get(lines, start + k)["hash"] for k in range(length)])
-        return F.struct(start.alias("start"), F.lit(length).alias("length"), content.alias("content"))
+        return F.when(is_run(start, length), F.struct(start.alias("start"), F.lit(length).alias("length"), content.alias("content")))
 
-    at = F.col("line.at")
-    around = [F.when((at >= back) & (at - back + run <= n), window(at - back, run)) for back in range(run)]
-    alone = F.when(F.col("line.long"), window(at, 1))
-    return rows.select("id", "copy", F.col("line.hash").alias("hash"), F.array_compact(F.array(*around, alone)).alias("windows"))
+    around = [window(F.col("line.at") - back, length) for length in range(1, run + 1) for back in range(length)]
+    return rows.select("id", "copy", F.col("line.hash").alias("hash"), F.array_compact(F.array(*around)).alias("windows"))
 
 
 def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = 3, long_line: int = 40) -> DataFrame:
     """Delete later copies of line runs from every text.
 
-    A run is ``run`` consecutive lines, or one line of ``long_line`` words or more;
-    lines without a word are passed over. The first copy stays, in the order of keys
-    and lines; all lines of any later copy go, whichever document holds it.
+    A run is ``run`` consecutive lines, or fewer that hold ``long_line`` words or more
+    together; lines without a word are passed over. The first copy stays, in the order
+    of keys and lines; all lines of any later copy go, whichever document holds it.
+
+    A shorter line that repeats without its neighbours stays, however many documents
+    share it: headings, greetings and list items are often the same in texts that were
+    written independently, and the text around them needs them.
 
     Returns all rows and columns with the text replaced, and ``n_lines`` (lines with
     a word) and ``n_removed`` added; columns of these names are replaced. A null text
