@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 from collections import Counter
 
 import pytest
@@ -97,3 +98,30 @@ def test_licences_are_named_and_other_text_is_left_alone(corpus, odd_texts):
     rows = find_licenses(documents, fit_license_model(documents)).where("family <> 'unknown'").collect()
     first = len(texts) - len(notices)
     assert sorted((r.doc_id, r.paragraph, r.family) for r in rows) == [(first + k, 1, family) for k, family in enumerate(notices)]
+
+
+def test_wrapped_licence_headers_are_one_notice_each(corpus):
+    headers = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+        "subject to the following conditions:",
+        "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    }
+    rng = random.Random(4)
+    prose = [" ".join(rng.choices(["alpha", "beta", "work", "river", "of", "this", "is", "stone", "walks", "green"], k=12)) for _ in range(400)]
+    texts, expected = ["\n".join(prose)], []
+    for width in (40, 60, 72, 80):
+        for family, header in headers.items():
+            wrapped = textwrap.fill(header, width, initial_indent=" * ", subsequent_indent=" * ")
+            for before in ("A title\n *\n", f"{prose[0]}\n{prose[1]}\n"):
+                expected.append((len(texts), family))
+                texts.append(f"{before}{wrapped}\n\n{prose[2]}")
+    expected += [(len(texts), "MIT"), (len(texts), "Apache")]
+    texts.append("Released under the MIT License.\nLicensed under the Apache License, Version 2.0.")
+    documents = corpus(texts)
+    rows = find_licenses(documents, fit_license_model(documents)).collect()
+    assert sorted((r.doc_id, r.family) for r in rows) == sorted(expected)
+    assert all(texts[r.doc_id].split("\n")[r.paragraph].startswith(" * ") for r in rows if r.doc_id < len(texts) - 1)

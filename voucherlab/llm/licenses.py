@@ -1,16 +1,18 @@
 """Find licence notices with a trained classifier and confirm them with templates.
 
-Paragraphs are classified by a sparse logistic regression over hashed single words
-and word pairs. It learns licence families from their notices, written in several
-ways, and ordinary text from paragraphs of the corpus. A family is only reported
-as such where its probability passes a calibrated limit and the paragraph holds
-enough of one of the family's templates; other licence-like text is unknown.
+Text is classified by a sparse logistic regression over hashed single words and
+word pairs. It learns licence families from their notices, written in several
+ways, and ordinary text from lines of the corpus. Notices are often wrapped over
+several lines, so a line that may belong to one is judged again together with its
+neighbours in the paragraph. A family is only reported as such where its probability
+passes a calibrated limit and the passage holds enough of one of the family's
+templates; other licence-like text is unknown.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherlab.llm.tables import id_and_text
-from voucherlab.llm.wordhash import NOT_ALPHANUMERIC, Words, split_words, text_slices
+from voucherlab.llm.wordhash import NOT_ALPHANUMERIC, split_words, text_slices
 from voucherlab.sources.tables import table_path
 
 # Customary short notices and opening sentences of widespread licences.
@@ -68,17 +70,17 @@ BUCKET_BITS = 14
 UNKNOWN = "unknown"
 
 
-def _paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Lines of all texts, lower-cased, and the text of each."""
     lines = pc.split_pattern(pc.utf8_lower(pc.fill_null(texts.cast(pa.string()), "")), "\n")
     return lines.flatten(), pc.list_parent_indices(lines).to_numpy()
 
 
-def _grams(paragraphs: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words and pairs of words of each paragraph, as paragraph and hash."""
-    words = split_words(paragraphs, NOT_ALPHANUMERIC)
+def _grams(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words and pairs of words of each line, as line and hash."""
+    words = split_words(lines, NOT_ALPHANUMERIC)
     pairs, hashes = words.windows(2)
-    return words, np.concatenate([words.text, words.text[pairs]]), np.concatenate([words.hash, hashes])
+    return np.concatenate([words.text, words.text[pairs]]), np.concatenate([words.hash, hashes])
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -95,12 +97,12 @@ class LicenseModel:
     limit: float
     templates: list[tuple[int, np.ndarray]]
 
-    def probabilities(self, paragraph: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
-        """Of each class, for ``count`` paragraphs whose grams are given; each distinct gram counts once."""
-        distinct = np.unique(paragraph << BUCKET_BITS | _bucket(hashes))
-        paragraph, buckets = distinct >> BUCKET_BITS, distinct & (1 << BUCKET_BITS) - 1
-        scores = np.stack([np.bincount(paragraph, w[buckets], count) for w in self.weights], axis=1)
-        size = np.sqrt(np.maximum(np.bincount(paragraph, minlength=count), 1))[:, None]
+    def probabilities(self, passage: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
+        """Of each class, for ``count`` passages whose grams are given; each distinct gram counts once."""
+        distinct = np.unique(passage << BUCKET_BITS | _bucket(hashes))
+        passage, buckets = distinct >> BUCKET_BITS, distinct & (1 << BUCKET_BITS) - 1
+        scores = np.stack([np.bincount(passage, w[buckets], count) for w in self.weights], axis=1)
+        size = np.sqrt(np.maximum(np.bincount(passage, minlength=count), 1))[:, None]
         scores = np.exp(scores / size + self.intercept)
         return scores / scores.sum(axis=1, keepdims=True)
 
@@ -114,15 +116,81 @@ def _templates(families: list[str]) -> list[tuple[int, np.ndarray]]:
     return found
 
 
-def _likeness(hashes: np.ndarray, templates: list[tuple[int, np.ndarray]], family: int | None = None) -> float:
-    """The largest share of a template's word pairs that are among ``hashes``."""
-    return max(float(np.isin(pairs, hashes).mean()) for k, pairs in templates if family in (None, k))
+def _likeness(hashes: np.ndarray, templates: list[tuple[int, np.ndarray]], family: int) -> float:
+    """The largest share of the word pairs of one of the family's templates that are among ``hashes``."""
+    return max(float(np.isin(pairs, hashes).mean()) for k, pairs in templates if k == family)
+
+
+def _is_ordinary(grams: np.ndarray, templates: list[tuple[int, np.ndarray]]) -> bool:
+    """Whether a line neither holds half of a template nor is itself half made of one, as a line of a wrapped notice is."""
+    size = max(len(grams) // 2, 1)
+    return all(2 * np.isin(pairs, grams).sum() < min(len(pairs), size) for _, pairs in templates)
+
+
+def _around(lines: np.ndarray, first: np.ndarray, begins: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and end of the passage around each of ``lines``: up to ``words`` words more on both sides, within its section.
+
+    Line ``k`` has the words from ``first[k]`` on; ``begins`` is true where a section begins, and at the end.
+    """
+    borders = np.flatnonzero(begins)
+    section = np.searchsorted(borders, lines, "right")
+    start = np.searchsorted(first, first[lines] - words, "right") - 1
+    end = np.searchsorted(first, first[lines + 1] + words)
+    return np.maximum(start, borders[section - 1]), np.minimum(end, borders[section])
+
+
+def _notices(lines: pa.Array, text: np.ndarray, model: LicenseModel, likeness: float) -> tuple[np.ndarray, ...]:
+    """Line, family (0 if unknown), probability and likeness of each notice in the ``lines`` of several texts."""
+    words = split_words(lines, NOT_ALPHANUMERIC)
+    first, line = words.first, words.text
+    blank = np.diff(first) == 0
+    begins = np.ones(len(lines) + 1, bool)
+    begins[1:-1] = blank[1:] | blank[:-1] | (text[1:] != text[:-1])
+    at, pairs = replace(words, first=first[begins]).windows(2)
+    inside = line[at] == line[at + 1]
+    by_line = model.probabilities(np.concatenate([line, line[at[inside]]]), np.concatenate([words.hash, pairs[inside]]), len(lines))
+    likely = np.flatnonzero((1 - by_line[:, 0] >= model.limit / 2) & ~blank)
+    if not len(likely):
+        return likely, likely, np.empty(0), np.empty(0)
+    by_line = by_line[likely]
+
+    def alike(start: np.ndarray, end: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        cuts = np.searchsorted(at, [first[start], first[end] - 1])
+        return np.array([_likeness(pairs[i:j], model.templates, k) for i, j, k in zip(*cuts, kind)])
+
+    # A line that holds a notice of its own is not mixed with its neighbours.
+    kind = 1 + np.argmax(by_line[:, 1:], axis=1)
+    complete = likely[(1 - by_line[:, 0] >= model.limit) & (alike(likely, likely + 1, kind) >= likeness)]
+    parted = begins.copy()
+    parted[complete] = parted[complete + 1] = True
+    reach = 1 + max(len(x) for _, x in model.templates)
+    start, end = _around(likely, first, parted, reach)
+    cuts = np.searchsorted(at, [first[start], first[end] - 1])
+    grams = [np.concatenate([words.hash[a:b], pairs[i:j]]) for a, b, i, j in zip(first[start], first[end], *cuts)]
+    by_passage = model.probabilities(np.repeat(np.arange(len(grams)), [len(x) for x in grams]), np.concatenate(grams), len(grams))
+    kinds = np.stack([kind, 1 + np.argmax(by_passage[:, 1:], axis=1)])
+    found = np.stack([alike(start, end, k) for k in kinds])
+    better = np.argmax(found, axis=0), np.arange(len(likely))
+    chance = 1 - np.minimum(by_line[:, 0], by_passage[:, 0])
+    sure = chance >= model.limit
+    likely, chance, found = likely[sure], chance[sure], found[better][sure]
+    family = np.where(found >= likeness, kinds[better][sure], 0)
+
+    # Lines near each other in a paragraph are one notice of each family named there.
+    start, end = _around(likely, first, begins, reach)
+    notice = np.cumsum(np.append(0, start[1:] >= end[:-1])[: len(likely)])
+    groups, begin, group = np.unique(notice * (len(model.families) + 1) + family, return_index=True, return_inverse=True)
+    most = np.zeros((2, len(groups)))
+    np.maximum.at(most[0], group, chance)
+    np.maximum.at(most[1], group, found)
+    own = (family[begin] > 0) | ~np.isin(notice[begin], notice[family > 0])
+    return likely[begin][own], family[begin][own], most[0][own], most[1][own]
 
 
 def fit_license_model(documents: DataFrame, text_col: str = "text", sample: int = 4000, errors: float = 0.001) -> LicenseModel:
-    """Train on the notices and on about ``sample`` paragraphs of the corpus as ordinary text.
+    """Train on the notices and on about ``sample`` lines of the corpus as ordinary text.
 
-    Paragraphs are chosen by a hash; those that hold half of a template are left out.
+    Lines are chosen by a hash; those that share half of their words with a template, or hold half of one, are left out.
     A fifth of the ordinary text is held out, and the probability limit is set so
     that at most a share of ``errors`` of it would pass as a licence.
     """
@@ -136,10 +204,10 @@ def fit_license_model(documents: DataFrame, text_col: str = "text", sample: int
 
     notices = [(k, f"{opening} {notice}".lower()) for k, f in enumerate(families, 1) for notice in NOTICES[f] for opening in OPENINGS]
     rows = notices + [(0, line) for line in ordinary]
-    words, paragraph, hashes = _grams(pa.array([line for _, line in rows]))
-    order = np.argsort(paragraph, kind="stable")
-    grams = np.split(hashes[order], np.cumsum(np.bincount(paragraph, minlength=len(rows)))[:-1])
-    usable = [(k, x) for (k, _), x in zip(rows, grams) if len(x) and (k or _likeness(x, templates) < 0.5)]
+    line, hashes = _grams(pa.array([line for _, line in rows]))
+    order = np.argsort(line, kind="stable")
+    grams = np.split(hashes[order], np.cumsum(np.bincount(line, minlength=len(rows)))[:-1])
+    usable = [(k, x) for (k, _), x in zip(rows, grams) if len(x) and (k or _is_ordinary(x, templates))]
     held = [x for i, (k, x) in enumerate(usable) if not k and i % 5 == 0]
     fitted = [(k, x) for i, (k, x) in enumerate(usable) if k or i % 5]
 
@@ -160,13 +228,15 @@ def fit_license_model(documents: DataFrame, text_col: str = "text", sample: int
 
 
 def find_licenses(documents: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text", likeness: float = 0.6) -> DataFrame:
-    """Licence notices in every paragraph of every text; paragraphs end with a line break.
-
-    Returns a row for each notice: the key, ``paragraph`` (from 0), ``family``,
-    ``probability`` (that the paragraph is a licence notice) and ``likeness`` (the
-    largest share of a template of that family found in it). The family is
-    ``unknown`` if the likeness is below ``likeness``. Null and empty texts have no
-    notices; rows that repeat a key are reported each.
+    """Licence notices in every text, also those wrapped over several lines.
+
+    Returns a row for each notice: the key, ``paragraph`` (the number of the first
+    line that shows it, from 0), ``family``, ``probability`` (that it is a licence notice) and
+    ``likeness`` (the largest share of a template of that family found in it). The
+    family is ``unknown`` if the likeness is below ``likeness``. A notice ends at the
+    latest with a line without words. Licence-like lines around a named notice are part
+    of it; notices of different families are reported each. Null and empty texts have
+    no notices; rows that repeat a key are reported each.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -174,20 +244,14 @@ def find_licenses(documents: DataFrame, model: LicenseModel, id_col: str = "doc_
         model = shared.value
         for batch in batches:
             for a, b in text_slices(batch["text"], 1 << 20):
-                paragraphs, text = _paragraphs(batch["text"].slice(a, b - a))
-                words, paragraph, hashes = _grams(paragraphs)
-                probabilities = model.probabilities(paragraph, hashes, len(paragraphs))
-                likely = np.flatnonzero((1 - probabilities[:, 0] >= model.limit) & (np.diff(words.first) > 0))
-                kind = 1 + np.argmax(probabilities[likely, 1:], axis=1) if len(likely) else likely
-                pairs, of_pairs = words.windows(2)
-                cuts = np.searchsorted(words.text[pairs], [likely, likely + 1])
-                found = [_likeness(of_pairs[i:j], model.templates, k) for i, j, k in zip(*cuts, kind)]
+                lines, text = _lines(batch["text"].slice(a, b - a))
+                line, family, probability, found = _notices(lines, text, model, likeness)
                 columns = {
-                    "id": batch["id"].slice(a, b - a).take(pa.array(text[likely])),
-                    "paragraph": pa.array(likely - np.searchsorted(text, text[likely]), pa.int64()),
-                    "family": pa.array([model.families[k - 1] if x >= likeness else UNKNOWN for k, x in zip(kind, found)], pa.string()),
-                    "probability": 1 - probabilities[likely, 0],
-                    "likeness": pa.array(found, pa.float64()),
+                    "id": batch["id"].slice(a, b - a).take(pa.array(text[line])),
+                    "paragraph": pa.array(line - np.searchsorted(text, text[line]), pa.int64()),
+                    "family": pa.array([model.families[k - 1] if k else UNKNOWN for k in family], pa.string()),
+                    "probability": probability,
+                    "likeness": found,
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
