@@ -54,6 +54,13 @@ def test_rows_without_key_and_empty_table(corpus):
     assert near_duplicate_components(documents.where("false")).count() == 0
 
 
+def test_all_texts_of_a_repeated_key_link(corpus):
+    first, second, third = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
+    documents = corpus([first, f"{second} end", third]).union(corpus([first, second], 5).selectExpr("5L doc_id", "* except (doc_id)"))
+    rows = near_duplicate_components(documents).collect()
+    assert sorted((r.doc_id, r.component_id) for r in rows) == [(0, 0), (1, 0), (2, 2), (5, 0), (5, 0)]
+
+
 def test_long_chain_of_edges(spark):
     edges = [(k, k + 1) for k in range(60)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     rows = connected_components(spark.createDataFrame(edges, "u int, v int")).collect()

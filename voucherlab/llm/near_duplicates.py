@@ -120,9 +120,9 @@ def near_duplicate_components(
     index = staged(_index(texts, chunks, words, percent), "shingle-index")
     keyed = index.where("id is not null")
     same = keyed.where("signature is not null").groupBy("signature").agg(F.min("id").alias("first"))
-    copies = keyed.join(same, "signature").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    copies = keyed.join(same, "signature").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"), "signature")
     copies = staged(copies.distinct(), "equal-sets")
-    sets = keyed.where("size(rare) > 0").join(copies.select(F.col("a").alias("id")).distinct(), "id", "left_anti")
+    sets = keyed.where("size(rare) > 0").join(copies.select(F.col("a").alias("id"), "signature"), ["id", "signature"], "left_anti")
     sets = staged(sets, "distinct-sets")
 
     entries = sets.select("id", "n", F.explode(F.arrays_zip("rare", "position")).alias("entry"))
@@ -153,7 +153,7 @@ def near_duplicate_components(
     pairs = pairs.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
     more = _similar(pairs, sets, percent)
 
-    components = connected_components(copies.union(links).union(more))
+    components = connected_components(copies.select("a", "b").union(links).union(more))
     result = index.select("id", F.col("n").alias("n_shingles")).join(components.withColumnRenamed("node", "id"), "id", "left")
     return result.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
