@@ -6,12 +6,14 @@ import random
 import textwrap
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from voucherlab.llm.contamination import find_contamination, tile
 from voucherlab.llm.host_quality import judge_quality
-from voucherlab.llm.language import fit_languages, identify_languages
+from voucherlab.llm.language import _vectors, fit_languages, identify_languages
 from voucherlab.llm.licenses import find_licenses, fit_license_model
 from voucherlab.sources.tables import table_path
 
@@ -80,6 +82,13 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert sum(r.lang == r.lang_pred for r in rows) > 0.95 * len(rows)
 
 
+def test_copies_of_a_text_count_once_for_the_centres(corpus):
+    texts = ["the cat and the dog", "one more house", "rain on green hills"]
+    model = fit_languages(corpus(texts[:1] * 50 + texts), clusters=1)
+    centre = _vectors(pa.array(texts), model.idf).sum(axis=0)
+    assert np.allclose(model.centres[0], centre / np.linalg.norm(centre), atol=1e-5)
+
+
 def test_texts_without_letters_have_no_language(corpus):
     model = fit_languages(corpus(["the cat and the dog", "the one", None]).union(corpus(["der hund und die katze"], 9, lang="de")))
     rows = identify_languages(corpus([None, "", "12 !", "the dog", "und der"]), model).orderBy("doc_id").collect()

@@ -71,11 +71,12 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     """Learn the languages of ``labelled``; rows with a null text or language are ignored.
 
     Sequence frequencies come from all labelled rows. The centres of a language are
-    fitted to about ``sample`` of its texts, chosen by a hash of the text. Raises
-    ``ValueError`` if no labelled row is left.
+    fitted to about ``sample`` of its distinct texts, chosen by a hash of the text, so
+    that copies count once. Raises ``ValueError`` if no labelled row is left.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counted = rows.groupBy("lang").agg(F.count("*").alias("texts"), F.count_distinct(F.xxhash64("text")).alias("distinct")).collect()
+    sizes = {r.lang: r.texts for r in counted}
     if not sizes:
         raise ValueError("no labelled texts")
 
@@ -98,9 +99,10 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         found, floor = _clusters(vectors, clusters)
         return pa.table({"lang": [texts["lang"][0].as_py()] * len(found), "centre": [c.tobytes() for c in found], "floor": floor.astype(float)})
 
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
+    share = F.create_map(*[F.lit(x) for r in counted for x in (r.lang, min(1.0, sample / r.distinct))])
     place = F.xxhash64("text") / 2.0**64 + 0.5
-    fitted = rows.where(place <= share[F.col("lang")]).groupBy("lang").applyInArrow(centres, "lang string, centre binary, floor double").collect()
+    chosen = rows.where(place <= share[F.col("lang")]).distinct()
+    fitted = chosen.groupBy("lang").applyInArrow(centres, "lang string, centre binary, floor double").collect()
     fitted.sort(key=lambda r: (-sizes[r.lang], r.lang))
     return LanguageModel(
         [r.lang for r in fitted], np.stack([np.frombuffer(r.centre, np.float32) for r in fitted]), np.array([r.floor for r in fitted]), idf
