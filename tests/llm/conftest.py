@@ -41,3 +41,8 @@ def odd_texts() -> list[str | None]:
     texts += [None, "", " \t\n ", "one", "one", "One two three", "é", "a" * 5000, " ".join(["again"] * 90), "\n".join(["same line here"] * 8)]
     texts.append(" ".join(prose(3000)) + "\n" + " ".join(passage))
     return texts
+
+
+def lower_ascii(text: str) -> str:
+    """The text with A-Z in lower case, all else as it is."""
+    return text.translate({c: c + 32 for c in range(65, 91)})
