@@ -66,7 +66,8 @@ def test_phrases_that_share_a_fingerprint_are_told_apart(monkeypatch):
     rows = pa.table({"text": ["red fox red fox blue sky red fox"], "lang": ["en"]})
     chunk = Chunk(rows)
     monkeypatch.setattr(chunk, "phrases", lambda n: (np.arange(9 - n), np.full(9 - n, 7, np.uint64)))
-    keys, counts, places = chunk.candidates(lambda hashes: np.full(len(hashes), 255), 0, 2)
-    found = {chunk.written(*place): int(n) for place, n in zip(places, counts)}
+    found = {}
+    for length in (1, 2):
+        for _, counts, _, texts in chunk.distinct(*chunk.phrases(length), length):
+            found |= dict(zip(texts, counts.tolist()))
     assert found == {b"red": 3, b"fox": 3, b"blue": 1, b"sky": 1, b"red fox": 3, b"fox red": 1, b"fox blue": 1, b"blue sky": 1, b"sky red": 1}
-    assert len(set(keys["text"].tolist())) == len(found)

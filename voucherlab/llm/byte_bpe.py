@@ -18,7 +18,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from voucherlab.llm.tables import id_and_text
 from voucherlab.llm.wordhash import text_slices
@@ -27,9 +27,11 @@ from voucherlab.sources.tables import table_path
 # The split pattern of these vocabularies. Its matches are encoded separately, so
 # each distinct one needs to be encoded only once.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PIECES = regex.compile(PATTERN)
 
 KNOWN_PIECES = 300_000
+RUN = 1000
+
+LETTER, NUMBER, SPACE = 1, 2, 3
 
 
 def byte_characters() -> list[str]:
@@ -39,6 +41,42 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(256 + others.index(b)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """Letter, number, white space or none of them (0), for each code point."""
+    points = "".join(map(chr, range(0x110000)))
+    kinds = np.zeros(len(points), np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for run in regex.finditer(pattern, points):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+def piece_starts(points: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Which code points begin a match of ``PATTERN``, for texts that begin at ``texts`` and lie one after the other."""
+    n = len(points)
+    begins = np.zeros(n + 3, bool)
+    begins[texts] = True
+    kind = _kinds()[points]
+    starts = begins.copy()
+    starts[1:n] |= kind[1:] != kind[:-1]
+    # White space leaves its last character to what follows; a blank becomes the first of the next piece.
+    last = np.flatnonzero((kind[:-1] == SPACE) & (kind[1:] != SPACE) & ~begins[1:n])
+    starts[last] = True
+    starts[last[points[last] == 32] + 1] = False
+    # An apostrophe that begins a piece keeps the letters of a short form.
+    points = np.append(points, [0, 0]).astype(np.uint32)
+    mark = np.flatnonzero(starts[:n] & (points[:n] == ord("'")))
+    one, two = points[mark + 1], points[mark + 2]
+    same_text = ~begins[mark + 1]
+    short = np.isin(one, [*map(ord, "stmd")]) & same_text
+    pair = np.isin(one.astype(np.uint64) << 32 | two, [ord(a) << 32 | ord(b) for a, b in ("re", "ve", "ll")]) & same_text & ~begins[mark + 2]
+    for found, length in ((mark[short], 2), (mark[pair], 3)):
+        starts[found + 1] = False
+        starts[found + length] = True
+    return starts[:n]
+
+
 def _from_ranks(content: bytes) -> Tokenizer:
     """A tokenizer that merges like the ranks: any pair that makes a token, lowest rank first."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
@@ -50,18 +88,17 @@ def _from_ranks(content: bytes) -> Tokenizer:
         merges += [(rank, ranks[a], written[a], written[b]) for a, b in halves if a in ranks and b in ranks]
     merges.sort()
     vocabulary = {written[token]: rank for token, rank in ranks.items()}
-    tokenizer = Tokenizer(models.BPE(vocab=vocabulary, merges=[(a, b) for _, _, a, b in merges], ignore_merges=True))
-    split = pre_tokenizers.Split(Regex(PATTERN), "isolated")
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([split, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    return tokenizer
+    return Tokenizer(models.BPE(vocab=vocabulary, merges=[(a, b) for _, _, a, b in merges], ignore_merges=True))
 
 
 @lru_cache(maxsize=1)
 def _load(content: bytes) -> Tokenizer:
-    """The tokenizer of a file, kept by the worker for its next tasks."""
+    """The tokenizer of a file, kept by the worker for its next tasks. It takes lines, each of them a piece."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content.decode()) if content.lstrip()[:1] == b"{" else _from_ranks(content)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    lines = pre_tokenizers.Split("\n", "removed")
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([lines, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
     return tokenizer
 
 
@@ -87,18 +124,44 @@ class ByteBpe:
         self.tokenizer = _load(content)
         self.table = byte_table(content)
         self.sizes = np.array([len(x) for x in self.table])
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
-        pieces = [_PIECES.findall(text or "") for text in texts]
-        distinct = set().union(*pieces)
+        texts = [text or "" for text in texts]
+        joined = "".join(texts)
+        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        begins = np.cumsum([0, *map(len, texts)])
+        at = np.flatnonzero(piece_starts(points, begins))
+        first = np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF), dtype=np.int64)
+        borders = np.append(np.append(0, first)[at], first[-1:])
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(borders), pa.py_buffer(joined.encode())]).dictionary_encode()
+        which, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_pylist()
         if len(self._known) + len(distinct) > KNOWN_PIECES:
             self._known = {}
-        new = [p for p in distinct if p not in self._known]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, encoded))
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, x)), "<u4") for x in pieces]
+        self._learn([p for p in distinct if p not in self._known])
+        found = [self._known[p] for p in distinct]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        size = np.array([len(x) // 4 for x in found], np.int64)
+        start = np.cumsum(size) - size
+        ends = np.cumsum(size[which])
+        ids = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[which] - ends + size[which], size[which])]
+        return np.split(ids, np.append(0, ends)[np.searchsorted(at, begins[1:-1])]) if texts else []
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Look up new pieces. All without a line break go to the tokenizer as lines of long texts, which costs half as much."""
+        spaces = [p for p in pieces if b"\n" in p]
+        lines = [p for p in pieces if b"\n" not in p] if spaces else pieces
+        runs = [lines[k : k + RUN] for k in range(0, len(lines), RUN)]
+        for run, encoded in zip(runs, self.tokenizer.encode_batch_fast([b"\n".join(run).decode() for run in runs], add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            cuts = 4 * (np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(list(map(len, run)))) + 1)
+            packed, cuts = ids.tobytes(), cuts.tolist()
+            self._known.update(zip(run, [packed[a:b] for a, b in zip([0, *cuts], cuts)]))
+        characters = byte_characters()
+        for piece in spaces:
+            tokens = self.tokenizer.model.tokenize("".join(characters[b] for b in piece))
+            self._known[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
 
     def starts(self, text: str | None, ids: np.ndarray) -> tuple[np.ndarray, int]:
         """The character where each token starts, and how many tokens start inside a character."""
@@ -129,13 +192,13 @@ def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(kind.to_pandas_dtype()), kind))
 
 
-def encode_texts(documents: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(documents: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", with_starts: bool = True) -> DataFrame:
     """Encode every text with a byte-level BPE, without special tokens.
 
     ``path`` is a ``tokenizers`` JSON file or a file of ranks. Returns one row for
     each input row: the key, ``ids``, ``starts`` (the character where each token
-    starts) and ``n_split`` (tokens that start inside a character). A null text is
-    encoded as an empty one.
+    starts) and ``n_split`` (tokens that start inside a character); the last two only
+    if ``with_starts``. A null text is encoded as an empty one.
     """
     shared = share_tokenizer(documents.sparkSession, path)
 
@@ -145,18 +208,16 @@ def encode_texts(documents: DataFrame, path: str, id_col: str = "doc_id", text_c
             for a, b in text_slices(batch["text"]):
                 texts = batch["text"].slice(a, b - a).to_pylist()
                 ids = bpe.encode(texts)
-                starts = [bpe.starts(text, x) for text, x in zip(texts, ids)]
-                columns = {
-                    "id": batch["id"].slice(a, b - a),
-                    "ids": _lists(ids, pa.int32()),
-                    "starts": _lists([x for x, _ in starts], pa.int32()),
-                    "n_split": pa.array([n for _, n in starts], pa.int64()),
-                }
+                columns = {"id": batch["id"].slice(a, b - a), "ids": _lists(ids, pa.int32())}
+                if with_starts:
+                    starts = [bpe.starts(text, x) for text, x in zip(texts, ids)]
+                    columns["starts"] = _lists([x for x, _ in starts], pa.int32())
+                    columns["n_split"] = pa.array([n for _, n in starts], pa.int64())
                 yield pa.RecordBatch.from_pydict(columns)
 
     texts = id_and_text(documents, id_col, text_col)
     key_type = texts.schema["id"].dataType.simpleString()
-    encoded = texts.mapInArrow(encode, f"id {key_type}, ids array<int>, starts array<int>, n_split long")
+    encoded = texts.mapInArrow(encode, f"id {key_type}, ids array<int>" + (", starts array<int>, n_split long" if with_starts else ""))
     return encoded.withColumnRenamed("id", id_col)
 
 
@@ -170,9 +231,9 @@ def decode_ids(encoded: DataFrame, path: str, ids_col: str = "ids") -> DataFrame
     rest = [c for c in encoded.columns if c not in (ids_col, "decoded")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = byte_table(shared.value)
+        table = np.array(byte_table(shared.value), object)
         for batch in batches:
-            texts = [None if x is None else b"".join(map(table.__getitem__, x.as_py())) for x in batch[ids_col]]
+            texts = [None if x.values is None else b"".join(table[x.values.to_numpy(zero_copy_only=False)]) for x in batch[ids_col]]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), pa.array(texts, pa.binary())], [*rest, "decoded"])
 
     schema = encoded.select(*rest, F.lit(b"").alias("decoded")).schema
@@ -182,8 +243,8 @@ def decode_ids(encoded: DataFrame, path: str, ids_col: str = "ids") -> DataFrame
 def bpe_round_trip(spark, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     path = tokenizer_path("byte_bpe_multi_50k.tiktoken")
-    encoded = encode_texts(spark.read.parquet(table_path(data_dir, "documents")), path).drop("starts")
+    encoded = encode_texts(spark.read.parquet(table_path(data_dir, "documents")), path, with_starts=False)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "n_split", "ids")
+    digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "ids")
     decoded = decode_ids(digests, path)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "n_split")
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -62,6 +62,17 @@ def corpus_codes(counts: DataFrame, width: int) -> DataFrame:
     return counts.groupBy("part").applyInArrow(add_up, CODES)
 
 
+def codes_of(rows: pa.Table, tokens: np.ndarray, width: int) -> np.ndarray:
+    """The code of each of the tokens that a chunk sent, repeated ones included."""
+    answers = dict(zip(rows["part"].to_pylist(), rows["codes"].to_pylist()))
+    tokens = shorten(tokens, width)
+    order = np.argsort(tokens)
+    place = np.cumsum(np.diff(tokens[order], prepend=tokens[order][:1]) != 0)
+    codes = np.empty(len(tokens), np.uint8)
+    codes[order] = np.frombuffer(b"".join(answers[k] for k in sorted(answers)), np.uint8)[place]
+    return codes
+
+
 class Codes:
     """The answers for one chunk, looked up by token."""
 

@@ -14,13 +14,16 @@ phrases are counted as fingerprints, and only frequent ones are ever written out
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
-from voucherlab.llm.census import COUNTS, Codes, chunk_counts, corpus_codes
+from voucherlab.llm.census import COUNTS, chunk_counts, codes_of, corpus_codes
 from voucherlab.llm.tables import in_chunks, staged
 from voucherlab.llm.wordhash import WHITE_SPACE, Words, mix, split_words, text_slices
 from voucherlab.sources.tables import table_path
@@ -72,11 +75,13 @@ class Chunk:
         """Fingerprints of all words and word pairs."""
         return np.concatenate([self.phrases(1)[1], self.phrases(2)[1]])
 
-    def written(self, first: int, length: int) -> bytes:
-        """A phrase in lower case, its words joined by one space."""
-        return b" ".join(self._text[self.found.start[first] : self.found.end[first + length - 1]].split())
+    def written(self, first: np.ndarray, length: int) -> list[bytes]:
+        """The phrases that start at ``first``, in lower case, their words joined by one space."""
+        spans = zip(self.found.start[first].tolist(), self.found.end[first + length - 1].tolist())
+        return [b" ".join(self._text[a:b].split()) for a, b in spans]
 
-    def word_numbers(self) -> np.ndarray:
+    @cached_property
+    def number(self) -> np.ndarray:
         """A number for each word, equal only for equal words."""
         n = len(self.found.hash)
         if not n:
@@ -85,31 +90,37 @@ class Chunk:
         spans = pa.Array.from_buffers(pa.large_binary(), 2 * n - 1, [None, pa.py_buffer(borders), pa.py_buffer(self._text)])
         return spans.take(pa.array(np.arange(0, 2 * n, 2))).dictionary_encode().indices.to_numpy()
 
-    def candidates(self, frequent: Codes, least: int, longest: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
-        """Keys, counts and places of the different phrases whose words and pairs are all frequent."""
-        number = self.word_numbers()
-        pair = np.zeros(len(number), bool)
-        keys, counts, places = [np.empty(0, KEY)], [np.empty(0, np.uint32)], []
+    def distinct(self, at: np.ndarray, hashes: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
+        """The different phrases among those that start at ``at``: keys, counts, places and texts.
+
+        Phrases that share a fingerprint come one after the other.
+        """
+        while len(at):
+            fingerprints, one, which = np.unique(hashes, return_index=True, return_inverse=True)
+            same = np.all([self.number[at + k] == self.number[at[one] + k][which] for k in range(length)], axis=0)
+            texts = self.written(at[one], length)
+            keys = np.empty(len(one), KEY)
+            keys["fingerprint"], keys["text"] = fingerprints, list(map(xxh32_intdigest, texts))
+            yield keys, np.bincount(which[same], minlength=len(one)).astype(np.uint32), at[one], texts
+            at, hashes = at[~same], hashes[~same]
+
+    def candidates(self, codes: np.ndarray, least: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and counts of the different phrases whose words and pairs all have a code of ``least`` or more."""
+        often = codes >= least
+        pair = np.zeros(len(self.number), bool)
+        keys, counts = [np.empty(0, KEY)], [np.empty(0, np.uint32)]
         for length in range(1, longest + 1):
             at, hashes = self.phrases(length)
             if length <= 2:
-                often = frequent(hashes) >= least
+                chosen, often = often[: len(at)], often[len(at) :]
                 if length == 2:
-                    pair[at[often]] = True
+                    pair[at[chosen]] = True
             else:
-                often = np.all([pair[at + k] for k in range(length - 1)], axis=0)
-            at, hashes = at[often], hashes[often]
-            while len(at):
-                distinct, one, which = np.unique(hashes, return_index=True, return_inverse=True)
-                same = np.all([number[at + k] == number[at[one] + k][which] for k in range(length)], axis=0)
-                found = np.empty(len(distinct), KEY)
-                found["fingerprint"] = distinct
-                found["text"] = [xxh32_intdigest(self.written(k, length)) for k in at[one].tolist()]
-                keys.append(found)
-                counts.append(np.bincount(which[same], minlength=len(distinct)).astype(np.uint32))
-                places += [(k, length) for k in at[one].tolist()]
-                at, hashes = at[~same], hashes[~same]
-        return np.concatenate(keys), np.concatenate(counts), places
+                chosen = np.all([pair[at + k] for k in range(length - 1)], axis=0)
+            for key, count, _, _ in self.distinct(at[chosen], hashes[chosen], length):
+                keys.append(key)
+                counts.append(count)
+        return np.concatenate(keys), np.concatenate(counts)
 
 
 def _packed(group: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pa.Array, pa.Array]:
@@ -143,7 +154,7 @@ def frequent_phrases(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     def count_phrases(rows: pa.Table, codes: pa.Table) -> pa.Table:
         chunk = Chunk(rows)
-        keys, counts, _ = chunk.candidates(Codes(codes, chunk.pairs(), PAIR_BYTES), least, longest)
+        keys, counts = chunk.candidates(codes_of(codes, chunk.pairs(), PAIR_BYTES), least, longest)
         part, keys, counts = _packed((keys["fingerprint"] % np.uint64(chunks)).astype(np.int64), keys, counts)
         return pa.table({"part": part, "chunk": np.full(len(part), rows["chunk"][0].as_py()), "keys": keys, "counts": counts})
 
@@ -162,22 +173,24 @@ def frequent_phrases(documents: DataFrame, id_col: str = "doc_id", text_col: str
     found = counted.groupBy("part").applyInArrow(add_up, FOUND)
 
     def write_out(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(rows):
-            return pa.table({"lang": pa.array([], "string"), "words": pa.array([], "int32"), "phrase": pa.array([], "string"), "count": pa.array([], "int64")})
-        chunk = Chunk(rows)
-        codes, own = (answers.filter(answers[c].is_valid()) for c in ("codes", "keys"))
-        keys, _, places = chunk.candidates(Codes(codes, chunk.pairs(), PAIR_BYTES), least, longest)
-        total = dict(zip(*(np.frombuffer(b"".join(own[c].to_pylist()), kind).tolist() for c, kind in (("keys", KEY), ("counts", np.int64)))))
-        document = np.repeat(np.arange(len(chunk.lang)), chunk.size)
-        out = [(lang, 0, None, n) for lang, n in zip(chunk.lang, chunk.size.tolist()) if n]
-        for key, (first, length) in zip(keys.tolist(), places):
-            if key in total:
-                out.append((chunk.lang[document[first]], length, chunk.written(first, length).decode(), total[key]))
-        lang, words, phrase, count = zip(*out) if out else ([], [], [], [])
-        return pa.table({"lang": pa.array(lang, "string"), "words": pa.array(words, "int32"), "phrase": pa.array(phrase, "string"), "count": pa.array(count, "int64")})
-
-    answers = codes.unionByName(found, allowMissingColumns=True)
-    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(write_out, PHRASES)
+        out = []
+        if len(rows):
+            chunk = Chunk(rows)
+            keys, counts = (np.frombuffer(b"".join(answers[c].to_pylist()), kind) for c, kind in (("keys", KEY), ("counts", np.int64)))
+            total = dict(zip(keys.tolist(), counts.tolist()))
+            document = np.repeat(np.arange(len(chunk.lang)), chunk.size)
+            out += [(lang, 0, None, n) for lang, n in zip(chunk.lang, chunk.size.tolist()) if n]
+            for length in range(1, longest + 1):
+                at, hashes = chunk.phrases(length)
+                mine = np.isin(hashes, keys["fingerprint"])
+                for found, _, first, texts in chunk.distinct(at[mine], hashes[mine], length):
+                    rows_found = zip(found.tolist(), document[first].tolist(), texts)
+                    out += [(chunk.lang[d], length, text.decode(), total[key]) for key, d, text in rows_found if key in total]
+        columns = zip(*out) if out else [[]] * 4
+        kinds = {"lang": pa.string(), "words": pa.int32(), "phrase": pa.string(), "count": pa.int64()}
+        return pa.table({name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), columns)})
+
+    return by_chunk.cogroup(found.groupBy("chunk")).applyInArrow(write_out, PHRASES)
 
 
 def find_collocations(phrases: DataFrame, keep: int = 2000, containment: int = 80) -> DataFrame:
