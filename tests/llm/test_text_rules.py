@@ -8,7 +8,6 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from voucherlab.llm.contamination import find_contamination, tile
@@ -94,8 +93,6 @@ def test_texts_without_letters_have_no_language(corpus):
     rows = identify_languages(corpus([None, "", "12 !", "the dog", "und der"]), model).orderBy("doc_id").collect()
     assert [r.lang_pred for r in rows] == ["und", "und", "und", "en", "de"]
     assert all(0 <= r.score <= 1 for r in rows)
-    with pytest.raises(ValueError):
-        fit_languages(corpus([None]))
 
 
 def test_licences_are_named_and_other_text_is_left_alone(corpus, odd_texts):
@@ -134,3 +131,9 @@ def test_wrapped_licence_headers_are_one_notice_each(corpus):
     rows = find_licenses(documents, fit_license_model(documents)).collect()
     assert sorted((r.doc_id, r.family) for r in rows) == sorted(expected)
     assert all(texts[r.doc_id].split("\n")[r.paragraph].startswith(" * ") for r in rows if r.doc_id < len(texts) - 1)
+
+
+def test_no_labelled_text_means_no_language(corpus):
+    model = fit_languages(corpus([]))
+    assert identify_languages(corpus([]), model).count() == 0
+    assert [(r.lang_pred, r.score) for r in identify_languages(corpus(["some words"]), model).collect()] == [("und", 0.0)]

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from voucherlab.llm.tables import id_and_text
 from voucherlab.llm.wordhash import NOT_ALPHANUMERIC, Words, split_words, text_slices
@@ -146,7 +147,7 @@ def find_contamination(
                     found = list(_found(batch["text"].slice(a, b - a), block, seed, coverage))
                     columns = {
                         "id": batch["id"].slice(a, b - a).take(pa.array([x[0] for x in found], pa.int64())),
-                        "item": pa.array([block.items[x[1]] for x in found], pa.from_numpy_dtype(np.int64) if item_type.typeName() == "long" else None),
+                        "item": pa.array([block.items[x[1]] for x in found], to_arrow_type(item_type)),
                         "coverage": pa.array([x[2] for x in found], pa.float64()),
                         "n_tiles": pa.array([x[3] for x in found], pa.int64()),
                     }

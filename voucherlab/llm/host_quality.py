@@ -89,23 +89,28 @@ def host_failure_rates(measured: DataFrame, host_col: str = "source") -> DataFra
     return hosts.select("host", "documents", "failed", shrunken.alias("failure_rate"))
 
 
-def judge_quality(documents: DataFrame, host_col: str = "source", text_col: str = "text", max_failure_rate: float = 0.5) -> DataFrame:
+def judge_quality(
+    documents: DataFrame, host_col: str = "source", text_col: str = "text", max_failure_rate: float = 0.5, keep: list[str] | None = None
+) -> DataFrame:
     """Add ``MEASURES``, ``host_failure_rate`` and ``kept`` to every document.
 
     A document is kept if it has ten words or more, at most a fifth of them in
     repeated sequences, and comes from a host whose shrunken failure rate is at most
     ``max_failure_rate``. Rows stay as many as they are, repeated ones too; input
-    columns with the names of new ones are replaced. Only the columns given are
-    stored on the way, so leave out what is not needed.
+    columns with the names of new ones are replaced. The result has the input columns
+    in ``keep``, by default all; only these are stored on the way.
     """
-    measured = staged(with_measures(documents, text_col), "measured-documents")
-    hosts = staged(host_failure_rates(measured, host_col), "host-rates").select(F.col("host").alias("_host"), F.col("failure_rate").alias("_rate"))
-    judged = measured.join(hosts, measured[host_col].eqNullSafe(hosts["_host"]), "left")
-    kept = ~F.col("base_failed") & (F.col("_rate") <= max_failure_rate)
-    return judged.withColumns({"host_failure_rate": F.col("_rate"), "kept": kept}).drop("_host", "_rate")
+    added = [*MEASURES, "host_failure_rate", "kept"]
+    keep = [c for c in keep or documents.columns if c not in added]
+    rows = documents.select(F.struct(*keep).alias("row"), F.col(host_col).alias("host"), F.col(text_col).alias("text"))
+    measured = staged(with_measures(rows).drop("text"), "measured-documents")
+    hosts = staged(host_failure_rates(measured, "host"), "host-rates").select(F.col("host").alias("rated"), F.col("failure_rate").alias("host_failure_rate"))
+    judged = measured.join(hosts, measured["host"].eqNullSafe(hosts["rated"]), "left")
+    judged = judged.withColumn("kept", ~F.col("base_failed") & (F.col("host_failure_rate") <= max_failure_rate))
+    return judged.select(*[F.col("row")[c].alias(c) for c in keep], *added)
 
 
 def host_quality_rules(spark, data_dir: str) -> DataFrame:
     """Quality measures of each document and whether it is kept, given its own failures and its host's."""
-    documents = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "source", "text")
-    return judge_quality(documents).select("doc_id", *MEASURES, "kept", "host_failure_rate")
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    return judge_quality(documents, keep=["doc_id"]).select("doc_id", *MEASURES, "kept", "host_failure_rate")

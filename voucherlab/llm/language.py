@@ -72,13 +72,13 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
     Sequence frequencies come from all labelled rows. The centres of a language are
     fitted to about ``sample`` of its distinct texts, chosen by a hash of the text, so
-    that copies count once. Raises ``ValueError`` if no labelled row is left.
+    that copies count once. Without a labelled row, the model knows no language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     counted = rows.groupBy("lang").agg(F.count("*").alias("texts"), F.count_distinct(F.xxhash64("text")).alias("distinct")).collect()
     sizes = {r.lang: r.texts for r in counted}
     if not sizes:
-        raise ValueError("no labelled texts")
+        return LanguageModel([], np.empty((0, BUCKETS), np.float32), np.empty(0), np.ones(BUCKETS))
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
@@ -115,28 +115,32 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_col: str =
     Returns one row for each input row: the key, ``lang_pred``, ``score`` (cosine
     similarity to the nearest centre, 0 to 1) and ``rejected``, true where the text
     is farther from that centre than 99% of the texts it was fitted to. A null text
-    or one without a letter is ``und`` with score 0, and rejected.
+    or one without a letter is ``und`` with score 0, and rejected; so is every text if
+    the model knows no language.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        languages, centres, floor = model.languages, model.centres, model.floor
+        if not languages:
+            languages, centres, floor = [UNDETERMINED], np.zeros((1, BUCKETS), np.float32), np.ones(1)
         for batch in batches:
             for a, b in text_slices(batch["text"], max_rows=_ROWS):
                 part = batch.slice(a, b - a)
-                similar = _vectors(part["text"], model.idf) @ model.centres.T
+                similar = _vectors(part["text"], model.idf) @ centres.T
                 nearest = np.argmax(similar, axis=1)
                 score = np.clip(similar[np.arange(len(nearest)), nearest], 0, 1).astype(float)
                 written = part["written"].to_numpy(zero_copy_only=False)
                 columns = {
                     "id": part["id"],
-                    "lang_pred": [model.languages[k] if w else UNDETERMINED for k, w in zip(nearest, written)],
+                    "lang_pred": [languages[k] if w else UNDETERMINED for k, w in zip(nearest, written)],
                     "score": np.where(written, score, 0.0),
-                    "rejected": ~written | (score < model.floor[nearest]),
+                    "rejected": ~written | (score < floor[nearest]),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    written = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("written")
+    written = F.coalesce(F.col(text_col).rlike(r"\p{L}") & bool(model.languages), F.lit(False)).alias("written")
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), written)
     key_type = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(identify, f"id {key_type}, lang_pred string, score double, rejected boolean").withColumnRenamed("id", id_col)

@@ -67,8 +67,9 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     stays null. Rows that repeat key and text count as one document; a null key comes
     first.
     """
-    keyed = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"))
-    prints = staged(_fingerprints(keyed.where("text is not null"), run, long_line).distinct(), "line-fingerprints")
+    others = [c for c in documents.columns if c not in (text_col, "n_lines", "n_removed")]
+    keyed = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"), F.struct(*others).alias("others"))
+    prints = staged(_fingerprints(keyed.drop("others").where("text is not null"), run, long_line).distinct(), "line-fingerprints")
     repeated = prints.groupBy("hash").agg(F.count("*").alias("found")).where("found > 1").select("hash")
     windows = prints.join(repeated, "hash").select("id", "copy", F.explode("windows").alias("w")).select("id", "copy", "w.*").distinct()
     windows = staged(windows, "line-windows")
@@ -76,23 +77,19 @@ def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col
     first = windows.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("found")).where("found > 1").drop("found")
     later = windows.join(first, "content").where(~place.eqNullSafe(F.col("first")))
     removed = later.select("id", "copy", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("line")).groupBy("id", "copy")
-    removed = removed.agg(F.collect_set("line").alias("_removed")).select(F.col("id").alias("_id"), F.col("copy").alias("_copy"), "_removed")
-
-    same = documents[id_col].eqNullSafe(removed["_id"]) & (F.xxhash64(documents[text_col]) == removed["_copy"])
-    marked = documents.join(removed, same, "left").drop("_id", "_copy")
-    marked = marked.withColumn("_lines", F.split(text_col, "\n"))
-    marked = marked.withColumn("_numbers", _line_numbers(F.col("_lines")))
-    gone = F.transform("_removed", lambda k: F.get(F.col("_numbers"), k))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone)
-    text = F.array_join(F.transform(left, lambda k: F.get(F.col("_lines"), k)), "\n")
-    result = marked.withColumns(
-        {
-            text_col: F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(text),
-            "n_lines": F.coalesce(F.size("_numbers"), F.lit(0)).cast("long"),
-            "n_removed": F.coalesce(F.size("_removed"), F.lit(0)).cast("long"),
-        }
-    )
-    return result.drop("_removed", "_lines", "_numbers")
+    removed = removed.agg(F.collect_set("line").alias("removed"))
+
+    same = keyed["id"].eqNullSafe(removed["id"]) & (keyed["copy"] == removed["copy"])
+    marked = keyed.join(removed, same, "left").select("others", "text", "removed")
+    marked = marked.withColumn("lines", F.split("text", "\n"))
+    marked = marked.withColumn("numbers", _line_numbers(F.col("lines")))
+    gone = F.transform("removed", lambda k: F.get(F.col("numbers"), k))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
+    text = F.array_join(F.transform(left, lambda k: F.get(F.col("lines"), k)), "\n")
+    counts = {"n_lines": F.coalesce(F.size("numbers"), F.lit(0)), "n_removed": F.coalesce(F.size("removed"), F.lit(0))}
+    columns = {c: F.col("others")[c] for c in others} | {text_col: F.when(F.col("removed").isNull(), F.col("text")).otherwise(text)}
+    names = [c for c in documents.columns if c in columns]
+    return marked.select(*[columns[c].alias(c) for c in names], *[n.cast("long").alias(c) for c, n in counts.items()])
 
 
 def repeated_line_runs(spark, data_dir: str) -> DataFrame:
