@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from voucherlab.functions import (
     FREQUENCY_BANDS,
     RECENCY_BANDS,
 )
+from voucherlab.plans import queries
 
 
 def one_col(spark, values, dtype="string"):
@@ -148,3 +150,10 @@ def test_plain_decimal_and_response(spark):
     bodies = [r[0] for r in df.select(response_body(F.col("v"))).collect()]
     assert bodies[0] == '{"vocher_amount":"2640.0"}'
     assert bodies[-1] == '{"vocher_amount":""}'
+
+
+def test_history_parsing_stays_small_enough_to_compile(spark, sf_small, capsys):
+    """The JVM leaves methods of more than 8,000 bytes uncompiled."""
+    queries.segment_history(spark, sf_small).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

@@ -24,6 +24,9 @@ HISTORY_TIME = (
     r"(?:Z|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))?)?\z"
 )
 
+# The form that nearly all history times have; Spark casts it directly.
+PLAIN_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+
 # The scoring service's strict format: Y-M-D H:M:S with a four-digit year and
 # one- or two-digit other fields (second below 60), nothing else; no year 0000.
 REQUEST_TIME = r"^(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])\z"
@@ -61,13 +64,8 @@ def _or_zero(text: Column) -> Column:
     return F.coalesce(_digits(text), F.lit(0))
 
 
-def history_time_canonical(col: Column) -> Column:
-    """Stage one of ``parse_history_time``: the validated, rewritten text."""
-    return _canonical(F.trim(col.cast("string")), HISTORY_TIME, 10)
-
-
-def history_time_from_canonical(canonical: Column) -> Column:
-    """Stage two of ``parse_history_time``: fields to a UTC ``timestamp_ntz``."""
+def _history_fields(canonical: Column) -> Column:
+    """The rewritten text of a history time as a UTC ``timestamp_ntz``."""
     year, month, day, hour, minute, second, fraction, sign, off_h, off_m = _split(canonical, 10)
     whole_seconds = F.try_make_timestamp_ntz(
         _digits(year), _or_zero(month), _or_zero(day), _or_zero(hour), _or_zero(minute),
@@ -84,23 +82,20 @@ def parse_history_time(col: Column) -> Column:
     """Parse free-form history time text into a UTC ``timestamp_ntz``.
 
     Without an offset the text is UTC.  Anything that does not match the
-    accepted layout, or names an impossible date or time, is null.  For
-    whole tables prefer ``with_history_times``, which evaluates the regex
-    stage once per value.
+    accepted layout, or names an impossible date or time, is null.
     """
-    return history_time_from_canonical(history_time_canonical(col))
+    text = F.trim(col.cast("string"))
+    # Other forms are rare and need long expressions. As functions of an array's
+    # only element these run apart from the generated code around them, which
+    # stays small enough for the JVM to compile.
+    rewritten = F.transform(F.array(text), lambda t: _canonical(t, HISTORY_TIME, 10))
+    other = F.get(F.transform(rewritten, _history_fields), F.lit(0))
+    return F.when(text.rlike(PLAIN_TIME), text.try_cast("timestamp_ntz")).otherwise(other)
 
 
 def with_history_times(df: DataFrame, outputs: dict[str, str]) -> DataFrame:
-    """Add parsed history times: ``outputs`` maps new column -> source text column.
-
-    The rewritten text is projected as its own column first, so Catalyst
-    keeps it as one evaluated attribute instead of repeating the regex work
-    in every field extracted from it.
-    """
-    staged = {f"__canonical_{out}": history_time_canonical(F.col(src)) for out, src in outputs.items()}
-    parsed = {out: history_time_from_canonical(F.col(f"__canonical_{out}")) for out in outputs}
-    return df.withColumns(staged).withColumns(parsed).drop(*staged)
+    """Add parsed history times: ``outputs`` maps new column -> source text column."""
+    return df.withColumns({out: parse_history_time(F.col(src)) for out, src in outputs.items()})
 
 
 def parse_request_time(col: Column) -> Column:

@@ -45,7 +45,7 @@ def history_times(history: DataFrame) -> DataFrame:
 
 
 def with_measures(history: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` columns plus the cleaned order count ``_orders`` and calendar ``_days``.
+    """``keep`` columns plus the cleaned order count ``_orders``, calendar ``_days`` and ``_month`` of use.
 
     The measures are projected on their own, so each text parse runs once per
     row and the banding expressions that read them stay small.
@@ -56,6 +56,7 @@ def with_measures(history: DataFrame, *keep: str) -> DataFrame:
         *keep,
         clean_order_count(F.col("total_orders")).alias("_orders"),
         calendar_days(F.col("_event_time"), F.col("_last_order_time")).alias("_days"),
+        F.trunc(F.col("_event_time").cast("date"), "month").alias("_month"),
     )
 
 
@@ -80,25 +81,26 @@ def recency_bands(history: DataFrame) -> DataFrame:
     )
 
 
-def segment_history(history: DataFrame) -> DataFrame:
+def segment_history(history: DataFrame, *, with_month: bool = False) -> DataFrame:
     """Every history row with ``country_code, voucher_amount, frequent_segment, recency_segment``.
 
-    Only the five needed source columns are read; parsing, cleaning and both
-    bands fuse into one codegen stage.
+    Only the five needed source columns are read. ``with_month`` adds ``month``, the
+    first day of the UTC month of use; null if the time does not parse.
     """
     return with_measures(history, "country_code", "voucher_amount").select(
         "country_code",
         "voucher_amount",
         history_frequency_band(F.col("_orders")).alias(FREQUENT),
         history_recency_band(F.col("_days")).alias(RECENCY),
+        *([F.col("_month").alias("month")] if with_month else []),
     )
 
 
-def long_segments(segmented: DataFrame) -> DataFrame:
-    """One row per history row and band kind: ``segment_kind, country_code, segment, voucher_amount``."""
+def long_segments(segmented: DataFrame, *keep: str) -> DataFrame:
+    """One row per history row and band kind: ``segment_kind, country_code, segment, voucher_amount``, and ``keep``."""
     kinds = F.array(*[F.struct(F.lit(kind).alias(KIND), F.col(kind).alias(SEGMENT)) for kind in (FREQUENT, RECENCY)])
-    rows = segmented.select("country_code", "voucher_amount", F.explode(kinds).alias("_band"))
-    return rows.select(f"_band.{KIND}", "country_code", f"_band.{SEGMENT}", "voucher_amount")
+    rows = segmented.select("country_code", "voucher_amount", *keep, F.explode(kinds).alias("_band"))
+    return rows.select(f"_band.{KIND}", "country_code", f"_band.{SEGMENT}", "voucher_amount", *keep)
 
 
 def count_by_band(segmented: DataFrame, band_col: str) -> DataFrame:
@@ -162,13 +164,13 @@ def voucher_winners(segmented: DataFrame) -> DataFrame:
     return winners_from_counts(count_long(long_segments(segmented)))
 
 
-def split_winners(winners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stacked winners as the two lookup tables (frequency, recency)."""
+def split_winners(winners: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
+    """Stacked winners as the two lookup tables (frequency, recency), with the columns ``keep``."""
     freq = winners.where(F.col(KIND) == FREQUENT).select(
-        "country_code", F.col(SEGMENT).alias(FREQUENT), "voucher_amount"
+        *keep, "country_code", F.col(SEGMENT).alias(FREQUENT), "voucher_amount"
     )
     rec = winners.where(F.col(KIND) == RECENCY).select(
-        "country_code", F.col(SEGMENT).alias(RECENCY), "voucher_amount"
+        *keep, "country_code", F.col(SEGMENT).alias(RECENCY), "voucher_amount"
     )
     return freq, rec
 
