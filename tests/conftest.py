@@ -10,6 +10,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
+from voucherlab.streaming.jobs import ROCKSDB, STATE_STORE
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,6 +21,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(STATE_STORE, ROCKSDB)
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="voucherlab-test-warehouse-"))
     )
     session = builder.getOrCreate()

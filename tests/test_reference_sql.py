@@ -10,7 +10,7 @@ from voucherlab.plans.reference_sql import all_reference_sql
 
 from conftest import as_multiset
 
-TABLES = ("voucher_history", "voucher_requests", "request_bodies", "frequency_lookup", "recency_lookup")
+TABLES = ("voucher_history", "voucher_requests", "request_deliveries", "request_bodies", "frequency_lookup", "recency_lookup")
 
 
 def duck(data_dir):

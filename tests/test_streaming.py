@@ -9,15 +9,20 @@ import datetime as dt
 import json
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_multiset
 from voucherlab.operators.lookup import resolve_ties
 from voucherlab.operators.scoring import BY_ORDERS, SCORE_COLUMNS, score
 from voucherlab.plans import queries
+from voucherlab.plans.jobs import release_lookups
 from voucherlab.sources.bodies import decode_request_bodies
 from voucherlab.sources.tables import BODY_SCHEMA, stack_lookups
 from voucherlab.streaming import jobs as streams
+from voucherlab.streaming.replay import Replay, arrival_parts
 
 T0 = dt.datetime(2021, 10, 1, 10, 0)
 
@@ -120,21 +125,24 @@ def test_rescore_sees_republished_lookups(spark, scratch):
     src = os.path.join(scratch, "bodies")
     lookups = os.path.join(scratch, "lookups")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    from voucherlab.plans.jobs import publish_lookup, published_paths
-
-    freq_path, rec_path = published_paths(lookups)
-    freq, rec = lookup(spark, 1000.0)
-    publish_lookup(freq, freq_path, "frequent_segment")
-    publish_lookup(rec, rec_path, "recency_segment")
+    first = release_lookups(stack_lookups(*lookup(spark, 1000.0)), lookups)
     write_part(spark, src, "part-a", [(1, T0, body(orders=3))])
     streams.run_available(streams.stream_rescore_on_republish(spark, os.path.join(src, "*"), lookups, out, ck))
-    freq2, rec2 = lookup(spark, 5000.0)
-    publish_lookup(freq2, freq_path, "frequent_segment")
-    publish_lookup(rec2, rec_path, "recency_segment")
+    second = release_lookups(stack_lookups(*lookup(spark, 5000.0)), lookups)
     write_part(spark, src, "part-b", [(2, T0, body(orders=3))])
     streams.run_available(streams.stream_rescore_on_republish(spark, os.path.join(src, "*"), lookups, out, ck))
-    got = {r.request_id: r.voucher_amount for r in streams.read_batches(spark, out).collect()}
-    assert got == {1: 1000.0, 2: 5000.0}
+    got = {r.request_id: (r.voucher_amount, r.lookup_version) for r in streams.read_batches(spark, out).collect()}
+    assert got == {1: (1000.0, first), 2: (5000.0, second)}
+
+
+def test_repeated_batch_keeps_its_lookups(spark, scratch):
+    src, lookups, out = (os.path.join(scratch, name) for name in ("bodies", "lookups", "out"))
+    write_part(spark, src, "part-a", [(1, T0, body(orders=3))])
+    for k, amount in enumerate((1000.0, 5000.0)):
+        release_lookups(stack_lookups(*lookup(spark, amount)), lookups)
+        # A lost checkpoint makes the stream run its first batch again.
+        streams.run_available(streams.stream_rescore_on_republish(spark, os.path.join(src, "*"), lookups, out, f"{scratch}/ck{k}"))
+        assert [r.voucher_amount for r in streams.read_batches(spark, out).collect()] == [1000.0]
 
 
 def test_bounded_dedupe_matches_exact_within_horizon(spark, scratch):
@@ -147,13 +155,73 @@ def test_bounded_dedupe_matches_exact_within_horizon(spark, scratch):
     assert sorted(r.request_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
 
 
-def test_late_drop_query_never_exceeds_batch_counts(spark, sf_small):
-    got = {r.window_start: r.requests for r in queries.stream_late_request_drop(spark, sf_small).collect()}
-    bodies = spark.read.parquet(os.path.join(sf_small, "request_bodies.parquet"))
-    batch = {
-        r.w: r.n
-        for r in bodies.groupBy(F.window("received_at", "1 hour").start.alias("w"))
-        .agg(F.count_distinct("request_id").alias("n"))
-        .collect()
+def test_late_rows_of_a_replayed_table_are_dropped_and_counted(spark, scratch):
+    path, hour = os.path.join(scratch, "bodies"), dt.timedelta(hours=1)
+    rows = [(1, T0, "a"), (2, T0 + 5 * hour, "b"), (3, T0 + 4 * hour + hour / 2, "c"), (4, T0 + 6 * hour, "d"), (5, T0 + hour, "late"), (4, T0 + 6 * hour, "d")]
+    spark.createDataFrame(rows, BODY_SCHEMA).coalesce(1).write.parquet(path)
+    replay = Replay(arrival_parts(spark, path, BODY_SCHEMA, 3), f"{scratch}/replay")
+    assert {r.part: r.ids for r in replay.rows.groupBy("part").agg(F.sort_array(F.collect_list("request_id")).alias("ids")).collect()} == {0: [1, 2], 1: [3, 4], 2: [4, 5]}
+    replay.hand_over(0, 1, 2)
+    replay.close("received_at", "1 hour", "2 hours")
+    query = streams.stream_hourly_request_counts(spark, replay.path, f"{scratch}/out", f"{scratch}/ck", "1 hour", max_files=1)
+    streams.run_available(query)
+    assert {r.window_start: r.requests for r in spark.read.parquet(f"{scratch}/out").collect()} == {T0: 1, T0 + 4 * hour: 1, T0 + 5 * hour: 1, T0 + 6 * hour: 1}
+    assert streams.rows_dropped(query) == 1
+
+
+def test_counted_and_dropped_requests_add_up(spark, sf_small):
+    bodies = queries._bodies(spark, sf_small)
+    batch = {r.window_start: r.requests for r in streams.counts_received(bodies).collect()}
+    late = queries.stream_late_request_drop(spark, sf_small).collect()
+    assert {r.window_start: r.requests + r.dropped for r in late} == batch
+    assert all(r.dropped >= 0 for r in late) and sum(r.dropped for r in late) < sum(batch.values()) / 10
+
+
+def test_counts_written_early_are_corrected(spark):
+    schema = "window_start timestamp_ntz, requests bigint"
+    written = spark.createDataFrame([(T0, 1), (T0 + dt.timedelta(hours=1), 4)], schema)
+    received = spark.createDataFrame([(T0, 3), (T0 + dt.timedelta(hours=2), 2)], schema)
+    rows = streams.with_late_requests(written, received).collect()
+    assert sorted(r.requests for r in rows) == [2, 3, 4] and {r.window_start: r.requests for r in rows}[T0] == 3
+
+
+def test_rescored_requests_use_both_releases(spark, sf_small):
+    rows = queries.stream_rescore_on_republish(spark, sf_small)
+    stored, rebuilt = queries._resolved(spark, sf_small), resolve_ties(queries.build_voucher_tables(spark, sf_small))
+    decoded = decode_request_bodies(queries._bodies(spark, sf_small)).dropDuplicates(["request_id"])
+    expected = {
+        version: {tuple(r) for r in score(decoded, lookups, "received_at", BY_ORDERS, valid_col="valid").select(*SCORE_COLUMNS).collect()}
+        for version, lookups in ((1, stored), (2, rebuilt))
     }
-    assert got and all(window in batch and count <= batch[window] for window, count in got.items())
+    found = rows.collect()
+    assert {r.lookup_version for r in found} == {1, 2} and {r.scored_in_batch for r in found} == {0, 1, 2, 3}
+    assert all(tuple(r)[: len(SCORE_COLUMNS)] in expected[r.lookup_version] for r in found)
+    assert sorted(r.request_id for r in found) == sorted(r.request_id for r in decoded.select("request_id").collect())
+
+
+def test_all_request_ids_need_a_state_store_on_disk(spark, scratch):
+    write_part(spark, scratch, "part-a", [(1, T0, "{}")])
+    before = spark.conf.get(streams.STATE_STORE)
+    spark.conf.set(streams.STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        with pytest.raises(ValueError, match="RocksDB"):
+            streams.dedupe_request_stream(spark, f"{scratch}/*", f"{scratch}/out", f"{scratch}/ck")
+        with streams.state_on_disk(spark):
+            streams.run_available(streams.dedupe_request_stream(spark, f"{scratch}/part-*", f"{scratch}/out", f"{scratch}/ck"))
+        assert "HDFSBacked" in spark.conf.get(streams.STATE_STORE)
+    finally:
+        spark.conf.set(streams.STATE_STORE, before)
+
+
+def test_backlog_is_read_in_batches(spark, scratch):
+    for k in range(3):
+        write_part(spark, f"{scratch}/in", f"part-{k}", [(k, T0, "{}")])
+    query = streams.dedupe_request_stream(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/ck", max_files=1)
+    streams.run_available(query)
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [1, 1, 1]
+
+
+def test_replaced_input_file_starts_afresh(spark, scratch):
+    for ids in ([1, 2], [3]):
+        pq.write_table(pa.table({"request_id": ids, "received_at": pa.array([T0] * len(ids), pa.timestamp("us")), "body": ["{}"] * len(ids)}), f"{scratch}/request_bodies.parquet")
+        assert sorted(r.request_id for r in queries.dedupe_request_stream(spark, scratch).collect()) == ids

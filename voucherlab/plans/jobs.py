@@ -8,23 +8,25 @@ retry after executor loss.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from voucherlab.functions.bands import FREQUENT, RECENCY
 from voucherlab.operators.lookup import resolve_ties
+from voucherlab.operators.monthly import amount_changes, monthly_counts, monthly_winners
 from voucherlab.operators.quality import with_quarantine_reasons
 from voucherlab.operators.scoring import BY_ORDERS, SCORE_COLUMNS, score
 from voucherlab.operators.segmentation import segment_history, split_winners, voucher_winners
+from voucherlab.sources.releases import DATE, current_release, read_release, read_snapshots, release
 from voucherlab.sources.sinks import DEFAULT_ATTEMPTS, catalog_writer, overwrite_partitions, publish_table
 from voucherlab.sources.tables import (
     FREQUENCY_LOOKUP_SCHEMA,
     RECENCY_LOOKUP_SCHEMA,
     check_schema,
     scan_history,
-    scan_published,
     stack_lookups,
 )
 
@@ -32,39 +34,66 @@ FREQUENCY_TABLE = "frequency_table"
 RECENCY_TABLE = "recency_table"
 
 
-def published_paths(target_dir: str) -> tuple[str, str]:
-    """Locations of the frequency and recency tables under ``target_dir``."""
-    return os.path.join(target_dir, FREQUENCY_TABLE), os.path.join(target_dir, RECENCY_TABLE)
-
-
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return the stored copy."""
     publish_table(df, path)
     return df.sparkSession.read.parquet(path)
 
 
-def build_voucher_tables(
-    spark: SparkSession, history_path: str, target_dir: str, attempts: int = DEFAULT_ATTEMPTS
-) -> tuple[str, str]:
-    """Rebuild both lookup tables from the history and publish them.
+def release_lookups(winners: DataFrame, target_dir: str, dates: DataFrame | None = None, attempts: int = DEFAULT_ATTEMPTS) -> int:
+    """Release both lookup tables from stacked winners; readers see both at once.
+
+    ``winners`` should be stored, since each table reads it. With ``dates`` it has a
+    column ``snapshot_date`` and holds a snapshot for each date.
+    """
+    keep = [] if dates is None else [DATE]
+    frequency, recency = split_winners(winners, *keep)
+    return release({FREQUENCY_TABLE: frequency, RECENCY_TABLE: recency}, target_dir, dates, attempts)
+
+
+def build_voucher_tables(spark: SparkSession, history_path: str, target_dir: str, attempts: int = DEFAULT_ATTEMPTS) -> int:
+    """Rebuild both lookup tables from the history and release them in ``target_dir``.
 
     The winners of both kinds are computed from one scan and staged before
-    either published table is touched, so a failed build leaves the previous
-    tables in place.  Each table is overwritten with up to ``attempts``
-    tries.  Returns the two table paths.
+    anything is released, so a failed build leaves the previous tables in
+    force.  Each table is written with up to ``attempts`` tries.  Returns the
+    version that readers get from now on.
     """
     history = scan_history(spark, history_path)
     winners = stage(voucher_winners(segment_history(history)), os.path.join(target_dir, "_staged_winners"))
-    frequency, recency = split_winners(winners)
-    freq_path, rec_path = published_paths(target_dir)
-    publish_table(frequency, freq_path, attempts)
-    publish_table(recency, rec_path, attempts)
-    return freq_path, rec_path
+    return release_lookups(winners, target_dir, attempts=attempts)
 
 
-def read_published(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Both published tables stacked as ``segment_kind, country_code, segment, voucher_amount``."""
-    return scan_published(spark, *published_paths(target_dir))
+def read_published(spark: SparkSession, target_dir: str, on: dt.date | None = None, version: int | None = None) -> DataFrame:
+    """The lookups released last, stacked as ``segment_kind, country_code, segment, voucher_amount``.
+
+    ``on`` asks for the dated snapshot in force on that day, ``version`` for one release without dates.
+    """
+    found = current_release(spark, target_dir, on) if version is None else Row(snapshot_date=None, version=version)
+    frequency = read_release(spark, target_dir, FREQUENCY_TABLE, FREQUENCY_LOOKUP_SCHEMA, found)
+    recency = read_release(spark, target_dir, RECENCY_TABLE, RECENCY_LOOKUP_SCHEMA, found)
+    return stack_lookups(frequency, recency)
+
+
+def lookup_snapshot_history(spark: SparkSession, history_path: str, target_dir: str, attempts: int = DEFAULT_ATTEMPTS) -> DataFrame:
+    """Release a snapshot of both lookups for each month of use, and return every key's amount over the snapshots.
+
+    A month's snapshot is dated by its first day and holds the winners of all uses up
+    to its end. The history is scanned once. A second run replaces the snapshots by
+    equal ones.
+    """
+    counts = stage(monthly_counts(scan_history(spark, history_path)), os.path.join(target_dir, "_staged_counts"))
+    winners = stage(monthly_winners(counts), os.path.join(target_dir, "_staged_winners"))
+    months = counts.where("month is not null").select("month")
+    release_lookups(winners.withColumnRenamed("build_month", DATE), target_dir, months, attempts)
+    tables = {FREQUENT: (FREQUENCY_TABLE, FREQUENCY_LOOKUP_SCHEMA), RECENCY: (RECENCY_TABLE, RECENCY_LOOKUP_SCHEMA)}
+    stored = [
+        read_snapshots(spark, target_dir, name, schema).select(
+            F.col(DATE).alias("build_month"), F.lit(kind).alias("segment_kind"), "country_code", F.col(kind).alias("segment"), "voucher_amount"
+        )
+        for kind, (name, schema) in tables.items()
+    ]
+    return amount_changes(stored[0].unionByName(stored[1]))
 
 
 def publish_lookup(df: DataFrame, path: str, kind: str = FREQUENT, attempts: int = DEFAULT_ATTEMPTS) -> DataFrame:
@@ -127,16 +156,14 @@ def quarantine_history(history: DataFrame, target_dir: str, attempts: int = DEFA
     return clean.drop("reasons"), quarantined
 
 
-def reset_tables(spark: SparkSession, target_dir: str, attempts: int = DEFAULT_ATTEMPTS) -> tuple[str, str]:
-    """Replace both published tables with empty ones (for a full refresh).
+def reset_tables(spark: SparkSession, target_dir: str, attempts: int = DEFAULT_ATTEMPTS) -> int:
+    """Release two empty lookup tables in ``target_dir`` (for a full refresh).
 
-    Repeatable: running it again leaves the same two empty tables.  Only
-    the two lookup tables under ``target_dir`` are touched.
+    Repeatable: running it again, or where nothing was released, leaves the same
+    two empty tables.
     """
-    freq_path, rec_path = published_paths(target_dir)
-    publish_table(spark.createDataFrame([], FREQUENCY_LOOKUP_SCHEMA), freq_path, attempts)
-    publish_table(spark.createDataFrame([], RECENCY_LOOKUP_SCHEMA), rec_path, attempts)
-    return freq_path, rec_path
+    empty = {FREQUENCY_TABLE: FREQUENCY_LOOKUP_SCHEMA, RECENCY_TABLE: RECENCY_LOOKUP_SCHEMA}
+    return release({name: spark.createDataFrame([], schema) for name, schema in empty.items()}, target_dir, attempts=attempts)
 
 
 def reset_catalog_tables(spark: SparkSession, database: str) -> tuple[str, str]:
@@ -179,11 +206,13 @@ def read_catalog_lookups(spark: SparkSession, database: str) -> DataFrame:
 
 
 def publish_and_reset(spark: SparkSession, frequency: DataFrame, recency: DataFrame, target_dir: str) -> DataFrame:
-    """Publish both lookups to ``target_dir``, reset them, and report the rows found before and after."""
-    paths = dict(zip((FREQUENT, RECENCY), published_paths(target_dir)))
-    for kind, lookup in ((FREQUENT, frequency), (RECENCY, recency)):
-        publish_lookup(lookup, paths[kind], kind)
-    before = {kind: spark.read.parquet(path).count() for kind, path in paths.items()}
+    """Release both lookups in ``target_dir``, reset them, and report the rows found before and after."""
+    release_lookups(stack_lookups(frequency, recency), target_dir)
+    before = read_published(spark, target_dir)
     reset_tables(spark, target_dir)
-    rows = [(kind, before[kind], spark.read.parquet(path).count()) for kind, path in paths.items()]
+    found = before.select("segment_kind", F.lit("rows_before").alias("when")).union(
+        read_published(spark, target_dir).select("segment_kind", F.lit("rows_after").alias("when"))
+    )
+    counts = {(r.segment_kind, r.when): r["count"] for r in found.groupBy("segment_kind", "when").count().collect()}
+    rows = [(kind, *[counts.get((kind, when), 0) for when in ("rows_before", "rows_after")]) for kind in (FREQUENT, RECENCY)]
     return spark.createDataFrame(rows, "segment_kind string, rows_before bigint, rows_after bigint")

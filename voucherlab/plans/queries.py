@@ -11,6 +11,7 @@ return what they read back.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,15 @@ from voucherlab.functions.cleaning import blank_to_null
 from voucherlab.functions.response import response_body
 from voucherlab.functions.routing import route_segment
 from voucherlab.functions.times import elapsed_days, with_request_time
-from voucherlab.operators import approx, quality, reports, scoring, segmentation
+from voucherlab.operators import approx, arrivals, monthly, quality, reports, scoring, segmentation
 from voucherlab.operators.lookup import filter_segment_key as filter_key
 from voucherlab.operators.lookup import resolve_ties as resolve
 from voucherlab.plans import jobs
 from voucherlab.sources import bodies as body_codec
 from voucherlab.sources.sinks import source_key, workspace
-from voucherlab.sources.tables import read_table, scan_history as scan, stack_lookups, table_path
+from voucherlab.sources.tables import BODY_SCHEMA, file_stamp, read_table, scan_history as scan, stack_lookups, table_path
 from voucherlab.streaming import jobs as streams
+from voucherlab.streaming.replay import Replay, arrival_parts
 from voucherlab.learning import models
 
 
@@ -400,6 +402,29 @@ def monthly_voucher_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_voucher_share(_history(spark, data_dir))
 
 
+def lookup_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookups built after each month of use, kept as dated snapshots, and how each key's amount changed."""
+    return jobs.lookup_snapshot_history(
+        spark, table_path(data_dir, "voucher_history"), _target(spark, data_dir, "monthly_lookups")
+    )
+
+
+def backtest_monthly_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each month's uses had the amount that lookups of earlier months would have served."""
+    counts = jobs.stage(monthly.monthly_counts(_history(spark, data_dir)), _target(spark, data_dir, "monthly_counts"))
+    return monthly.backtest(counts)
+
+
+def request_latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay between request and arrival per hour and delivery, to size the lateness that streams allow."""
+    return arrivals.request_latency(_requests(spark, data_dir), read_table(spark, data_dir, "request_deliveries"))
+
+
+def request_backlog_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests waiting to arrive per hour, to find outages and what the streams must catch up with."""
+    return arrivals.request_backlog(_requests(spark, data_dir), read_table(spark, data_dir, "request_deliveries"))
+
+
 def request_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request bodies delivered more than once."""
     return reports.request_redeliveries(_bodies(spark, data_dir))
@@ -438,11 +463,12 @@ def sampled_winner_estimate(spark: SparkSession, data_dir: str, fraction: float
 
 # Bumped whenever a stream's state layout changes, so old checkpoints are
 # never resumed by an incompatible query.
-STREAM_LAYOUT = "v6"
+STREAM_LAYOUT = "v7"
 
 
-def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    base = workspace(spark, "streams", STREAM_LAYOUT, source_key(data_dir), name)
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str, table: str = "request_bodies") -> tuple[str, str]:
+    """Output and checkpoint of a stream over ``table``; a file replaced at the same path starts afresh."""
+    base = workspace(spark, "streams", STREAM_LAYOUT, source_key(data_dir, file_stamp(table_path(data_dir, table))), name)
     return os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
 
@@ -453,28 +479,31 @@ def _bodies_path(data_dir: str) -> str:
 def dedupe_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request bodies streamed once per request id, read back from the sink."""
     out, ck = _stream_dirs(spark, data_dir, "dedupe_request_stream")
-    streams.run_available(streams.dedupe_request_stream(spark, _bodies_path(data_dir), out, ck))
+    with streams.state_on_disk(spark):
+        query = streams.dedupe_request_stream(spark, _bodies_path(data_dir), out, ck)
+    streams.run_available(query)
     return spark.read.parquet(out).select("request_id", "received_at", "body")
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw bodies decoded and scored as a stream, one row per request id."""
     out, ck = _stream_dirs(spark, data_dir, "score_request_stream")
-    q_ = streams.score_request_stream(spark, _bodies_path(data_dir), _resolved(spark, data_dir), out, ck)
-    streams.run_available(q_)
+    with streams.state_on_disk(spark):
+        query = streams.score_request_stream(spark, _bodies_path(data_dir), _resolved(spark, data_dir), out, ck)
+    streams.run_available(query)
     return spark.read.parquet(out).select(*scoring.SCORE_COLUMNS)
 
 
 def stream_history_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts per kind, country, segment and amount over the streamed history."""
-    out, ck = _stream_dirs(spark, data_dir, "stream_history_band_counts")
+    out, ck = _stream_dirs(spark, data_dir, "stream_history_band_counts", "voucher_history")
     streams.run_available(streams.stream_history_band_counts(spark, table_path(data_dir, "voucher_history"), out, ck))
     return spark.read.parquet(out).select("segment_kind", "country_code", "segment", "voucher_amount", "count")
 
 
 def stream_voucher_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winner tables maintained from the streamed history, read back stacked."""
-    out, ck = _stream_dirs(spark, data_dir, "stream_voucher_winners")
+    out, ck = _stream_dirs(spark, data_dir, "stream_voucher_winners", "voucher_history")
     streams.run_available(streams.stream_voucher_winners(spark, table_path(data_dir, "voucher_history"), out, ck))
     return jobs.read_published(spark, out)
 
@@ -482,47 +511,77 @@ def stream_voucher_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of streamed, scored requests per segment kind and status."""
     out, ck = _stream_dirs(spark, data_dir, "stream_request_status_counts")
-    q_ = streams.stream_request_status_counts(spark, _bodies_path(data_dir), _resolved(spark, data_dir), out, ck)
-    streams.run_available(q_)
+    with streams.state_on_disk(spark):
+        query = streams.stream_request_status_counts(spark, _bodies_path(data_dir), _resolved(spark, data_dir), out, ck)
+    streams.run_available(query)
     return spark.read.parquet(out).select("segment_kind", "status", "requests")
 
 
 def stream_hourly_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct requests per arrival hour: windows the stream has closed, plus the
-    still-open latest hours counted from the received rows."""
+    """Distinct requests per arrival hour: hours as the stream closed them, corrected by
+    requests that came later, and the hours still open."""
     out, ck = _stream_dirs(spark, data_dir, "stream_hourly_request_counts")
     streams.run_available(streams.stream_hourly_request_counts(spark, _bodies_path(data_dir), out, ck))
-    closed = spark.read.parquet(out).select("window_start", "requests")
-    return closed.unionByName(streams.open_window_counts(_bodies(spark, data_dir), closed))
+    written = spark.read.parquet(out).select("window_start", "requests")
+    return streams.with_late_requests(written, streams.counts_received(_bodies(spark, data_dir)))
+
+
+def _replay(spark: SparkSession, data_dir: str, name: str, parts: int) -> tuple[Replay, str]:
+    """The request bodies in ``parts`` parts by arrival, and a new folder for what a stream makes of them."""
+    folder = workspace(spark, "replays", name, uuid.uuid4().hex)
+    return Replay(arrival_parts(spark, _bodies_path(data_dir), BODY_SCHEMA, parts), folder), folder
+
 
+def stream_late_request_drop(spark: SparkSession, data_dir: str, lateness: str = "1 hour", parts: int = 8) -> DataFrame:
+    """Requests per arrival hour counted by a stream that drops rows later than ``lateness``, and those it dropped.
 
-def stream_late_request_drop(spark: SparkSession, data_dir: str, lateness: str = "1 hour") -> DataFrame:
-    """Closed hourly windows of a stream that drops rows later than ``lateness``."""
-    out, ck = _stream_dirs(spark, data_dir, "stream_late_request_drop")
-    q_ = streams.stream_hourly_request_counts(spark, _bodies_path(data_dir), out, ck, lateness=lateness)
-    streams.run_available(q_)
-    return spark.read.parquet(out).select("window_start", "requests")
+    The table is replayed by arrival in ``parts`` runs of the stream, since a run settles which
+    times are too late for the next. More runs drop more of the late rows.
+    """
+    replay, folder = _replay(spark, data_dir, "late-requests", parts)
+    out, ck = os.path.join(folder, "output"), os.path.join(folder, "checkpoint")
+    for part in range(parts):
+        replay.hand_over(part)
+        if part == parts - 1:
+            replay.close("received_at", lateness, "2 HOURS")
+        streams.run_available(streams.stream_hourly_request_counts(spark, replay.path, out, ck, lateness))
+    counted = spark.read.parquet(out).select("window_start", F.col("requests").alias("counted"))
+    both = streams.counts_received(_bodies(spark, data_dir)).join(counted, "window_start", "left")
+    counted = F.coalesce("counted", F.lit(0))
+    return both.select("window_start", counted.alias("requests"), (F.col("requests") - counted).alias("dropped"))
 
 
 def stream_quarantine_bad_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid bodies routed by the stream to the quarantine table, with reasons."""
     base, ck = _stream_dirs(spark, data_dir, "stream_quarantine_bad_bodies")
     quarantine, scored = os.path.join(base, "quarantine"), os.path.join(base, "scored")
-    q_ = streams.stream_quarantine_bad_bodies(
-        spark, _bodies_path(data_dir), _resolved(spark, data_dir), quarantine, scored, ck
-    )
-    streams.run_available(q_)
+    with streams.state_on_disk(spark):
+        query = streams.stream_quarantine_bad_bodies(
+            spark, _bodies_path(data_dir), _resolved(spark, data_dir), quarantine, scored, ck
+        )
+    streams.run_available(query)
     return streams.read_batches(spark, quarantine).select("request_id", "received_at", "body", "reason")
 
 
-def stream_rescore_on_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed requests scored against the lookup tables published at each batch."""
-    base, ck = _stream_dirs(spark, data_dir, "stream_rescore_on_republish")
-    lookup_dir, out = os.path.join(base, "lookups"), os.path.join(base, "scored")
-    freq_path, rec_path = jobs.published_paths(lookup_dir)
-    jobs.publish_lookup(read_table(spark, data_dir, "frequency_lookup"), freq_path, FREQUENT)
-    jobs.publish_lookup(read_table(spark, data_dir, "recency_lookup"), rec_path, RECENCY)
-    streams.run_available(streams.stream_rescore_on_republish(spark, _bodies_path(data_dir), lookup_dir, out, ck))
+def stream_rescore_on_republish(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
+    """Streamed requests scored against the lookups in force at each batch.
+
+    The stored lookups are released first; after half of the requests, those
+    rebuilt from the history take their place.
+    """
+    replay, folder = _replay(spark, data_dir, "rescored-requests", parts)
+    lookups, out, ck = (os.path.join(folder, name) for name in ("lookups", "scored", "checkpoint"))
+
+    def run(*batches: int) -> None:
+        replay.hand_over(*batches)
+        with streams.state_on_disk(spark):
+            query = streams.stream_rescore_on_republish(spark, replay.path, lookups, out, ck, max_files=replay.files)
+        streams.run_available(query)
+
+    jobs.release_lookups(_stacked_lookups(spark, data_dir), lookups)
+    run(*range(parts // 2))
+    jobs.build_voucher_tables(spark, table_path(data_dir, "voucher_history"), lookups)
+    run(*range(parts // 2, parts))
     return streams.read_batches(spark, out)
 
 

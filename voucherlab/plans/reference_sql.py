@@ -557,6 +557,75 @@ STREAM_HISTORY_BAND_COUNTS_SQL = f"""WITH {LONG_CTE}
 SELECT segment_kind, country_code, segment, voucher_amount, count FROM long_counts"""
 
 
+# Every month is counted anew over all months before it.
+MONTHLY_CTE = f"""{MEASURES_CTE},
+used AS (
+  SELECT CAST(date_trunc('month', {_history_time('"timestamp"')}) AS DATE) AS month, country_code, voucher_amount,
+         {_frequency_band_closed('orders')} AS frequent_segment, {_recency_band_history('days')} AS recency_segment
+  FROM measures
+),
+uses AS (
+  SELECT month, 'frequent_segment' AS segment_kind, country_code, frequent_segment AS segment, voucher_amount, count(*) AS n FROM used GROUP BY ALL
+  UNION ALL
+  SELECT month, 'recency_segment' AS segment_kind, country_code, recency_segment AS segment, voucher_amount, count(*) AS n FROM used GROUP BY ALL
+),
+months AS (SELECT DISTINCT month FROM uses WHERE month IS NOT NULL)"""
+
+LOOKUP_SNAPSHOT_HISTORY_SQL = f"""WITH {MONTHLY_CTE},
+counts AS (
+  SELECT m.month AS build_month, segment_kind, country_code, segment, voucher_amount, sum(n) AS n
+  FROM months m JOIN uses u ON u.month <= m.month OR u.month IS NULL GROUP BY ALL
+),
+best AS (
+  SELECT build_month, segment_kind, country_code, segment, min(voucher_amount) AS voucher_amount FROM (
+    SELECT *, rank() OVER (PARTITION BY build_month, segment_kind, country_code, segment ORDER BY n DESC) AS rk FROM counts) WHERE rk = 1 GROUP BY ALL
+),
+builds AS (SELECT month, lag(month) OVER (ORDER BY month) AS before FROM months)
+SELECT b.build_month, b.segment_kind, b.country_code, b.segment, b.voucher_amount, p.voucher_amount AS previous_amount,
+       CASE WHEN p.segment_kind IS NULL THEN 'added' WHEN p.voucher_amount IS DISTINCT FROM b.voucher_amount THEN 'changed' ELSE 'unchanged' END AS change
+FROM best b JOIN builds ON builds.month = b.build_month
+LEFT JOIN best p ON p.build_month = builds.before AND p.segment_kind = b.segment_kind
+  AND p.country_code IS NOT DISTINCT FROM b.country_code AND p.segment = b.segment"""
+
+BACKTEST_MONTHLY_LOOKUPS_SQL = f"""WITH {MONTHLY_CTE},
+counts AS (
+  SELECT m.month, segment_kind, country_code, segment, voucher_amount, sum(n) AS n FROM months m JOIN uses u ON u.month < m.month GROUP BY ALL
+),
+force AS (
+  SELECT month, segment_kind, country_code, segment, min(voucher_amount) AS amount FROM (
+    SELECT *, rank() OVER (PARTITION BY month, segment_kind, country_code, segment ORDER BY n DESC) AS rk FROM counts) WHERE rk = 1 GROUP BY ALL
+)
+SELECT u.month AS use_month, u.segment_kind, u.country_code, CAST(sum(n) AS BIGINT) AS uses,
+       CAST(coalesce(sum(n) FILTER (WHERE amount IS NOT NULL), 0) AS BIGINT) AS served,
+       CAST(coalesce(sum(n) FILTER (WHERE amount = voucher_amount), 0) AS BIGINT) AS hits,
+       coalesce(sum(n) FILTER (WHERE amount = voucher_amount), 0) / sum(n) AS hit_rate
+FROM uses u LEFT JOIN force f ON f.month = u.month AND f.segment_kind = u.segment_kind AND f.country_code = u.country_code AND f.segment = u.segment
+WHERE u.month IS NOT NULL GROUP BY ALL"""
+
+REQUEST_LATENCY_BY_HOUR_SQL = """WITH d AS (
+  SELECT date_trunc('hour', requested_at) AS window_start, date_diff('microsecond', requested_at, received_at) / 1000000.0 AS delay,
+         CAST(row_number() OVER (PARTITION BY request_id ORDER BY received_at, delivery_id) AS INTEGER) AS delivery
+  FROM request_deliveries JOIN voucher_requests USING (request_id)
+)
+SELECT window_start, delivery, count(*) AS deliveries, CAST(quantile_disc(delay, 0.5) AS DOUBLE) AS median_delay,
+       CAST(quantile_disc(delay, 0.99) AS DOUBLE) AS p99_delay, CAST(max(delay) AS DOUBLE) AS max_delay, count(*) FILTER (WHERE delay > 21600) AS over_six_hours
+FROM d GROUP BY ALL"""
+
+REQUEST_BACKLOG_BY_HOUR_SQL = """WITH first AS (
+  SELECT request_id, min(received_at) AS arrived_at FROM request_deliveries GROUP BY ALL
+),
+r AS (SELECT requested_at, arrived_at, coalesce(arrived_at > requested_at, false) AS waits FROM voucher_requests LEFT JOIN first USING (request_id)),
+made AS (SELECT date_trunc('hour', requested_at) AS hour, count(*) AS made, count(*) FILTER (WHERE arrived_at IS NULL) AS lost FROM r GROUP BY ALL),
+came AS (SELECT date_trunc('hour', arrived_at) AS hour, count(*) AS arrived FROM r WHERE arrived_at IS NOT NULL GROUP BY ALL),
+hours AS (SELECT hour, coalesce(made, 0) AS made, coalesce(lost, 0) AS lost, coalesce(arrived, 0) AS arrived FROM made FULL JOIN came USING (hour)),
+moments AS (
+  SELECT requested_at AS moment, 1 AS change FROM r WHERE waits UNION ALL SELECT arrived_at, -1 FROM r WHERE waits UNION ALL SELECT hour, 0 FROM hours
+),
+waiting AS (SELECT DISTINCT moment, sum(change) OVER (ORDER BY moment) AS n FROM moments)
+SELECT hour AS window_start, made, lost, arrived, CAST(max(n) AS BIGINT) AS peak_waiting, CAST(arg_max(n, moment) AS BIGINT) AS waiting_at_end
+FROM hours JOIN waiting ON date_trunc('hour', moment) = hour GROUP BY ALL"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for every query that has one."""
     names = {
@@ -611,6 +680,10 @@ def all_reference_sql() -> dict[str, str]:
         "hourly_requests_by_segment": HOURLY_REQUESTS_BY_SEGMENT_SQL,
         "request_redeliveries": REQUEST_REDELIVERIES_SQL,
         "monthly_voucher_share": MONTHLY_VOUCHER_SHARE_SQL,
+        "lookup_snapshot_history": LOOKUP_SNAPSHOT_HISTORY_SQL,
+        "backtest_monthly_lookups": BACKTEST_MONTHLY_LOOKUPS_SQL,
+        "request_latency_by_hour": REQUEST_LATENCY_BY_HOUR_SQL,
+        "request_backlog_by_hour": REQUEST_BACKLOG_BY_HOUR_SQL,
         "decode_request_bodies": DECODE_REQUEST_BODIES_SQL,
         "validate_request_bodies": VALIDATE_REQUEST_BODIES_SQL,
         "serve_voucher_responses": SERVE_VOUCHER_RESPONSES_SQL,

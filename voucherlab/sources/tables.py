@@ -51,6 +51,7 @@ REQUEST_SCHEMA = _schema(
     "first_order_ts STRING, total_orders BIGINT, segment_name STRING, requested_at TIMESTAMP_NTZ"
 )
 BODY_SCHEMA = _schema("request_id BIGINT, received_at TIMESTAMP_NTZ, body STRING")
+DELIVERY_SCHEMA = _schema("delivery_id BIGINT, request_id BIGINT, received_at TIMESTAMP_NTZ")
 FREQUENCY_LOOKUP_SCHEMA = _schema("country_code STRING, frequent_segment INT, voucher_amount DOUBLE")
 RECENCY_LOOKUP_SCHEMA = _schema("country_code STRING, recency_segment INT, voucher_amount DOUBLE")
 
@@ -58,6 +59,7 @@ TABLE_SCHEMAS = {
     "voucher_history": HISTORY_SCHEMA,
     "voucher_requests": REQUEST_SCHEMA,
     "request_bodies": BODY_SCHEMA,
+    "request_deliveries": DELIVERY_SCHEMA,
     "frequency_lookup": FREQUENCY_LOOKUP_SCHEMA,
     "recency_lookup": RECENCY_LOOKUP_SCHEMA,
 }
@@ -67,12 +69,30 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a required column or stores it with another type."""
 
 
+def _status(path: str):
+    """What the file system that Spark reads ``path`` with says about it, local or remote; None if nothing is there."""
+    session = SparkSession.active()
+    place = session._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(session._jsparkSession.sessionState().newHadoopConf())
+    return files.getFileStatus(place) if files.exists(place) else None
+
+
+def is_file(path: str) -> bool | None:
+    """Whether a file lies at ``path``; False for a folder, None if there is nothing."""
+    found = _status(path)
+    return found and found.isFile()
+
+
+def file_stamp(path: str) -> str:
+    """Size and time of a file, which change when it is replaced; a folder gives its path only, as files may be added."""
+    found = _status(path)
+    return f"{path} {found.getLen()} {found.getModificationTime()}" if found and found.isFile() else path
+
+
 def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` in ``data_dir``: ``name.parquet`` or ``name``."""
+    """Location of table ``name`` in ``data_dir``, on any file system: ``name.parquet`` if it exists, else ``name``."""
     candidate = os.path.join(data_dir, f"{name}.parquet")
-    if "://" in data_dir or os.path.exists(candidate):
-        return candidate
-    return os.path.join(data_dir, name)
+    return os.path.join(data_dir, name) if is_file(candidate) is None else candidate
 
 
 def check_schema(df: DataFrame, expected: StructType, what: str) -> None:

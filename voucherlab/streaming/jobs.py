@@ -13,10 +13,12 @@ re-executed after a failure or a restart:
 
 Redeliveries of a request share its id and are identical rows, so
 deduplication on ``request_id`` keeps each request once across batches and
-restarts.  Deduplication and aggregation state lives in the state store;
-for large key counts set ``spark.sql.streaming.stateStore.providerClass``
-to the RocksDB provider, and pass a ``redelivery_horizon`` where copies are
-known to arrive within a bounded delay.
+restarts.  Without a ``redelivery_horizon`` the ids of all requests stay in
+the state store, so such jobs only start with the RocksDB state store, which
+keeps them on disk (see ``state_on_disk``).
+
+A backlog is read in batches of at most ``max_files`` files.  Files may be
+added to a folder that a stream reads, but not replaced.
 
 ``run_available`` processes everything available and returns; the same
 query definitions can run continuously with a processing-time trigger.
@@ -25,6 +27,8 @@ query definitions can run continuously with a processing-time trigger.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,22 +46,40 @@ from voucherlab.operators.segmentation import (
     winners_from_counts,
 )
 from voucherlab.sources.bodies import body_is_valid, decoded_fields, inspect_bodies, rejection_reason
+from voucherlab.plans.jobs import read_published, release_lookups, stage
+from voucherlab.sources.releases import current_release
 from voucherlab.sources.sinks import publish_table
-from voucherlab.sources.tables import BODY_SCHEMA, HISTORY_SCHEMA, scan_published
+from voucherlab.sources.tables import BODY_SCHEMA, HISTORY_SCHEMA, is_file
 
 DEFAULT_LATENESS = "6 hours"
+MAX_FILES = 1000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a folder of Parquet files, or over one Parquet file."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: int = MAX_FILES) -> DataFrame:
+    """A file stream over a folder of Parquet files, or over one Parquet file, on any file system."""
+    if not any(c in path for c in "*?{[") and is_file(path):
         # The file source only accepts a single file through a glob; a
         # one-alternative brace glob names exactly that file.
         path = os.path.join(os.path.dirname(path), "{" + os.path.basename(path) + "}")
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; the session's own setting comes back afterwards."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def rows_dropped(query: StreamingQuery) -> int:
+    """Rows that a query left out because they came after the watermark, over its recent batches."""
+    return sum(o.numRowsDroppedByWatermark for progress in query.recentProgress for o in progress.stateOperators)
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
@@ -87,6 +109,8 @@ def first_deliveries(bodies: DataFrame, redelivery_horizon: str | None = None) -
     them, bounding the state; copies later than that would pass again.
     """
     if redelivery_horizon is None:
+        if bodies.sparkSession.conf.get(STATE_STORE) != ROCKSDB:
+            raise ValueError(f"the ids of all requests need the RocksDB state store ({STATE_STORE}), or give a redelivery_horizon")
         return bodies.dropDuplicates(["request_id"])
     timed = bodies.withColumn("_arrival", ntz_to_instant(F.col("received_at")))
     deduped = timed.withWatermark("_arrival", redelivery_horizon).dropDuplicatesWithinWatermark(["request_id"])
@@ -121,10 +145,11 @@ def dedupe_request_stream(
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
+    max_files: int = MAX_FILES,
     redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Pass each request id on once; redeliveries are dropped (see ``first_deliveries``)."""
-    bodies = first_deliveries(read_stream(spark, bodies_path, BODY_SCHEMA), redelivery_horizon)
+    bodies = first_deliveries(read_stream(spark, bodies_path, BODY_SCHEMA, max_files), redelivery_horizon)
     writer = bodies.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, trigger)
 
@@ -137,6 +162,7 @@ def score_request_stream(
     checkpoint: str,
     rule: str = BY_ORDERS,
     trigger: dict | None = None,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Decode and score request bodies as they arrive, once per request id.
 
@@ -144,20 +170,20 @@ def score_request_stream(
     A body that fails to decode scores as ``bad_request``; the stream never
     fails on a bad body.  Output rows have the batch scoring columns.
     """
-    decoded = decoded_stream(read_stream(spark, bodies_path, BODY_SCHEMA))
+    decoded = decoded_stream(read_stream(spark, bodies_path, BODY_SCHEMA, max_files))
     scored = score(decoded, resolved, "received_at", rule, valid_col="valid").select(*SCORE_COLUMNS)
     writer = scored.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, trigger)
 
 
 def stream_history_band_counts(
-    spark: SparkSession, history_path: str, output: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, history_path: str, output: str, checkpoint: str, trigger: dict | None = None, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Running row counts per kind, country, segment and amount.
 
     The complete counts replace the output table after every batch.
     """
-    counts = count_long(long_segments(segment_history(read_stream(spark, history_path, HISTORY_SCHEMA))))
+    counts = count_long(long_segments(segment_history(read_stream(spark, history_path, HISTORY_SCHEMA, max_files))))
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         publish_table(batch, output)
@@ -167,28 +193,22 @@ def stream_history_band_counts(
 
 
 def stream_voucher_winners(
-    spark: SparkSession, history_path: str, target_dir: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, history_path: str, target_dir: str, checkpoint: str, trigger: dict | None = None, max_files: int = MAX_FILES
 ) -> StreamingQuery:
-    """Maintain the published winner tables as history rows stream in.
+    """Maintain the released winner tables as history rows stream in.
 
     Running counts live in the state store; after every batch the winners
-    of the complete counts are staged, then both tables are overwritten.
+    of the complete counts are staged, then both tables are released at once.
     """
-    counts = count_long(long_segments(segment_history(read_stream(spark, history_path, HISTORY_SCHEMA))))
-    freq_path = os.path.join(target_dir, "frequency_table")
-    rec_path = os.path.join(target_dir, "recency_table")
-    staged_path = os.path.join(target_dir, "_staged_winners")
+    counts = count_long(long_segments(segment_history(read_stream(spark, history_path, HISTORY_SCHEMA, max_files))))
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.persist()  # the counts are read twice, and must not be counted again
         try:
-            publish_table(winners_from_counts(batch), staged_path)
+            winners = stage(winners_from_counts(batch), os.path.join(target_dir, "_staged_winners"))
         finally:
             batch.unpersist()
-        staged = batch.sparkSession.read.parquet(staged_path)
-        frequency, recency = split_winners(staged)
-        publish_table(frequency, freq_path)
-        publish_table(recency, rec_path)
+        release_lookups(winners, target_dir)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint, trigger)
@@ -201,9 +221,10 @@ def stream_request_status_counts(
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Running counts of scored requests per segment kind and status."""
-    decoded = decoded_stream(read_stream(spark, bodies_path, BODY_SCHEMA))
+    decoded = decoded_stream(read_stream(spark, bodies_path, BODY_SCHEMA, max_files))
     scored = score(decoded, resolved, "received_at", BY_ORDERS, valid_col="valid")
     counts = scored.groupBy("segment_kind", "status").agg(F.count(F.lit(1)).alias("requests"))
 
@@ -218,12 +239,13 @@ def hourly_counts_stream(bodies: DataFrame, lateness: str = DEFAULT_LATENESS) ->
     """Distinct request ids per UTC hour of arrival, with ``lateness`` allowed.
 
     Rows arriving later than the watermark are dropped; a window is emitted
-    once the watermark passes its end.
+    once the watermark passes its end. Rows without a request id only move the
+    watermark.
     """
     events = bodies.select("request_id", ntz_to_instant(F.col("received_at")).alias("event_time"))
     deduped = events.withWatermark("event_time", lateness).dropDuplicates(["request_id", "event_time"])
-    counts = deduped.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("requests"))
-    return counts.select(instant_to_ntz(F.col("window.start")).alias("window_start"), "requests")
+    counts = deduped.groupBy(F.window("event_time", "1 hour")).agg(F.count("request_id").alias("requests"))
+    return counts.where("requests > 0").select(instant_to_ntz(F.col("window.start")).alias("window_start"), "requests")
 
 
 def stream_hourly_request_counts(
@@ -233,29 +255,28 @@ def stream_hourly_request_counts(
     checkpoint: str,
     lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Final per-hour distinct request counts, appended once each window closes."""
-    counts = hourly_counts_stream(read_stream(spark, bodies_path, BODY_SCHEMA), lateness)
+    counts = hourly_counts_stream(read_stream(spark, bodies_path, BODY_SCHEMA, max_files), lateness)
     writer = counts.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, trigger)
 
 
-def open_window_counts(bodies: DataFrame, closed: DataFrame) -> DataFrame:
-    """Batch counts for the hours not yet closed by the stream.
+def counts_received(bodies: DataFrame) -> DataFrame:
+    """Distinct requests per UTC hour of arrival among all bodies received, late ones included."""
+    hours = bodies.select("request_id", F.window("received_at", "1 hour").start.alias("window_start"))
+    return hours.groupBy("window_start").agg(F.count_distinct("request_id").alias("requests"))
 
-    Gives the provisional tail (hours after the last closed window), so
-    closed plus open equals the batch count over everything received.
+
+def with_late_requests(written: DataFrame, received: DataFrame) -> DataFrame:
+    """Hourly counts as a stream wrote them, corrected by the requests that came after their hour closed.
+
+    ``received`` also gives the hours that are still open. Hours whose bodies are no
+    longer stored keep the count that was written.
     """
-    last_closed = closed.agg(F.max("window_start")).scalar()
-    hour = F.window("received_at", "1 hour").start
-    tail = bodies.where(
-        F.col("received_at") >= F.coalesce(last_closed + F.expr("INTERVAL 1 HOUR"), F.lit("0001-01-01").cast("timestamp_ntz"))
-    )
-    return (
-        tail.select("request_id", hour.alias("window_start"))
-        .groupBy("window_start")
-        .agg(F.count_distinct("request_id").alias("requests"))
-    )
+    both = written.join(received.withColumnRenamed("requests", "all_requests"), "window_start", "full_outer")
+    return both.select("window_start", F.coalesce("all_requests", "requests").alias("requests"))
 
 
 def stream_quarantine_bad_bodies(
@@ -266,13 +287,14 @@ def stream_quarantine_bad_bodies(
     scored_output: str,
     checkpoint: str,
     trigger: dict | None = None,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Route invalid bodies to a quarantine table and score the valid ones.
 
     Each batch writes both outputs into its own batch folder, so a
     re-executed batch replaces exactly what it wrote before.
     """
-    decoded = decoded_stream(read_stream(spark, bodies_path, BODY_SCHEMA))
+    decoded = decoded_stream(read_stream(spark, bodies_path, BODY_SCHEMA, max_files))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # both tables read it, and it must not be decoded again
@@ -296,22 +318,30 @@ def stream_rescore_on_republish(
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
-    """Score the request stream against whatever lookup tables are published now.
+    """Score the request stream against whatever lookup tables are released now.
 
-    The published tables under ``lookup_dir`` are read again for every
-    batch, so a republish takes effect from the next batch on without a
-    restart.  Each batch is written to its own folder with the lookup
-    snapshot it used.
+    The lookups in ``lookup_dir`` may be released anew at any time, without dates; a release takes
+    effect from the next batch on without a restart.  The version that a batch
+    uses is written down before its scores are, so a repeated batch gives the
+    same scores.  Each batch has its own folder and names its ``lookup_version``.
     """
-    decoded = decoded_stream(read_stream(spark, bodies_path, BODY_SCHEMA))
-    freq_path = os.path.join(lookup_dir, "frequency_table")
-    rec_path = os.path.join(lookup_dir, "recency_table")
+    decoded = decoded_stream(read_stream(spark, bodies_path, BODY_SCHEMA, max_files))
+
+    def version_for(session: SparkSession, batch_id: int) -> int:
+        chosen = _batch_folder(f"{output}-versions", batch_id)
+        if is_file(f"{chosen}/_SUCCESS") is None:
+            version = current_release(session, lookup_dir).version
+            publish_table(session.range(1).select(F.lit(version).cast("bigint").alias("version")), chosen)
+        return session.read.parquet(chosen).first().version
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        resolved = resolve_ties(scan_published(batch.sparkSession, freq_path, rec_path))
+        version = version_for(batch.sparkSession, batch_id)
+        resolved = resolve_ties(read_published(batch.sparkSession, lookup_dir, version=version))
         scored = score(batch, resolved, "received_at", BY_ORDERS, valid_col="valid").select(*SCORE_COLUMNS)
-        publish_table(scored.withColumn("scored_in_batch", F.lit(batch_id)), _batch_folder(output, batch_id))
+        used = {"scored_in_batch": F.lit(batch_id), "lookup_version": F.lit(version).cast("bigint")}
+        publish_table(scored.withColumns(used), _batch_folder(output, batch_id))
 
     writer = decoded.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, trigger)
