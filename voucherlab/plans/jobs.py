@@ -13,18 +13,23 @@ import os
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from voucherlab.functions.bands import FREQUENT, RECENCY
+from voucherlab.functions.bands import FREQUENT, RECENCY, SEGMENT_KINDS
+from voucherlab.operators.campaign import FACTS, ORIGIN, campaign_day, due_vouchers, latest_facts
 from voucherlab.operators.lookup import resolve_ties
 from voucherlab.operators.monthly import amount_changes, monthly_counts, monthly_winners
 from voucherlab.operators.quality import with_quarantine_reasons
+from voucherlab.operators.rollout import choose_rows, compare_coverage
 from voucherlab.operators.scoring import BY_ORDERS, SCORE_COLUMNS, score
 from voucherlab.operators.segmentation import segment_history, split_winners, voucher_winners
-from voucherlab.sources.releases import DATE, current_release, read_release, read_snapshots, release
+from voucherlab.operators.tuning import band_hits, best_limits, compare_limits, measured_uses
+from voucherlab.sources.releases import DATE, NothingReleased, current_release, read_release, read_snapshots, release
 from voucherlab.sources.sinks import DEFAULT_ATTEMPTS, catalog_writer, overwrite_partitions, publish_table
 from voucherlab.sources.tables import (
     FREQUENCY_LOOKUP_SCHEMA,
     RECENCY_LOOKUP_SCHEMA,
+    REQUEST_SCHEMA,
     check_schema,
     scan_history,
     stack_lookups,
@@ -32,6 +37,14 @@ from voucherlab.sources.tables import (
 
 FREQUENCY_TABLE = "frequency_table"
 RECENCY_TABLE = "recency_table"
+CUSTOMER_TABLE = "customer_vouchers"
+CUSTOMER_SCHEMA = StructType(
+    [StructField("customer_id", LongType())]
+    + [f for f in REQUEST_SCHEMA.fields if f.name in (*ORIGIN, *FACTS)]
+    + [StructField("campaign_date", DateType())]
+    + [StructField(name, IntegerType()) for name in SEGMENT_KINDS]
+    + [StructField(name, DoubleType()) for name in ("frequent_amount", "recency_amount")]
+)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -96,6 +109,54 @@ def lookup_snapshot_history(spark: SparkSession, history_path: str, target_dir:
     return amount_changes(stored[0].unionByName(stored[1]))
 
 
+def release_where_better(spark: SparkSession, history_path: str, requests: DataFrame, target_dir: str, attempts: int = DEFAULT_ATTEMPTS) -> DataFrame:
+    """Rebuild the lookups in ``target_dir`` and release them where no fewer ``requests`` get a voucher than now.
+
+    Other countries keep their current rows. Readers see both old tables or both new
+    ones, and keep the old ones if the run fails. Returns the verdict on each country.
+    """
+    current = read_published(spark, target_dir)
+    rebuilt = stage(voucher_winners(segment_history(scan_history(spark, history_path))), os.path.join(target_dir, "_staged_winners"))
+    verdicts = stage(compare_coverage(requests, current, rebuilt), os.path.join(target_dir, "_staged_verdicts"))
+    release_lookups(choose_rows(current, rebuilt, verdicts), target_dir, attempts=attempts)
+    return verdicts
+
+
+def tune_band_limits(spark: SparkSession, history_path: str, target_dir: str) -> DataFrame:
+    """Limits for both kinds of bands under which most past uses had their band's most used amount, beside today's.
+
+    ``target_dir`` takes the counts and bands on the way.
+    """
+    uses = stage(measured_uses(scan_history(spark, history_path)), os.path.join(target_dir, "uses"))
+    bands = stage(band_hits(uses), os.path.join(target_dir, "bands"))
+    return compare_limits(uses, best_limits(bands))
+
+
+def update_customer_vouchers(requests: DataFrame, resolved: DataFrame, target_dir: str, attempts: int = DEFAULT_ATTEMPTS) -> int:
+    """Bring the campaign table in ``target_dir`` up to date with a further batch of requests.
+
+    Customers keep the facts of their latest request, whatever the order of the batches,
+    and all move on to the day after the latest request known. A repeated batch changes
+    nothing; an empty one brings in the amounts of new lookups. Returns the table's version.
+    """
+    facts = requests.select("customer_id", *ORIGIN, *FACTS)
+    try:
+        facts = facts.unionByName(_stored_customers(requests.sparkSession, target_dir).select(*facts.columns))
+    except NothingReleased:
+        pass
+    due = due_vouchers(latest_facts(facts), resolved, campaign_day(facts))
+    return release({CUSTOMER_TABLE: due.select(*CUSTOMER_SCHEMA.names)}, target_dir, attempts=attempts)
+
+
+def _stored_customers(spark: SparkSession, target_dir: str) -> DataFrame:
+    return read_release(spark, target_dir, CUSTOMER_TABLE, CUSTOMER_SCHEMA, current_release(spark, target_dir))
+
+
+def read_customer_vouchers(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The campaign table as ``update_customer_vouchers`` left it, one row per known customer."""
+    return _stored_customers(spark, target_dir).where("customer_id is not null")
+
+
 def publish_lookup(df: DataFrame, path: str, kind: str = FREQUENT, attempts: int = DEFAULT_ATTEMPTS) -> DataFrame:
     """Overwrite a lookup table at ``path`` with ``df`` and read it back.
 

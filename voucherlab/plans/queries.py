@@ -21,7 +21,7 @@ from voucherlab.functions.cleaning import blank_to_null
 from voucherlab.functions.response import response_body
 from voucherlab.functions.routing import route_segment
 from voucherlab.functions.times import elapsed_days, with_request_time
-from voucherlab.operators import approx, arrivals, monthly, quality, reports, scoring, segmentation
+from voucherlab.operators import approx, arrivals, campaign, monthly, quality, reports, scoring, segmentation
 from voucherlab.operators.lookup import filter_segment_key as filter_key
 from voucherlab.operators.lookup import resolve_ties as resolve
 from voucherlab.plans import jobs
@@ -415,6 +415,29 @@ def backtest_monthly_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.backtest(counts)
 
 
+def release_rebuilt_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilt lookups released country by country, where no fewer requests get a voucher than from the stored ones."""
+    target = _target(spark, data_dir, "guarded_lookups")
+    jobs.release_lookups(_stacked_lookups(spark, data_dir), target)
+    return jobs.release_where_better(spark, table_path(data_dir, "voucher_history"), _requests(spark, data_dir), target)
+
+
+def tune_band_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band limits that fit the history best, with their hits and those of today's limits."""
+    return jobs.tune_band_limits(spark, table_path(data_dir, "voucher_history"), _target(spark, data_dir, "band_limits"))
+
+
+def maintain_customer_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's latest facts and the vouchers due the day after the last request, kept up to date in two batches."""
+    requests, resolved = _requests(spark, data_dir), _resolved(spark, data_dir)
+    target = workspace(spark, "campaigns", uuid.uuid4().hex)
+    at = F.col("requested_at")
+    middle = requests.agg(F.min(at) + (F.max(at) - F.min(at)) / 2).first()[0]
+    for batch in (requests.where(at < F.lit(middle)), requests.where(at >= F.lit(middle))):
+        jobs.update_customer_vouchers(batch, resolved, target)
+    return jobs.read_customer_vouchers(spark, target).select(*campaign.CAMPAIGN)
+
+
 def request_latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay between request and arrival per hour and delivery, to size the lateness that streams allow."""
     return arrivals.request_latency(_requests(spark, data_dir), read_table(spark, data_dir, "request_deliveries"))
