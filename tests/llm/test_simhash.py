@@ -37,13 +37,16 @@ def test_groups_equal_all_pairs(spark, corpus, odd_texts):
 
 def test_close_fingerprints_share_an_anchor():
     rng = np.random.default_rng(1)
-    for flipped in (0, 1, 2, 3) * 25:
+    for flipped in (0, 1, 2, 3) * 100:
         a = int(rng.integers(-(2**63), 2**63))
         bits = rng.choice(64, flipped, replace=False)
         b = int(np.int64(a) ^ np.bitwise_xor.reduce(np.int64(1) << bits.astype(np.int64))) if flipped else a
-        place, anchor, steps = anchors(np.array([a, b]), 2)
-        at = [dict(zip(anchor[place == k].tolist(), steps[place == k].tolist())) for k in (0, 1)]
-        assert len(at[0]) == np.count_nonzero(place == 0), "no anchor twice"
+        at = []
+        for value in (a, b):
+            odd = (value & (2**64 - 1)).bit_count() % 2
+            _, anchor, steps = anchors(np.array([value]), 1 + odd)
+            at.append(dict(zip(anchor.tolist(), steps.tolist())))
+            assert len(at[-1]) == len(anchor), "no anchor twice"
         assert any(at[0][x] + at[1][x] <= 3 for x in at[0].keys() & at[1].keys())
 
 

@@ -1,13 +1,17 @@
 """Group texts whose SimHash fingerprints differ in a few bits only.
 
 Fingerprints meet at anchors. These are the codewords of a covering code: every
-pattern of bits lies within the code's radius of some codeword. The code is the
-perfect binary Golay code on the lowest 23 bits and again on the next 23, which
-gives 2^24 anchors; the last 18 bits only count when fingerprints are compared.
+pattern of bits lies within the code's radius of some codeword. The code joins two
+perfect binary Golay codes of 23 bits and two Hamming codes of 7, which gives 2^32
+anchors; the last 4 bits only count when fingerprints are compared. With so many,
+fingerprints that are not alike rarely share an anchor.
+
 Take two fingerprints that differ in ``bits`` bits, and a pattern between them,
 half of the way from each. Its anchor is within the radius and half of ``bits``
 of both. So each fingerprint is copied to all anchors within the radius and half
-of ``bits``, about 60 for 3 bits, and compared there.
+of ``bits``, and compared there. If that is no whole number, one of the two has an
+even and the other an odd number of set bits; only the odd one goes the longer half.
+For 3 bits this makes about 15 and 125 copies.
 
 A large group of near copies fills an anchor with fingerprints that are all alike.
 Each is first compared with the one closest to the anchor. Those linked that way
@@ -33,10 +37,11 @@ from voucherlab.sources.tables import table_path
 SEED = 42
 SLICE = 1 << 16
 
-# The Golay code: multiples of x^11 + x^9 + x^7 + x^6 + x^5 + x + 1 among polynomials of 23 bits.
-GENERATOR = 0b101011100011
-LENGTH = 23
-RADIUS = 3
+# Perfect codes, one for each part of a fingerprint from the lowest bits on: length, radius,
+# and the polynomial whose multiples are the codewords (a bit for each power of x).
+GOLAY = (23, 3, 0b101011100011)
+HAMMING = (7, 1, 0b1011)
+CODES = (GOLAY, GOLAY, HAMMING, HAMMING)
 
 
 def fingerprint(text: bytes, words: int) -> int:
@@ -53,44 +58,53 @@ def fingerprint(text: bytes, words: int) -> int:
     return int(np.packbits(2 * votes > n, bitorder="little").view("<u8")[0])
 
 
-def _remainders(values: np.ndarray) -> np.ndarray:
-    """What is left of polynomials of 23 bits after division by the generator: 0 for codewords."""
-    for bit in range(LENGTH - 1, 10, -1):
-        values = np.where(values >> bit & 1, values ^ (GENERATOR << (bit - 11)), values)
+def _remainders(values: np.ndarray, code: tuple[int, int, int]) -> np.ndarray:
+    """What is left of polynomials after division by the code's own: 0 for codewords."""
+    length, _, generator = code
+    size = generator.bit_length()
+    for bit in range(length - 1, size - 2, -1):
+        values = np.where(values >> bit & 1, values ^ (generator << (bit - size + 1)), values)
     return values
 
 
-@lru_cache(maxsize=2)
-def _changes(reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Changes of up to ``RADIUS + reach`` bits, by remainder and steps beyond the radius, and where each such group starts."""
-    changes = [sum(1 << b for b in bits) for n in range(RADIUS + reach + 1) for bits in combinations(range(LENGTH), n)]
+@lru_cache(maxsize=8)
+def _changes(code: tuple[int, int, int], reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Changes of up to ``reach`` bits more than the radius, by remainder and steps beyond the radius, and where each such group starts."""
+    length, radius, generator = code
+    changes = [sum(1 << b for b in bits) for n in range(radius + reach + 1) for bits in combinations(range(length), n)]
     changes = np.array(changes, np.int64)
-    steps = np.maximum(np.bitwise_count(changes).astype(np.int64) - RADIUS, 0)
-    group = _remainders(changes) * (reach + 1) + steps
+    steps = np.maximum(np.bitwise_count(changes).astype(np.int64) - radius, 0)
+    group = _remainders(changes, code) * (reach + 1) + steps
     order = np.argsort(group, kind="stable")
-    return changes[order], np.searchsorted(group[order], np.arange((reach + 1 << 11) + 1))
+    groups = (reach + 1) << (generator.bit_length() - 1)
+    return changes[order], np.searchsorted(group[order], np.arange(groups + 1))
 
 
-def _codewords(values: np.ndarray, least: int, most: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codewords that are ``least`` to ``most`` steps beyond the radius from each value, with the value's place."""
-    changes, starts = _changes(reach)
-    group = _remainders(values) * (reach + 1)
-    first, last = starts[group + least], starts[group + most + 1]
-    place = np.repeat(np.arange(len(values)), last - first)
-    offset = np.arange(len(place)) - np.repeat(np.cumsum(last - first) - (last - first), last - first)
+def _codewords(values: np.ndarray, code: tuple[int, int, int], steps: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codewords that are ``steps`` beyond the radius from each value, with the value's place."""
+    changes, starts = _changes(code, reach)
+    group = _remainders(values, code) * (reach + 1) + steps
+    first, count = starts[group], starts[group + 1] - starts[group]
+    place = np.repeat(np.arange(len(values)), count)
+    offset = np.arange(len(place)) - np.repeat(np.cumsum(count) - count, count)
     return place, values[place] ^ changes[first[place] + offset]
 
 
 def anchors(fingerprints: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All anchors within ``reach`` steps beyond the radius: place of the fingerprint, anchor, steps."""
-    low, high = (fingerprints >> shift & (1 << LENGTH) - 1 for shift in (0, LENGTH))
-    found = []
-    for a in range(reach + 1):
-        place, left = _codewords(low, a, a, reach)
-        for b in range(reach - a + 1):
-            inner, right = _codewords(high[place], b, b, reach)
-            found.append((place[inner], right << LENGTH | left[inner], np.full(len(inner), a + b, np.int32)))
-    return tuple(np.concatenate(x) for x in zip(*found))
+    place, anchor, steps = np.arange(len(fingerprints)), np.zeros(len(fingerprints), np.int64), np.zeros(len(fingerprints), np.int32)
+    shift = 0
+    for code in CODES:
+        found = []
+        for more in range(reach + 1):
+            open_ = np.flatnonzero(steps + more <= reach)
+            part = fingerprints[place[open_]] >> shift & (1 << code[0]) - 1
+            inner, codeword = _codewords(part, code, more, reach)
+            inner = open_[inner]
+            found.append((place[inner], anchor[inner] | codeword << shift, steps[inner] + np.int32(more)))
+        place, anchor, steps = (np.concatenate(x) for x in zip(*found))
+        shift += code[0]
+    return place, anchor, steps
 
 
 def _fingerprints(texts: DataFrame, words: int) -> DataFrame:
@@ -102,22 +116,24 @@ def _fingerprints(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(hashed, f"id {texts.schema['id'].dataType.simpleString()}, bits long")
 
 
-def _entries(distinct: DataFrame, reach: int) -> DataFrame:
-    """Each fingerprint at each of its anchors."""
+def _entries(distinct: DataFrame, bits: int) -> DataFrame:
+    """Each fingerprint at each of its anchors, so that those up to ``bits`` bits apart share one."""
 
     def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch["bits"].to_numpy()
-            for k in range(0, len(values), 1000):
-                place, anchor, steps = anchors(values[k : k + 1000], reach)
-                yield pa.RecordBatch.from_pydict({"anchor": anchor, "bits": values[k + place], "steps": steps})
+            odd = np.bitwise_count(values.view(np.uint64)) % 2 == 1
+            for mine, reach in ((values[~odd], bits // 2), (values[odd], bits - bits // 2)):
+                for k in range(0, len(mine), 1000):
+                    place, anchor, steps = anchors(mine[k : k + 1000], reach)
+                    yield pa.RecordBatch.from_pydict({"anchor": anchor, "bits": mine[k + place], "steps": steps})
 
     return distinct.select("bits").mapInArrow(copies, "anchor long, bits long, steps int")
 
 
 def _links(distinct: DataFrame, bits: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints which can be reached over differences of up to ``bits`` bits."""
-    entries = staged(_entries(distinct, bits - bits // 2), "anchors")
+    entries = staged(_entries(distinct, bits), "anchors")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits
     centres = entries.groupBy("anchor").agg(F.min(F.struct("steps", "bits")).alias("centre"), F.count("*").alias("n"))
     centres = centres.where("n > 1").select("anchor", F.col("centre.bits").alias("b"))
