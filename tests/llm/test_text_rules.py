@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from voucherlab.llm.contamination import find_contamination, tile
+from voucherlab.llm.contamination import find_contamination, tile, tile_by_length
 from voucherlab.llm.host_quality import judge_quality
 from voucherlab.llm.language import _vectors, fit_languages, identify_languages
 from voucherlab.llm.licenses import find_licenses, fit_license_model
@@ -67,12 +67,60 @@ def test_reordered_benchmark_passages_are_found(spark, corpus):
         "",
     ]
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "q1 q2"), (None, "a b c d e f")], "item_id long, text string")
-    for block_bytes in (1, 1 << 20):
-        rows = find_contamination(corpus(texts), benchmark, block_bytes=block_bytes).collect()
+    for broadcast_bytes in (1, 1 << 20):
+        rows = find_contamination(corpus(texts), benchmark, broadcast_bytes=broadcast_bytes).collect()
         assert sorted((r.doc_id, r.item_id, r.coverage, r.n_tiles) for r in rows) == [(0, 1, 1.0, 1), (1, 1, 1.0, 2)]
     assert find_contamination(corpus(texts), benchmark.where("false")).count() == 0
 
 
+def _greedy_tiles(document, item, seed):
+    """Mark the longest match of unused words again and again; at equal length the first in the item, then in the document."""
+    used_document, used_item, tiles = set(), set(), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for d in range(len(document)):
+                n = 0
+                while i + n < len(item) and d + n < len(document) and item[i + n] == document[d + n] and not {i + n} & used_item and not {d + n} & used_document:
+                    n += 1
+                best = max(best, (n, -i, -d))
+        n, i, d = best[0], -best[1], -best[2]
+        if n < seed:
+            return tiles
+        tiles.append((d, i, n))
+        used_document.update(range(d, d + n))
+        used_item.update(range(i, i + n))
+
+
+def test_both_ways_to_tile_match_plain_greedy_tiling():
+    rng = random.Random(5)
+    for _ in range(60):
+        document, item = (rng.choices(range(rng.choice([1, 2, 4])), k=rng.randrange(3, 30)) for _ in range(2))
+        expected = _greedy_tiles(document, item, 3)
+        assert tile_by_length(*(np.array(x, np.uint64) + np.uint64(7) for x in (document, item)), 3) == expected
+        seeds = [(d, i) for i in range(len(item) - 2) for d in range(len(document) - 2) if item[i : i + 3] == document[d : d + 3]]
+        if seeds:
+            assert tile(*(np.array(x) for x in zip(*seeds)), 3) == expected
+
+
+def test_repetitive_texts_are_tiled_too(spark, corpus):
+    texts = ["ha " * 20_000, "ha " * 250, "ha " * 100 + "x " + "ha " * 100, "ho " * 20_000, "ha hu " * 9_000, "ha " * 250]
+    benchmark = spark.createDataFrame([(1, "ha " * 400), (2, "ha hu " * 100)], "item_id int, text string")
+    expected = [(0, 1, 1.0, 1), (1, 1, 0.625, 1), (4, 2, 1.0, 1), (5, 1, 0.625, 1)]
+    for broadcast_bytes in (1, 1 << 20):
+        rows = find_contamination(corpus(texts), benchmark, broadcast_bytes=broadcast_bytes).collect()
+        assert sorted((r.doc_id, r.item_id, r.coverage, r.n_tiles) for r in rows) == expected
+
+
+def test_large_benchmarks_are_found_by_a_join(corpus):
+    rng = random.Random(6)
+    passages = [" ".join(rng.choices([f"w{k}" for k in range(30)], k=rng.randrange(4, 40))) for _ in range(40)]
+    texts = [" ".join(rng.sample(passages, 3)) for _ in range(40)] + passages[:5] * 2 + [None, ""]
+    benchmark = corpus([*passages, passages[0], None]).withColumnRenamed("doc_id", "item_id")
+    found = [sorted(map(tuple, find_contamination(corpus(texts), benchmark, broadcast_bytes=size).collect())) for size in (0, 1 << 20)]
+    assert found[0] == found[1] and len(found[0]) > 100
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     documents = spark.read.parquet(table_path(f"{data_root}/sf0.01", "documents"))
     held_out = F.col("doc_id") % 4 == 0

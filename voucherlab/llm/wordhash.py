@@ -100,6 +100,12 @@ class Words:
     end: np.ndarray
     hash: np.ndarray
 
+    @classmethod
+    def of_hashes(cls, texts: list[np.ndarray]) -> Words:
+        """Texts given by the hashes of their words, without bytes."""
+        none = np.empty(0, np.int64)
+        return cls(np.empty(0, np.uint8), np.cumsum([0, *map(len, texts)]), none, none, np.concatenate(texts))
+
     @property
     def text(self) -> np.ndarray:
         """The text that each word belongs to."""
