@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from voucherlab.llm.contamination import find_contamination, tile, tile_by_length
 from voucherlab.llm.host_quality import judge_quality
 from voucherlab.llm.language import _vectors, fit_languages, identify_languages
-from voucherlab.llm.licenses import find_licenses, fit_license_model
+from voucherlab.llm.licenses import NOTICES, find_licenses, fit_license_model
 from voucherlab.sources.tables import table_path
 
 from .conftest import WORD
@@ -181,6 +181,38 @@ def test_wrapped_licence_headers_are_one_notice_each(corpus):
     assert all(texts[r.doc_id].split("\n")[r.paragraph].startswith(" * ") for r in rows if r.doc_id < len(texts) - 1)
 
 
+def _prose(seed):
+    rng = random.Random(seed)
+    words = ["alpha", "beta", "work", "river", "of", "this", "is", "stone", "walks", "green", "under", "the", "terms", "use"]
+    return "\n".join(" ".join(rng.choices(words, k=12)) for _ in range(400))
+
+
+def test_families_left_out_of_training_are_unknown(corpus):
+    named = found = total = 0
+    for family in ("Apache", "EPL", "ISC", "MPL"):
+        others = {k: v for k, v in NOTICES.items() if k != family}
+        model = fit_license_model(corpus([_prose(7)]), notices=others)
+        rows = find_licenses(corpus(NOTICES[family]), model).collect()
+        named += sum(r.family != "unknown" for r in rows)
+        found += len({r.doc_id for r in rows})
+        total += len(NOTICES[family])
+    assert named == 0
+    assert found >= 0.7 * total
+
+
+def test_reworded_notices_are_named(corpus):
+    reworded = {
+        "This project is distributed under the terms of the MIT License, see the file for details.": "MIT",
+        "The code is made available under the Apache License, Version 2.0 (the License).": "Apache",
+        "All sources here are subject to the terms of the Mozilla Public License, v. 2.0, as stated.": "MPL",
+        "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.": "GPL",
+        "These pictures are licensed under a Creative Commons Attribution 4.0 International License.": "Creative Commons",
+        "Redistribution and use in source and binary forms are permitted provided that the following conditions are met": "BSD",
+    }
+    rows = find_licenses(corpus([*reworded, _prose(8)]), fit_license_model(corpus([_prose(9)]))).collect()
+    assert sorted((r.doc_id, r.family) for r in rows) == list(enumerate(reworded.values()))
+
+
 def test_no_labelled_text_means_no_language(corpus):
     model = fit_languages(corpus([]))
     assert identify_languages(corpus([]), model).count() == 0

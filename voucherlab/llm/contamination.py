@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from voucherlab.llm.tables import id_and_text, staged
+from voucherlab.llm.tables import every_share, id_and_text, share_of, staged
 from voucherlab.llm.wordhash import NOT_ALPHANUMERIC, Words, split_words, text_slices
 from voucherlab.sources.tables import table_path
 
 BROADCAST_BYTES = 8 << 20
 MAX_PAIRS = 1 << 20
-SPREAD = 16
 
 
 def _words(texts: pa.Array) -> Words:
@@ -202,11 +201,11 @@ def _joined(texts: DataFrame, items: DataFrame, seed: int, coverage: float, sche
 
     Tiles of ``seed`` words or more that cover a share of an item hold at least that share
     of its words, divided by ``seed``, as seeds. A seed that very many documents hold is
-    spread over ``SPREAD`` tasks.
+    joined in shares.
     """
     texts, items = (x.where("text is not null").withColumn("row", F.xxhash64("id", "text")) for x in (texts, items))
-    of_texts = _seeds(texts, seed).select("token", F.col("row").alias("document"), F.pmod("row", F.lit(SPREAD)).alias("share"))
-    of_items = _seeds(items.dropDuplicates(["row"]), seed).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)).cast("array<long>")))
+    of_texts = _seeds(texts, seed).select("token", F.col("row").alias("document"), share_of("row").alias("share"))
+    of_items = _seeds(items.dropDuplicates(["row"]), seed).withColumn("share", every_share())
     shared = of_texts.join(of_items, ["token", "share"]).groupBy("document", "row").agg(F.sum("times").alias("seeds"), F.max("size").alias("size"))
     shared = staged(shared.where(seed * F.col("seeds") >= coverage * F.col("size")).select("document", F.col("row").alias("item_row")), "shared-seeds")
     items = items.select(F.col("row").alias("item_row"), F.col("id").alias("item"), F.col("text").alias("item_text"))

@@ -39,6 +39,10 @@ NOTICES = {
         "Released under the BSD License",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
+    "Boost": [
+        "Distributed under the Boost Software License, Version 1.0",
+        "SPDX-License-Identifier: BSL-1.0",
+    ],
     "Creative Commons": [
         "Licensed under CC BY 4.0",
         "Licensed under CC BY-SA 4.0",
@@ -46,12 +50,22 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     ],
+    "EPL": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Licensed under the GNU Lesser General Public License, version 2.1",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Released under the ISC License",
+        "SPDX-License-Identifier: ISC",
+    ],
     "MIT": [
         "Released under the MIT License",
         "Licensed under the MIT license",
@@ -89,13 +103,14 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LicenseModel:
-    """Weights per bucket and class (ordinary text first), the probability limit, and the templates' word pairs."""
+    """Weights per bucket and class (ordinary text first), the probability limit, and the templates' word pairs with those that tell a family."""
 
     families: list[str]
     weights: np.ndarray
     intercept: np.ndarray
     limit: float
     templates: list[tuple[int, np.ndarray]]
+    telling: list[np.ndarray]
 
     def probabilities(self, passage: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
         """Of each class, for ``count`` passages whose grams are given; each distinct gram counts once."""
@@ -107,18 +122,29 @@ class LicenseModel:
         return scores / scores.sum(axis=1, keepdims=True)
 
 
-def _templates(families: list[str]) -> list[tuple[int, np.ndarray]]:
+def _templates(notices: dict[str, list[str]]) -> list[tuple[int, np.ndarray]]:
+    """The word pairs of each notice, with the number of its family in alphabetical order."""
     found = []
-    for k, family in enumerate(families, 1):
-        for notice in NOTICES[family]:
+    for k, family in enumerate(sorted(notices), 1):
+        for notice in notices[family]:
             _, hashes = split_words(pa.array([notice.lower()]), NOT_ALPHANUMERIC).windows(2)
             found.append((k, np.unique(hashes)))
     return found
 
 
-def _likeness(hashes: np.ndarray, templates: list[tuple[int, np.ndarray]], family: int) -> float:
-    """The largest share of the word pairs of one of the family's templates that are among ``hashes``."""
-    return max(float(np.isin(pairs, hashes).mean()) for k, pairs in templates if k == family)
+def _telling(templates: list[tuple[int, np.ndarray]]) -> list[np.ndarray]:
+    """Which pairs of each template no other family has: they tell it from licences that are worded alike."""
+    return [~np.isin(pairs, np.concatenate([np.empty(0, np.uint64), *(x for j, x in templates if j != k)])) for k, pairs in templates]
+
+
+def _likeness(hashes: np.ndarray, model: LicenseModel, family: int) -> float:
+    """The largest share of one of the family's templates among ``hashes``: of all its word pairs or of the telling ones, whichever is smaller."""
+    found = 0.0
+    for (k, pairs), telling in zip(model.templates, model.telling):
+        if k == family:
+            held = np.isin(pairs, hashes)
+            found = max(found, min(float(held.mean()), float(held[telling].mean()) if telling.any() else 0.0))
+    return found
 
 
 def _is_ordinary(grams: np.ndarray, templates: list[tuple[int, np.ndarray]]) -> bool:
@@ -156,7 +182,7 @@ def _notices(lines: pa.Array, text: np.ndarray, model: LicenseModel, likeness: f
 
     def alike(start: np.ndarray, end: np.ndarray, kind: np.ndarray) -> np.ndarray:
         cuts = np.searchsorted(at, [first[start], first[end] - 1])
-        return np.array([_likeness(pairs[i:j], model.templates, k) for i, j, k in zip(*cuts, kind)])
+        return np.array([_likeness(pairs[i:j], model, k) for i, j, k in zip(*cuts, kind)])
 
     # A line that holds a notice of its own is not mixed with its neighbours.
     kind = 1 + np.argmax(by_line[:, 1:], axis=1)
@@ -187,8 +213,8 @@ def _notices(lines: pa.Array, text: np.ndarray, model: LicenseModel, likeness: f
     return likely[begin][own], family[begin][own], most[0][own], most[1][own]
 
 
-def fit_license_model(documents: DataFrame, text_col: str = "text", sample: int = 4000, errors: float = 0.001) -> LicenseModel:
-    """Train on the notices and on about ``sample`` lines of the corpus as ordinary text.
+def fit_license_model(documents: DataFrame, text_col: str = "text", sample: int = 4000, errors: float = 0.001, notices: dict[str, list[str]] = NOTICES) -> LicenseModel:
+    """Train on the ``notices`` of each family and on about ``sample`` lines of the corpus as ordinary text.
 
     Lines are chosen by a hash; those that share half of their words with a template, or hold half of one, are left out.
     A fifth of the ordinary text is held out, and the probability limit is set so
@@ -199,11 +225,11 @@ def fit_license_model(documents: DataFrame, text_col: str = "text", sample: int
     total = lines.count()
     place = F.xxhash64("line") / 2.0**64 + 0.5
     ordinary = sorted(r.line for r in lines.where(place < sample / max(total, 1)).distinct().limit(2 * sample).collect())
-    families = sorted(NOTICES)
-    templates = _templates(families)
+    families = sorted(notices)
+    templates = _templates(notices)
 
-    notices = [(k, f"{opening} {notice}".lower()) for k, f in enumerate(families, 1) for notice in NOTICES[f] for opening in OPENINGS]
-    rows = notices + [(0, line) for line in ordinary]
+    written = [(k, f"{opening} {notice}".lower()) for k, f in enumerate(families, 1) for notice in notices[f] for opening in OPENINGS]
+    rows = written + [(0, line) for line in ordinary]
     line, hashes = _grams(pa.array([line for _, line in rows]))
     order = np.argsort(line, kind="stable")
     grams = np.split(hashes[order], np.cumsum(np.bincount(line, minlength=len(rows)))[:-1])
@@ -220,7 +246,7 @@ def fit_license_model(documents: DataFrame, text_col: str = "text", sample: int
     training = spark.createDataFrame([(float(k), weight if k else 1.0, vector(x)) for k, x in fitted], ["label", "weight", "features"])
     classifier = LogisticRegression(maxIter=30, regParam=1e-4, standardization=False, family="multinomial", weightCol="weight")
     fit = classifier.fit(training.coalesce(4))
-    model = LicenseModel(families, fit.coefficientMatrix.toArray(), np.array(fit.interceptVector), 0.5, templates)
+    model = LicenseModel(families, fit.coefficientMatrix.toArray(), np.array(fit.interceptVector), 0.5, templates, _telling(templates))
     if held:
         likely = [1 - model.probabilities(np.zeros(len(x), np.int64), x, 1)[0, 0] for x in held]
         model.limit = float(np.clip(np.quantile(likely, 1 - errors), 0.5, 0.95))
@@ -232,8 +258,9 @@ def find_licenses(documents: DataFrame, model: LicenseModel, id_col: str = "doc_
 
     Returns a row for each notice: the key, ``paragraph`` (the number of the first
     line that shows it, from 0), ``family``, ``probability`` (that it is a licence notice) and
-    ``likeness`` (the largest share of a template of that family found in it). The
-    family is ``unknown`` if the likeness is below ``likeness``. A notice ends at the
+    ``likeness`` (the largest share of a template of that family found in it, also of
+    the word pairs that no other family has). The family is ``unknown`` if the likeness is
+    below ``likeness``, so a licence that is only worded like a known one is not named. A notice ends at the
     latest with a line without words. Licence-like lines around a named notice are part
     of it; notices of different families are reported each. Null and empty texts have
     no notices; rows that repeat a key are reported each.

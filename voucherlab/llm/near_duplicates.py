@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from voucherlab.llm.census import COUNTS, Codes, chunk_counts, corpus_codes
 from voucherlab.llm.components import connected_components
-from voucherlab.llm.tables import id_and_text, in_chunks, staged
+from voucherlab.llm.tables import every_share, id_and_text, in_chunks, share_of, staged
 from voucherlab.llm.wordhash import split_words, text_slices
 from voucherlab.sources.tables import table_path
 
@@ -119,8 +119,9 @@ def near_duplicate_components(
     texts, chunks = in_chunks(id_and_text(documents, id_col, text_col))
     index = staged(_index(texts, chunks, words, percent), "shingle-index")
     keyed = index.where("id is not null")
-    same = keyed.where("signature is not null").groupBy("signature").agg(F.min("id").alias("first"))
-    copies = keyed.join(same, "signature").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"), "signature")
+    same = keyed.where("signature is not null").groupBy("signature").agg(F.min("id").alias("first"), F.count("*").alias("members"))
+    same = same.where("members > 1").select("signature", "first", every_share().alias("share"))  # a set of very many documents is joined in shares
+    copies = keyed.withColumn("share", share_of("id")).join(same, ["signature", "share"]).where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"), "signature")
     copies = staged(copies.distinct(), "equal-sets")
     sets = keyed.where("size(rare) > 0").join(copies.select(F.col("a").alias("id"), "signature"), ["id", "signature"], "left_anti")
     sets = staged(sets, "distinct-sets")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voucherlab.sources.sinks import workspace
 
 CHUNK_BYTES = 4 << 20
+SHARES = 16
 
 
 def id_and_text(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -28,6 +29,16 @@ def in_chunks(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFra
     return texts.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks))), chunks
 
 
+def share_of(key: str) -> Column:
+    """One of ``SHARES`` shares for each key, so that a join value that very many rows hold is spread over tasks."""
+    return F.pmod(F.xxhash64(key), F.lit(SHARES))
+
+
+def every_share() -> Column:
+    """A row for each share: for the other side of a join on ``share_of``."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long")))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared workspace and return the stored rows.
 
