@@ -280,11 +280,10 @@ def score_requests_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_voucher_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw bodies decoded and scored by elapsed days, one JSON response per request."""
-    decoded = body_codec.decode_request_bodies(_bodies(spark, data_dir)).dropDuplicates(["request_id"])
-    scored = scoring.score(
-        decoded, _resolved(spark, data_dir), "received_at", scoring.BY_DAYS, valid_col="valid"
-    )
-    return scored.select("request_id", "status", response_body(F.col("voucher_amount")).alias("response"))
+    decoded = body_codec.decode_request_bodies(_bodies(spark, data_dir))
+    scored = scoring.score(decoded, _resolved(spark, data_dir), "received_at", scoring.BY_DAYS, valid_col="valid")
+    responses = scored.select("request_id", "status", response_body(F.col("voucher_amount")).alias("response"))
+    return responses.distinct()  # copies of a delivery are equal, and so are their responses
 
 
 def request_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
