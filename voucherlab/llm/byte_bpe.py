@@ -41,6 +41,12 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(256 + others.index(b)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def _points() -> np.ndarray:
+    """The code point that stands for each byte."""
+    return np.array([*map(ord, byte_characters())], "<u4")
+
+
 @lru_cache(maxsize=1)
 def _kinds() -> np.ndarray:
     """Letter, number, white space or none of them (0), for each code point."""
@@ -65,7 +71,7 @@ def piece_starts(points: np.ndarray, texts: np.ndarray) -> np.ndarray:
     starts[last] = True
     starts[last[points[last] == 32] + 1] = False
     # An apostrophe that begins a piece keeps the letters of a short form.
-    points = np.append(points, [0, 0]).astype(np.uint32)
+    points = np.concatenate([points, np.zeros(2, np.uint32)])
     mark = np.flatnonzero(starts[:n] & (points[:n] == ord("'")))
     one, two = points[mark + 1], points[mark + 2]
     same_text = ~begins[mark + 1]
@@ -93,12 +99,11 @@ def _from_ranks(content: bytes) -> Tokenizer:
 
 @lru_cache(maxsize=1)
 def _load(content: bytes) -> Tokenizer:
-    """The tokenizer of a file, kept by the worker for its next tasks. It takes lines, each of them a piece."""
+    """The tokenizer of a file, kept by the worker for its next tasks. It takes lines in the vocabulary's characters, each of them a piece."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content.decode()) if content.lstrip()[:1] == b"{" else _from_ranks(content)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    lines = pre_tokenizers.Split("\n", "removed")
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([lines, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    tokenizer.pre_tokenizer = pre_tokenizers.Split("\n", "removed")
     return tokenizer
 
 
@@ -133,35 +138,33 @@ class ByteBpe:
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         begins = np.cumsum([0, *map(len, texts)])
         at = np.flatnonzero(piece_starts(points, begins))
-        first = np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF), dtype=np.int64)
-        borders = np.append(np.append(0, first)[at], first[-1:])
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(borders), pa.py_buffer(joined.encode())]).dictionary_encode()
-        which, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_pylist()
+        data = joined.encode()
+        characters = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+        borders = np.append(characters[at], len(data))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(borders), pa.py_buffer(data)]).dictionary_encode()
+        which, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) + len(distinct) > KNOWN_PIECES:
             self._known = {}
         self._learn([p for p in distinct if p not in self._known])
         found = [self._known[p] for p in distinct]
         ids = np.frombuffer(b"".join(found), "<u4")
-        size = np.array([len(x) // 4 for x in found], np.int64)
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         start = np.cumsum(size) - size
         ends = np.cumsum(size[which])
         ids = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[which] - ends + size[which], size[which])]
         return np.split(ids, np.append(0, ends)[np.searchsorted(at, begins[1:-1])]) if texts else []
 
     def _learn(self, pieces: list[bytes]) -> None:
-        """Look up new pieces. All without a line break go to the tokenizer as lines of long texts, which costs half as much."""
-        spaces = [p for p in pieces if b"\n" in p]
-        lines = [p for p in pieces if b"\n" not in p] if spaces else pieces
-        runs = [lines[k : k + RUN] for k in range(0, len(lines), RUN)]
-        for run, encoded in zip(runs, self.tokenizer.encode_batch_fast([b"\n".join(run).decode() for run in runs], add_special_tokens=False)):
+        """Look up new pieces. They go to the tokenizer as lines of long texts, already in the vocabulary's characters."""
+        runs = [pieces[k : k + RUN] for k in range(0, len(pieces), RUN)]
+        ends = [np.cumsum(list(map(len, run))) for run in runs]
+        points = [np.insert(_points()[np.frombuffer(b"".join(run), np.uint8)], end[:-1], ord("\n")) for run, end in zip(runs, ends)]
+        lines = [x.tobytes().decode("utf-32-le") for x in points]
+        for run, end, encoded in zip(runs, ends, self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)):
             ids = np.array(encoded.ids, "<u4")
-            cuts = 4 * (np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(list(map(len, run)))) + 1)
+            cuts = 4 * (np.searchsorted(np.cumsum(self.sizes[ids]), end) + 1)
             packed, cuts = ids.tobytes(), cuts.tolist()
             self._known.update(zip(run, [packed[a:b] for a, b in zip([0, *cuts], cuts)]))
-        characters = byte_characters()
-        for piece in spaces:
-            tokens = self.tokenizer.model.tokenize("".join(characters[b] for b in piece))
-            self._known[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
 
     def starts(self, text: str | None, ids: np.ndarray) -> tuple[np.ndarray, int]:
         """The character where each token starts, and how many tokens start inside a character."""
@@ -176,9 +179,14 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+@lru_cache(maxsize=1)
+def _encoder(content: bytes) -> ByteBpe:
+    return ByteBpe(content)
+
+
 def tokenizer_of(shared: Broadcast) -> ByteBpe:
-    """An encoder for one task; what it has looked up goes with the task."""
-    return ByteBpe(shared.value)
+    """The worker's encoder, which keeps up to ``KNOWN_PIECES`` pieces for its next tasks."""
+    return _encoder(shared.value)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
