@@ -109,6 +109,14 @@ def test_kmeans_assigns_nearest_centre(spark, sf_small):
     assert checked > 0 and len(rows) == queries._history(spark, sf_small).count()
 
 
+def test_training_rows_are_dealt_out_evenly(spark):
+    rows = spark.range(0, 1000, 1, 1)
+    spread = models.spread_rows(rows, 300)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) <= 300 and sorted(r.id for r in spread.collect()) == list(range(1000))
+    assert models.spread_rows(rows, 1000) is rows
+
+
 def test_classifier_beats_majority_on_held_out_rows(spark, sf_small):
     history = queries._history(spark, sf_small)
     feats = models.history_features(history).cache()
