@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,18 @@ def test_empty_history(spark, scratch):
     assert [table.count() for table in quarantine_history(none, f"{scratch}/split")] == [0, 0]
 
 
+def test_quality_report_scans_each_column_apart(spark, scratch):
+    row = ("2021-05-03 00:00:00", "Peru", " ", "2021-13-01", "x", 2640.0)
+    spark.createDataFrame([row, row], HISTORY_SCHEMA).write.parquet(f"{scratch}/history")
+    report = history_quality_report(spark.read.parquet(f"{scratch}/history"))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert sorted(re.findall(r"ReadSchema: struct<(\w+):\w+>", plan)) == sorted(HISTORY_SCHEMA.names)
+    assert {tuple(r) for r in report.collect()} == {
+        ("timestamp", 2, 0, 0, 0, 1), ("country_code", 2, 0, 0, 0, 1), ("last_order_ts", 2, 0, 2, 0, 1),
+        ("first_order_ts", 2, 0, 0, 2, 1), ("total_orders", 2, 0, 0, 2, 1), ("voucher_amount", 2, 0, 0, 0, 1),
+    }
+
+
 def test_clean_and_quarantined_rows_are_the_input(spark, scratch):
     good = ("2021-05-03 00:00:00", "Peru", "2021-05-01 00:00:00", "2020-05-01 00:00:00", "3", 2640.0)
     history = spark.createDataFrame([good, good, ("unknown", *good[1:])], HISTORY_SCHEMA)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,31 +55,23 @@ def clean_rows(history: DataFrame) -> DataFrame:
     return with_quarantine_reasons(history).where(F.size("reasons") == 0).select(*HISTORY_COLUMNS)
 
 
+def _cells(history: DataFrame, column: str) -> DataFrame:
+    """The values of a column as ``text``, or as ``amount`` if it is the voucher amount."""
+    value, none, is_amount = F.col(column), F.lit(None), column == "voucher_amount"
+    text, amount = (none, value) if is_amount else (value, none)
+    return history.select(F.lit(column).alias("column_name"), text.cast("string").alias("text"), amount.cast("double").alias("amount"))
+
+
 def history_quality_report(history: DataFrame) -> DataFrame:
     """Per history column: rows, nulls, blanks, unparseable and distinct values.
 
     Rows are first reduced to distinct (column, value) pairs with their
     counts - a partial aggregation that shrinks the data before the shuffle -
-    and the parse checks then run once per distinct value, not per row.
+    and the parse checks then run once per distinct value, not per row. Each
+    column is scanned in tasks of its own, which hold its values only.
     """
-    cells = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    (F.col(c).cast("string") if c != "voucher_amount" else F.lit(None).cast("string")).alias("text"),
-                    (F.col(c) if c == "voucher_amount" else F.lit(None).cast("double")).alias("amount"),
-                )
-                for c in HISTORY_COLUMNS
-            ]
-        )
-    ).alias("cell")
-    values = (
-        history.select(cells)
-        .select("cell.*")
-        .groupBy("column_name", "text", "amount")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    cells = reduce(DataFrame.unionByName, [_cells(history, c) for c in HISTORY_COLUMNS])
+    values = cells.groupBy("column_name", "text", "amount").agg(F.count(F.lit(1)).alias("n"))
     time_text = F.when(F.col("column_name").isin(*TIME_COLUMNS), F.col("text"))
     values = with_history_times(values.withColumn("_time_text", time_text), {"_time": "_time_text"})
     name = F.col("column_name")
