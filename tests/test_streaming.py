@@ -169,6 +169,20 @@ def test_late_rows_of_a_replayed_table_are_dropped_and_counted(spark, scratch):
     assert streams.rows_dropped(query) == 1
 
 
+def test_replayed_streams_split_their_state_by_batch_size(spark, sf_small):
+    before = spark.conf.get(streams.SHUFFLE_PARTITIONS)
+    spark.conf.set(streams.SHUFFLE_PARTITIONS, "9")
+    try:
+        queries.stream_late_request_drop(spark, sf_small, parts=1)
+        assert spark.conf.get(streams.SHUFFLE_PARTITIONS) == "9"
+        with streams.state_parts(spark, 1):
+            assert spark.conf.get(streams.SHUFFLE_PARTITIONS) == str(min(9, spark.sparkContext.defaultParallelism))
+        with streams.state_parts(spark, 50):
+            assert spark.conf.get(streams.SHUFFLE_PARTITIONS) == "9"
+    finally:
+        spark.conf.set(streams.SHUFFLE_PARTITIONS, before)
+
+
 def test_counted_and_dropped_requests_add_up(spark, sf_small):
     bodies = queries._bodies(spark, sf_small)
     batch = {r.window_start: r.requests for r in streams.counts_received(bodies).collect()}

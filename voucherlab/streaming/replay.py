@@ -20,20 +20,25 @@ def arrival_parts(spark: SparkSession, path: str, schema: StructType, parts: int
     return placed.join(files, "_file").select(*schema.names, place.alias("part"))
 
 
+# A task writes and a stream's task reads about so many rows of a part.
+ROWS_PER_FILE = 100_000
+
+
 class Replay:
     """Parts of a table that are handed to a stream one after the other.
 
-    Each part becomes ``files`` files in ``inbox``. Started with ``max_files=files``, a
-    stream takes each part as a batch of its own.
+    Each part becomes ``files`` files in ``inbox``, more for larger parts. Started
+    with ``max_files=files``, a stream takes each part as a batch of its own.
     """
 
-    def __init__(self, parts: DataFrame, folder: str, files: int = 1):
+    def __init__(self, parts: DataFrame, folder: str):
         self.rows = stage(parts, f"{folder}/parts")
-        self.inbox, self.files = f"{folder}/inbox", files
+        smallest = self.rows.groupBy("part").count().agg(F.min("count")).first()[0] or 0
+        self.inbox, self.files = f"{folder}/inbox", max(1, smallest // ROWS_PER_FILE)
 
     def hand_over(self, *parts: int) -> None:
         for part in parts:
-            self._add(self.rows.where(F.col("part") == part).drop("part"), f"part-{part}")
+            self._add(self.rows.where(F.col("part") == part).drop("part"), f"part-{part}", self.files)
 
     def close(self, time_col: str, *after: str) -> None:
         """Add a row that only has a time, these intervals after the last one, so that a stream closes all windows before it."""
@@ -41,10 +46,10 @@ class Replay:
         columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.rows.drop("part").schema]
         later = sum((F.expr(f"INTERVAL {x}") for x in after), F.col("last"))
         end = last.where("last is not null").select(*columns, "last").withColumn(time_col, later).drop("last")
-        self._add(end, "end")
+        self._add(end, "end", 1)
 
-    def _add(self, rows: DataFrame, name: str) -> None:
-        rows.repartition(self.files).write.parquet(f"{self.inbox}/{name}")
+    def _add(self, rows: DataFrame, name: str, files: int) -> None:
+        rows.repartition(files).write.parquet(f"{self.inbox}/{name}")
 
     @property
     def path(self) -> str:
