@@ -6,6 +6,7 @@ Bodies below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -22,6 +23,7 @@ from voucherlab.plans.jobs import release_lookups
 from voucherlab.sources.bodies import decode_request_bodies
 from voucherlab.sources.tables import BODY_SCHEMA, stack_lookups
 from voucherlab.streaming import jobs as streams
+from voucherlab.streaming import replay
 from voucherlab.streaming.replay import Replay, arrival_parts
 
 T0 = dt.datetime(2021, 10, 1, 10, 0)
@@ -169,6 +171,17 @@ def test_late_rows_of_a_replayed_table_are_dropped_and_counted(spark, scratch):
     assert streams.rows_dropped(query) == 1
 
 
+def test_large_parts_become_several_files_and_one_batch_each(spark, scratch, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 20)
+    write_part(spark, scratch, "bodies", [(k, T0 + dt.timedelta(minutes=k), "{}") for k in range(120)])
+    parts = replay.Replay(arrival_parts(spark, f"{scratch}/bodies", BODY_SCHEMA, 2), f"{scratch}/replay")
+    parts.hand_over(0, 1)
+    assert [len(glob.glob(f"{parts.inbox}/part-{k}/*.parquet")) for k in (0, 1)] == [3, 3]
+    query = streams.dedupe_request_stream(spark, parts.path, f"{scratch}/out", f"{scratch}/ck", max_files=parts.files)
+    streams.run_available(query)
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [60, 60]
+
+
 def test_replayed_streams_split_their_state_by_batch_size(spark, sf_small):
     before = spark.conf.get(streams.SHUFFLE_PARTITIONS)
     spark.conf.set(streams.SHUFFLE_PARTITIONS, "9")

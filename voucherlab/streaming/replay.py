@@ -21,7 +21,7 @@ def arrival_parts(spark: SparkSession, path: str, schema: StructType, parts: int
 
 
 # A task writes and a stream's task reads about so many rows of a part.
-ROWS_PER_FILE = 100_000
+ROWS_PER_FILE = 25_000
 
 
 class Replay:
