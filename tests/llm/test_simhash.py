@@ -9,7 +9,8 @@ from itertools import combinations
 import numpy as np
 from xxhash import xxh64_intdigest
 
-from voucherlab.llm.simhash import anchors, simhash_components
+from voucherlab.llm import simhash
+from voucherlab.llm.simhash import _shared_anchors, anchors, simhash_components
 
 from .conftest import WORD, lower_ascii
 from .test_near_duplicates import _roots
@@ -50,6 +51,25 @@ def test_close_fingerprints_share_an_anchor():
         assert any(at[0][x] + at[1][x] <= 3 for x in at[0].keys() & at[1].keys())
 
 
+def test_only_shared_anchors_are_kept_after_one_exchange_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "DEALT", 2)
+    values = [0b0, 0b11, 0b111, 1 << 62, -(2**63) + 12345678901]
+    shared = _shared_anchors(spark.createDataFrame([(v,) for v in values], "bits long"), 3)
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(anchor") == 1
+
+    at = {}
+    for value in values:
+        _, anchor, steps = anchors(np.array([value]), 1 + (value & (2**64 - 1)).bit_count() % 2)
+        for a, s in zip(anchor.tolist(), steps.tolist()):
+            assert 0 <= a < 2**32
+            at.setdefault(a, []).append((s, value))
+    expected = {(a, v, s, min(held)[1]) for a, held in at.items() if len(held) > 1 for s, v in held}
+    rows = [tuple(r) for r in shared.collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+    assert {v for _, v, _, _ in rows} >= {0b0, 0b11, 0b111}
+
+
 def test_empty_table_and_missing_keys(spark, corpus):
     assert simhash_components(corpus([])).count() == 0
     rows = spark.createDataFrame([(None, "a b c"), (None, None), (4, "A b  c"), (4, "other words here")], "doc_id int, text string")

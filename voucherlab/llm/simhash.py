simhash_groups: deal fingerprint copies to their anchors once

Symptom: Grouping documents by fingerprint shuffled over three times the size of the documents.
Evidence: On 0.51 GB of documents, 16.8 million copies of fingerprints were stored and then shuffled again for each count and join by anchor, though nearly all anchors hold a single fingerprint: 1718 MB written, 1719 MB read.
Fix: One exchange by anchor now finds both the fingerprint closest to each anchor and the anchors that hold several. Only the entries of those are stored and compared further. Anchors are named by the 32 data bits of their codewords, and tasks that make copies get a bounded number of fingerprints.
Effect: at 0.6 GB of input CPU 632 -> 468 s, shuffle 2.57 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.65 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 1074 -> 201 MB; at 6 GB of input CPU 3953 -> 1694 s, shuffle 26.44 -> 6.83 GB, spill 8.49 -> 0.00 GB, read 14.28 -> 7.65 GB, longest task 46 -> 26 s, peak JVM execution memory of a task 1778 -> 302 MB; with hot keys, at 0.6 GB of input CPU 573 -> 328 s, shuffle 2.04 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.28 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 538 -> 201 MB.

@@ -26,7 +26,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -36,6 +36,7 @@ from voucherlab.sources.tables import table_path
 
 SEED = 42
 SLICE = 1 << 16
+DEALT = 1 << 15
 
 # Perfect codes, one for each part of a fingerprint from the lowest bits on: length, radius,
 # and the polynomial whose multiples are the codewords (a bit for each power of x).
@@ -91,19 +92,25 @@ def _codewords(values: np.ndarray, code: tuple[int, int, int], steps: int, reach
 
 
 def anchors(fingerprints: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All anchors within ``reach`` steps beyond the radius: place of the fingerprint, anchor, steps."""
+    """All anchors within ``reach`` steps beyond the radius: place of the fingerprint, anchor, steps.
+
+    A codeword follows from its upper bits, those above the code's check bits. An anchor
+    is made of these, so it has 32 bits.
+    """
     place, anchor, steps = np.arange(len(fingerprints)), np.zeros(len(fingerprints), np.int64), np.zeros(len(fingerprints), np.int32)
-    shift = 0
+    shift = width = 0
     for code in CODES:
+        checks = code[2].bit_length() - 1
         found = []
         for more in range(reach + 1):
             open_ = np.flatnonzero(steps + more <= reach)
             part = fingerprints[place[open_]] >> shift & (1 << code[0]) - 1
             inner, codeword = _codewords(part, code, more, reach)
             inner = open_[inner]
-            found.append((place[inner], anchor[inner] | codeword << shift, steps[inner] + np.int32(more)))
+            found.append((place[inner], anchor[inner] | codeword >> checks << width, steps[inner] + np.int32(more)))
         place, anchor, steps = (np.concatenate(x) for x in zip(*found))
         shift += code[0]
+        width += code[0] - checks
     return place, anchor, steps
 
 
@@ -117,7 +124,10 @@ def _fingerprints(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _entries(distinct: DataFrame, bits: int) -> DataFrame:
-    """Each fingerprint at each of its anchors, so that those up to ``bits`` bits apart share one."""
+    """Each fingerprint at each of its anchors, so that those up to ``bits`` bits apart share one.
+
+    Copies are many times the fingerprints, so a task gets about ``DEALT`` fingerprints only.
+    """
 
     def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,19 +136,26 @@ def _entries(distinct: DataFrame, bits: int) -> DataFrame:
             for mine, reach in ((values[~odd], bits // 2), (values[odd], bits - bits // 2)):
                 for k in range(0, len(mine), 1000):
                     place, anchor, steps = anchors(mine[k : k + 1000], reach)
-                    yield pa.RecordBatch.from_pydict({"anchor": anchor, "bits": mine[k + place], "steps": steps})
+                    yield pa.RecordBatch.from_pydict({"bits": mine[k + place], "anchor": anchor, "steps": steps})
+
+    dealt = distinct.select("bits").repartition(distinct.count() // DEALT + 1, "bits")
+    return dealt.mapInArrow(copies, "bits long, anchor long, steps int")
+
 
-    return distinct.select("bits").mapInArrow(copies, "anchor long, bits long, steps int")
+def _shared_anchors(distinct: DataFrame, bits: int) -> DataFrame:
+    """The entries of anchors that hold several fingerprints, with ``centre``, the fingerprint closest to the anchor."""
+    anchor = Window.partitionBy("anchor")
+    entries = _entries(distinct, bits).withColumns({"centre": F.min(F.struct("steps", "bits")).over(anchor), "n": F.count("*").over(anchor)})
+    return entries.where("n > 1").select("anchor", "bits", "steps", F.col("centre.bits").alias("centre"))
 
 
 def _links(distinct: DataFrame, bits: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints which can be reached over differences of up to ``bits`` bits."""
-    entries = staged(_entries(distinct, bits), "anchors")
+    entries = staged(_shared_anchors(distinct, bits), "shared-anchors")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits
-    centres = entries.groupBy("anchor").agg(F.min(F.struct("steps", "bits")).alias("centre"), F.count("*").alias("n"))
-    centres = centres.where("n > 1").select("anchor", F.col("centre.bits").alias("b"))
-    central = entries.withColumnRenamed("bits", "a").join(centres, "anchor").where(F.col("a") != F.col("b")).where(close)
-    central = staged(central.select("a", "b").distinct(), "central-links")
+    central = entries.select(F.col("bits").alias("a"), F.col("centre").alias("b")).where(F.col("a") != F.col("b")).where(close)
+    central = staged(central.distinct(), "central-links")
+    entries = entries.drop("centre")
 
     known = connected_components(central).withColumnRenamed("node", "bits")
     entries = entries.join(known, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
