request_backlog_by_hour: sort requests into time once

Symptom: Counting the requests that wait per hour shuffled several times more than the tables hold.
Evidence: On 0.02 GB of requests and deliveries the query wrote 76 MB of shuffle and read 86 MB. The start of each hour was added by a union, which computed the join of requests and deliveries a second time and needed two more exchanges of all events.
Fix: The counts of an hour now travel as one row at its start, so the union and its exchanges are gone. Events are dealt by second alone, with their place in it instead of a second full time.
Effect: at 1 GB of input CPU 333 -> 255 s, shuffle 0.75 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 938 -> 611 s, shuffle 4.19 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 340 -> 255 s, shuffle 0.75 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -88,25 +88,30 @@ def request_backlog(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     first = deliveries.where("request_id is not null").groupBy("request_id").agg(F.min("received_at").alias("arrived_at"))
     known = requests.join(first, "request_id", "left").select(_micros(F.col("requested_at")).alias("made"), _micros(F.col("arrived_at")).alias("arrived"))
-    waits = F.coalesce(F.col("arrived") > F.col("made"), F.lit(False)).cast("long")
+    waits, totals = F.col("arrived") > F.col("made"), ["made", "lost", "arrived"]
+
+    def moment(at: Column, change: int = 0, **counts: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(change).alias("change"), *[counts.get(c, F.lit(0)).alias(c) for c in totals])
+
+    # Counts belong to an hour and go to its start; only changes need their exact time.
     moments = F.array(
-        F.struct(F.col("made").alias("at"), waits.alias("change"), F.lit(1).alias("made"), F.col("arrived").isNull().cast("int").alias("lost"), F.lit(0).alias("arrived")),
-        F.struct(F.col("arrived").alias("at"), (-waits).alias("change"), F.lit(0).alias("made"), F.lit(0).alias("lost"), F.lit(1).alias("arrived")),
+        moment(_start(F.col("made"), HOUR), made=F.lit(1), lost=F.col("arrived").isNull().cast("int")),
+        moment(_start(F.col("arrived"), HOUR), arrived=F.lit(1)),
+        moment(F.when(waits, F.col("made")), 1),
+        moment(F.when(waits, F.col("arrived")), -1),
     )
-    totals = ["made", "lost", "arrived"]
-    events = known.select(F.inline(moments)).where("at is not null")
-    events = events.groupBy("at").agg(*[F.sum(c).alias(c) for c in ["change", *totals]]).withColumn("hour", _start(F.col("at"), HOUR))
-    starts = events.select(F.col("hour").alias("at"), *[F.lit(0).cast("long").alias(c) for c in ["change", *totals]], "hour").distinct()
-    events = events.unionByName(starts).groupBy("hour", "at").agg(*[F.sum(c).alias(c) for c in ["change", *totals]])
+    events = known.select(F.inline(moments)).where("at is not null").groupBy("at").agg(*[F.sum(c).alias(c) for c in ["change", *totals]])
 
-    def summed(rows: DataFrame, span: list[str], order: str, high: Column) -> DataFrame:
+    def summed(rows: DataFrame, span: str, order: str, high: Column) -> DataFrame:
         """Rows of a span as one: the sums, and the most that waited within it beyond those waiting before."""
-        before = F.coalesce(F.sum("change").over(Window.partitionBy(*span).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        before = F.coalesce(F.sum("change").over(Window.partitionBy(span).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         rows = rows.withColumn("high", before + high)
-        return rows.groupBy(*span).agg(F.max("high").alias("high"), *[F.sum(c).alias(c) for c in ["change", *totals]])
+        return rows.groupBy(span).agg(F.max("high").alias("high"), *[F.sum(c).alias(c) for c in ["change", *totals]])
 
-    seconds = summed(events.withColumn("second", _start(F.col("at"), SECOND)), ["hour", "second"], "at", F.col("change"))
-    hours = summed(seconds, ["hour"], "second", F.col("high"))
+    events = events.withColumns({"second": _start(F.col("at"), SECOND), "at": F.pmod("at", F.lit(SECOND))})
+    seconds = summed(events, "second", "at", F.col("change"))
+    seconds = seconds.withColumns({"hour": _start(F.col("second"), HOUR), "second": F.pmod("second", F.lit(HOUR))})
+    hours = summed(seconds, "hour", "second", F.col("high"))
     waiting = F.sum("change").over(Window.orderBy("hour"))
     return hours.select(
         _time(F.col("hour")).alias("window_start"), *totals, (waiting - F.col("change") + F.col("high")).alias("peak_waiting"), waiting.alias("waiting_at_end")
