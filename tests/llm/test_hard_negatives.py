@@ -54,6 +54,30 @@ def test_equals_all_pairs(spark, rows, block, monkeypatch):
     assert set(map(tuple, found)) == expected and len(expected) > 500
 
 
+@pytest.mark.parametrize("same_label", [True, False])
+def test_a_block_gives_each_window_its_best_rows_once(same_label, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "SLICE", 16)
+    rng = np.random.default_rng(5)
+    vectors, ids, labels = rng.integers(-9, 9, (200, 4)), rng.permutation(200) // 2, rng.integers(0, 3, 200)
+    order, parents = spanning_tree(vectors[:30])
+    starts = np.tile([-(1 << 62), -40, 50, 0, 60], (30, 1))
+    ends = np.tile([1 << 62, 30, 90, 0, 20], (30, 1))
+    arrays = {"ids": np.stack([ids, ids]), "labels": labels, "vectors": vectors}
+    arrays |= {"a_ids": np.stack([ids[:30], ids[:30]])[:, order], "a_labels": labels[order], "a_vectors": vectors[order]}
+    arrays |= {"a_parents": parents, "a_starts": starts, "a_ends": ends}
+    cell = {"n": 200, "a_n": 30} | {name: values.tobytes() for name, values in arrays.items()}
+
+    expected = {}
+    for k, anchor in enumerate(order):
+        fit = sorted((-int(vectors[r] @ vectors[anchor]), int(ids[r])) for r in range(200) if (labels[r] == labels[anchor]) == same_label and ids[r] != ids[anchor])
+        for window, (start, end) in enumerate(zip(starts[k], ends[k])):
+            if best := [(key, -s) for s, key in fit if start <= -s < end][:4]:
+                expected[k, window] = best
+    found = list(hard_negatives._search(cell, same_label, 4))
+    assert len(found) == len(expected)
+    assert {(k, w): list(zip(ids.tolist(), scores.tolist())) for k, w, ids, scores in found} == expected
+
+
 def test_no_rows(spark):
     assert mine_hard_negatives(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 10 == 0).count() == 0
 

mine_hard_negatives: keep the best rows of a window for a whole block

Symptom: Mining hard negatives takes much CPU for small tables, most of it in the search of blocks.
Evidence: Each slice of 1024 rows ranked its rows anew for every window and sent its own best ones on. On 51,282 vectors the search made 1,451,703 rows, of which 166,725 were left once each task had ranked its own.
Fix: A window keeps its best rows from slice to slice. Once it is full, only rows that reach its worst one are ranked, and a block sends its best rows once. Rows are still bounded along the spanning tree.
Effect: at 0.6 GB of input CPU 220 -> 177 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3586 -> 1844 s, shuffle 1.84 -> 1.84 GB, spill 2.53 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 219 -> 93 s, peak JVM execution memory of a task 1208 -> 436 MB; with hot keys, at 0.6 GB of input CPU 224 -> 218 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -80,8 +80,17 @@ def _widened(values: np.ndarray, width: int) -> np.ndarray:
     return np.pad(values, ((0, 0), (0, width - values.shape[1])))
 
 
+def _ranges(ranked: np.ndarray, starts: np.ndarray, ends: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the best ``keep`` of each window begin and end among ``ranked``, scores with the sign changed in rising order."""
+    first = np.searchsorted(ranked, -ends, "right")
+    return first, np.clip(np.searchsorted(ranked, -starts, "right"), first, first + keep)
+
+
 def _search(cell: dict, same_label: bool, keep: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Place of the anchor, window, ids and scores of the best ``keep`` rows in each slice of a block."""
+    """Place of the anchor, window, ids and scores of the best ``keep`` rows of a block.
+
+    Once a window has ``keep`` rows, its floor rises to the worst of them, and lower rows are left out.
+    """
     anchors, vectors = _array(cell, "a_vectors"), _array(cell, "vectors")
     width = max(anchors.shape[1], vectors.shape[1])
     anchors, vectors = _widened(anchors, width), _widened(vectors, width)
@@ -95,33 +104,38 @@ def _search(cell: dict, same_label: bool, keep: int) -> Iterator[tuple[int, int,
     a_ids, a_labels = _array(cell, "a_ids")[: len(anchors)], _array(cell, "a_labels")
     all_ids, all_labels = _array(cell, "ids")[: len(vectors)], _array(cell, "labels")
 
+    floors, tops = np.where(starts < ends, starts, np.iinfo(np.int64).max).astype(anchors.dtype), ends.astype(anchors.dtype)
+    best = [np.empty((2, 0), np.int64)] * len(anchors)
     for first in range(0, len(vectors), SLICE):
         rows, length = vectors[first : first + SLICE], lengths[first : first + SLICE]
         ids, labels = all_ids[first : first + SLICE], all_labels[first : first + SLICE]
         low, high = np.empty((2, len(anchors), len(rows)))
         for k in range(len(anchors)):
+            wanted = ((labels == a_labels[k]) == same_label) & (ids != a_ids[k])
             if k:
                 reach = length * (edges[k] + slack[k]) + 1e-6
                 low[k], high[k] = low[parents[k]] - reach, high[parents[k]] + reach
-            else:
-                low[0] = high[0] = rows @ anchors[0]
-            allowed = ((labels == a_labels[k]) == same_label) & (ids != a_ids[k])
-            windows = [(w, s, e) for w, (s, e) in enumerate(zip(starts[k].tolist(), ends[k].tolist())) if s < e]
-            wanted = np.zeros(len(rows), bool)
-            for _, start, end in windows:
-                reaches = allowed & (high[k] >= start) & (low[k] < end)
-                sure = low[k][reaches & (low[k] >= start) & (high[k] < end)]
-                if len(sure) > keep:
-                    reaches &= high[k] >= np.partition(sure, -keep)[-keep]
-                wanted |= reaches
+                wanted &= ((high[k] >= floors[k][:, None]) & (low[k] < tops[k][:, None])).any(axis=0)
             wanted = np.flatnonzero(wanted)
-            scores = (rows[wanted] @ anchors[k]).astype(np.int64)
-            low[k, wanted] = high[k, wanted] = scores
-            for window, start, end in windows:
-                inside = np.flatnonzero((scores >= start) & (scores < end))
-                best = inside[np.lexsort((ids[wanted[inside]], -scores[inside]))[:keep]]
-                if len(best):
-                    yield k, window, ids[wanted[best]], scores[best]
+            if k and 2 * len(wanted) < len(rows):
+                scores = rows[wanted] @ anchors[k]
+                low[k, wanted] = high[k, wanted] = scores
+            else:  # scoring all rows costs less than picking most of them
+                low[k] = high[k] = scores = rows @ anchors[k]
+                scores = scores[wanted]
+            near = np.flatnonzero((scores >= floors[k].min()) & (scores < tops[k].max()))
+            if len(near):
+                ranked = np.concatenate([best[k], [-scores[near].astype(np.int64), ids[wanted[near]]]], axis=1)
+                ranked = ranked[:, np.lexsort((ranked[1], ranked[0]))]
+                begin, stop = _ranges(ranked[0], starts[k], ends[k], keep)
+                full = np.flatnonzero(stop - begin == keep)
+                floors[k, full] = -ranked[0, stop[full] - 1]
+                place = np.arange(ranked.shape[1])
+                best[k] = ranked[:, ((place >= begin[:, None]) & (place < stop[:, None])).any(axis=0)]
+    for k, ranked in enumerate(best):
+        for window, (begin, stop) in enumerate(zip(*_ranges(ranked[0], starts[k], ends[k], keep))):
+            if begin < stop:
+                yield k, window, ranked[1, begin:stop], -ranked[0, begin:stop]
 
 
 def best_in_windows(anchors: DataFrame, rows: DataFrame, same_label: bool, keep: int) -> DataFrame:
